@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from slotledger import schema
 from slotledger.sources.files import Files
 
-_SCHEMAS = {
+SCHEMAS = {
     "delivery_history": schema.HISTORY,
     "delivery_feed": schema.FEED,
     "schedule_history": schema.SCHEDULE,
@@ -54,7 +54,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name not in _OPEN_ENDED:
-            reader = reader.schema(_SCHEMAS[name])
+            reader = reader.schema(SCHEMAS[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def push(self, run_date: date) -> DataFrame:
@@ -63,7 +63,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, under the table's declared schema."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{name}.parquet"

@@ -105,8 +105,9 @@ class LiveExtract(StreamJob):
         def first_of_push(rows: DataFrame) -> DataFrame:
             return dedup_first(rows, ["push_dt", *KEY])
 
-        usable = batch.where(all_present(KEY))
-        relevant = union_by_name(self.schedule.where(on_days(distinct_days(usable))), self._fallbacks)
+        usable = fill_missing(batch.where(all_present(KEY)), METRICS)
+        same_days = self.schedule.where(on_days(distinct_days(usable)))
+        relevant = union_by_name(same_days, self._fallbacks)
         with workspace(self.spark) as keep:
             enriched = keep(attach_schedule(usable, relevant).where("matched").drop("matched"))
             unused = set_aside(batch, distinct_keys(enriched, KEY))
