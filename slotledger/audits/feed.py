@@ -13,7 +13,7 @@ _PUSH_KEY = ("push_dt", *KEY)
 
 
 def feed_continuity(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """Whether each push overlaps, continues or leaves a gap after history and all earlier pushes."""
+    """Whether each push overlaps, continues or leaves a gap after history and earlier pushes."""
     pushes = feed.groupBy("push_dt").agg(
         F.min("dt").alias("feed_first"), F.max("dt").alias("feed_last")
     )
@@ -73,7 +73,7 @@ def append_choices(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def overlap_days(feed: DataFrame, history: DataFrame) -> DataFrame:
-    """The days that each push shares with history, and how many stored keys it would not bring back.
+    """The days that each push shares with history, and how many stored keys it lacks on them.
 
     Only the feed's days of history are read.
     """

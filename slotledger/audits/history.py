@@ -81,7 +81,8 @@ def orphan_corrections(history: DataFrame, **corrections: DataFrame) -> DataFram
     Each keyword names a table of corrections, and is reported as ``origin``. ``reason`` is
     ``incomplete_key``, ``not_yet_loaded``, ``unknown_placement`` or ``missing_day``.
     """
-    rows = union_by_name(*(df.select(*KEY) for df in (history, *corrections.values())), rank="table")
+    keys = [df.select(*KEY) for df in (history, *corrections.values())]
+    rows = union_by_name(*keys, rank="table")
     sizes = [
         F.struct(
             F.lit(origin).alias("origin"), F.count_if(F.col("table") == place).alias("row_count")

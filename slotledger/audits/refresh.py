@@ -1,5 +1,6 @@
 """Explaining what a daily run does to history."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,18 +9,22 @@ from pyspark.sql import functions as F
 from slotledger.functions import all_present, month_start, on_days, total, totals
 from slotledger.operators import (
     by_key,
+    conform_to_schema,
     distinct_days,
     distinct_keys,
     drop_dates,
     lookup,
     union_by_name,
+    with_constants,
 )
-from slotledger.plans.corrections import cost_overrides
+from slotledger.plans.corrections import apply_corrections, cost_overrides
 from slotledger.plans.extract import complete_feed
-from slotledger.rules import FILL_FROM, RESET_FROM
-from slotledger.schema import KEY, METRICS, MONEY_TOTAL, PLACEMENT
+from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.rules import FILL_FROM, RESET_FROM, RunOptions
+from slotledger.schema import COUNTS, KEY, METRICS, MONEY_TOTAL, PLACEMENT, PRICING
 from slotledger.sources.tables import small_table
 
+_LOGGED = ("actual_cost", "impressions", "agency_impressions")
 _FATES = (
     "feed_incomplete",
     "feed_repeat",
@@ -31,8 +36,27 @@ _FATES = (
 )
 
 
+def _log(parts: DataFrame, differs: Column, change: Callable[[str], Column]) -> DataFrame:
+    """Sum, per key, parts that each stand for ``rows_before`` old and ``rows_after`` new rows."""
+    changes = {f"{name}_change": total(change(name)) for name in _LOGGED}
+    changes["actual_cost_change"] = changes["actual_cost_change"].cast(MONEY_TOTAL)
+    keys = by_key(parts, KEY).agg(
+        F.bool_or(differs).alias("differs"),
+        *totals("rows_before", "rows_after"),
+        *(value.alias(name) for name, value in changes.items()),
+    )
+    change_type = (
+        F.when(F.col("rows_before") == 0, "inserted")
+        .when(F.col("rows_after") == 0, "deleted")
+        .otherwise("updated")
+    )
+    return keys.where("differs").select(
+        *KEY, change_type.alias("change_type"), "rows_before", "rows_after", *changes
+    )
+
+
 def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys whose rows differ between two histories, and by how much.
+    """The keys whose rows differ between any two histories, and by how much.
 
     Rows are compared on all columns and with their multiplicities; null keys form groups too.
     """
@@ -42,24 +66,34 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count_if(F.col("_side") == 1).alias("rows_after"),
     )
     gained = F.col("rows_after") - F.col("rows_before")
-    changes = {
-        "actual_cost_change": total(gained * F.col("actual_cost")).cast(MONEY_TOTAL),
-        "impressions_change": total(gained * F.col("impressions")),
-        "agency_impressions_change": total(gained * F.col("agency_impressions")),
-    }
-    keys = by_key(copies, KEY).agg(
-        F.bool_or(gained != 0).alias("differs"),
-        *totals("rows_before", "rows_after"),
-        *(value.alias(name) for name, value in changes.items()),
-    )
-    change_type = (
-        F.when(F.col("rows_before") == 0, "inserted")
-        .when(F.col("rows_after") == 0, "deleted")
-        .otherwise("updated")
+    return _log(copies, gained != 0, lambda name: gained * F.col(name))
+
+
+def refresh_change_log(inputs: Inputs, run_date: date, options: RunOptions) -> DataFrame:
+    """The `change_log` between history and what a daily run makes of it.
+
+    Only the replaced days need that full comparison. Every other stored row is corrected in place
+    and shares its key with no new row, so it is simply compared with itself.
+    """
+    run = daily_refresh(inputs, run_date, options)
+    replaced = run.continuity.replaced_days(options)
+    corrections = inputs.corrections()
+
+    new_rows = conform_to_schema(run.continuity.admit(run.extract, options), inputs.history.schema)
+    swapped = change_log(
+        inputs.history.where(on_days(replaced)),
+        apply_corrections(new_rows, corrections, options.reset_from),
     )
-    return keys.where("differs").select(
-        *KEY, change_type.alias("change_type"), "rows_before", "rows_after", *changes
+
+    cells = F.struct(*PRICING, *COUNTS, "impressions")
+    staying = drop_dates(inputs.history, replaced).withColumn("before", cells)
+    corrected = apply_corrections(staying, corrections, options.reset_from)
+    in_place = _log(
+        with_constants(corrected, {"rows_before": 1, "rows_after": 1}),
+        ~cells.eqNullSafe(F.col("before")),
+        lambda name: F.zeroifnull(name) - F.zeroifnull(f"before.{name}"),
     )
+    return union_by_name(swapped, in_place)
 
 
 def _feed_fates(push: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from slotledger.functions.measures import (
     all_present,
     month_start,
     on_days,
+    quoted,
     ratio,
     total,
     totals,
@@ -15,6 +16,7 @@ from slotledger.functions.parsing import (
     clean_placeholder,
     coerce_date,
     is_blank,
+    is_unreadable_estimate,
     parse_estimate,
     parse_number,
     plain_decimal,
@@ -28,11 +30,13 @@ __all__ = [
     "device_type",
     "is_blank",
     "is_booked",
+    "is_unreadable_estimate",
     "month_start",
     "on_days",
     "parse_estimate",
     "parse_number",
     "plain_decimal",
+    "quoted",
     "ratio",
     "total",
     "totals",

@@ -10,22 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-
-
-def split_cells(line: Column) -> Column:
-    """The cells of a line, still in their quotes; null if the quoting is broken."""
-    well_formed = line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_cells)
-
-
-def unquote(cell: Column) -> Column:
-    """The text that a cell from `split_cells` stands for."""
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+_CELL = r'(?:"((?:[^"]++|"")*+)"|([^,"]*+))'
 
 
 def single_line(text: Column) -> Column:
     """Replace line breaks with ``?``, since a line is one record."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit("?")), F.lit("\n"), F.lit("?"))
+
+
+def split_cells(line: Column) -> Column:
+    """The texts of a line's cells; null if the quoting is broken."""
+    well_formed = line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+    # No cell can hold a line break, so one can stand for each comma that is outside quotes.
+    marked = F.regexp_replace(F.concat(F.lit(","), single_line(line)), f",{_CELL}", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, unquoted)

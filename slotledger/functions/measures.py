@@ -2,16 +2,19 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark takes it literally, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def zero_to_null(value: Column) -> Column:
@@ -26,7 +29,7 @@ def without_nan(value: Column) -> Column:
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, for a group without values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
 def totals(*names: str) -> list[Column]:

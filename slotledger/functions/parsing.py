@@ -1,21 +1,27 @@
 """Reading dates and numbers from hand-kept text, and writing numbers so that they read back.
 
 Spark's own casts accept too much (``1e3``, ``NaN``, ``2018-03``) and lose cents silently, so every
-cast here sits behind a pattern. Text is trimmed of spaces only. Nothing raises: whatever cannot be
-read becomes null.
+cast here sits behind a pattern. Text may be padded with spaces, but with no other white space.
+Nothing raises: whatever cannot be read becomes null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-_PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
-_DAY = r"\A(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
+_PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
+_WHOLE_NUMBER = r"-?[0-9]++(?:\.0++)?"
+# What planners type for "none".
+_PLACEHOLDER = "-++"
+_DAY = r"(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}"
 # Enough optional places to spell out the smallest double.
 _WITHOUT_EXPONENT = "0." + "#" * 340
 
 
+def _spells(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A *+(?:{pattern}) *+\z")
+
+
 def is_blank(text: Column) -> Column:
     """True for null, and for text of nothing but spaces."""
     return text.isNull() | (F.trim(text) == "")
@@ -23,36 +29,39 @@ def is_blank(text: Column) -> Column:
 
 def coerce_date(text: Column) -> Column:
     """Read a real day written ``yyyy-M-d`` or ``yyyy/M/d``."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DAY), F.replace(trimmed, F.lit("/"), F.lit("-")).try_cast("date"))
+    return F.when(_spells(text, _DAY), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
     """Read a plain decimal that ``data_type`` can hold: ``1001.0`` is an id, ``1001.5`` is not."""
-    trimmed = F.trim(text)
     if isinstance(data_type, IntegralType):
-        digits = F.substring_index(trimmed, ".", 1)
-        return F.when(trimmed.rlike(_WHOLE_NUMBER), digits.try_cast(data_type))
+        digits = F.substring_index(text, ".", 1)
+        return F.when(_spells(text, _WHOLE_NUMBER), digits.try_cast(data_type))
     pattern = _PLAIN_DECIMAL
     if isinstance(data_type, DecimalType):
-        pattern = rf"\A-?[0-9]++(?:\.(?=[0-9])[0-9]{{0,{data_type.scale}}}+0*+)?\z"
-    return F.when(trimmed.rlike(pattern), trimmed.try_cast(data_type))
+        pattern = rf"-?[0-9]++(?:\.(?=[0-9])[0-9]{{0,{data_type.scale}}}+0*+)?"
+    return F.when(_spells(text, pattern), text.try_cast(data_type))
 
 
 def clean_placeholder(text: Column) -> Column:
-    """Turn a cell of only hyphens, a planner's "none", into ``0``. A minus sign is left alone."""
-    trimmed = F.trim(text)
-    only_hyphens = trimmed.endswith("-") & (F.btrim(trimmed, F.lit("-")) == "")
-    return F.when(only_hyphens, "0").otherwise(text)
+    """Turn a cell of only hyphens into ``0``. A minus sign is left alone."""
+    return F.when(_spells(text, _PLACEHOLDER), "0").otherwise(text)
 
 
 def parse_estimate(text: Column) -> Column:
-    """Read an estimate: a placeholder is 0, a plain decimal its value, anything else null."""
-    return parse_number(clean_placeholder(text), DoubleType())
+    """Read an estimate: a plain decimal is its value, a placeholder 0, anything else null."""
+    number = F.when(_spells(text, _PLAIN_DECIMAL), text.try_cast("double"))
+    return number.when(_spells(text, _PLACEHOLDER), 0.0)
+
+
+def is_unreadable_estimate(text: Column) -> Column:
+    """True for text that is not blank, yet that `parse_estimate` cannot read."""
+    return ~_spells(text, f"{_PLAIN_DECIMAL}|{_PLACEHOLDER}|")
 
 
 def plain_decimal(value: Column) -> Column:
     """Write a double without an exponent, so `parse_number` reads it back; null if not finite."""
-    text = value.cast("string")
+    size = F.abs(value)
+    has_no_exponent = (size < 1e7) & ((size >= 1e-3) | (size == 0))
     spelled_out = F.call_function("format_number", value, F.lit(_WITHOUT_EXPONENT))
-    return F.when(text.contains("E"), spelled_out).when(F.abs(value) < float("inf"), text)
+    return F.when(has_no_exponent, value.cast("string")).when(size < float("inf"), spelled_out)

@@ -6,27 +6,25 @@ it, and the report records the version that it shows. A job that is started agai
 and does only what is left.
 """
 
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.errors import MissingInput
-from slotledger.functions import on_days
 from slotledger.jobs.outputs import Outputs
-from slotledger.operators import changed_rows, distinct_days, distinct_keys
+from slotledger.operators import conform_to_schema, distinct_days, distinct_keys
 from slotledger.plans.backlog import Pushes, backlog_extracts, push_days
-from slotledger.plans.continuity import Continuity, append_with_policy
+from slotledger.plans.continuity import Continuity
 from slotledger.plans.corrections import apply_corrections
-from slotledger.plans.estimates import require_readable
 from slotledger.plans.extract import set_aside
-from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.plans.refresh import Inputs, Refresh, daily_refresh
 from slotledger.plans.report import active_report
 from slotledger.rules import OnGap, OnOverlap, RunOptions
-from slotledger.schema import COUNTS, KEY, PRICING
+from slotledger.schema import KEY
 from slotledger.session import together
-from slotledger.sources.day_table import DayTable
+from slotledger.sources.day_table import DayTable, Draft
 from slotledger.sources.exports import export_note
 from slotledger.sources.scratch import Keep, workspace
 from slotledger.sources.tables import Tables
@@ -57,18 +55,22 @@ def run_daily(
         MissingInput: The feed has no push for ``run_date``.
         AppendCancelled: The push overlaps history or leaves a gap, and no policy allows that.
     """
-    if again or run_date not in applied_run_dates(outputs.history):
+    table = outputs.history
+    base = table.current_number()
+    if again or run_date not in applied_run_dates(table):
         push = tables.push(run_date)
         if push.isEmpty():
             raise MissingInput(f"the feed has no push for {run_date}")
         inputs = Inputs.from_tables(tables, push, current_history(tables, outputs))
         with workspace(tables.spark) as keep:
-            refresh = daily_refresh(inputs, run_date, options, keep)
-            outputs.write_batch(inputs, refresh, run_date)
+            run = daily_refresh(inputs, run_date, options, keep)
             if extract_only:
+                outputs.write_batch(run)
                 return
-            run = _Run(run_date, refresh.continuity, refresh.extract)
-            _publish_history(outputs.history, inputs, run, options)
+            draft, _ = together(
+                tables.spark, lambda: _draft_history(table, run), lambda: outputs.write_batch(run)
+            )
+        table.commit(draft, base, _note(run_date, run.continuity))
     if not extract_only:
         _publish_report(tables, outputs, options)
 
@@ -87,98 +89,94 @@ def run_catch_up(
     """
     if options.on_overlap is not OnOverlap.REPLACE:
         raise ValueError("a backlog can only be worked off by replacing overlapping days")
+    table = outputs.history
+    base = table.current_number()
     waiting = tables.feed
-    if applied := applied_run_dates(outputs.history):
+    if applied := applied_run_dates(table):
         waiting = waiting.where(F.col("push_dt") > max(applied))
     if until:
         waiting = waiting.where(F.col("push_dt") <= until)
 
     if pushes := push_days(waiting):
         inputs = Inputs.from_tables(tables, waiting, current_history(tables, outputs))
-        if options.strict:
-            require_readable(inputs.unreadable_estimates())
+        stored_days = distinct_days(inputs.history)
+        first = Continuity.between(stored_days, pushes[min(pushes)])
+        inputs.check(first, options)
         with workspace(tables.spark) as keep:
-            _publish_backlog(outputs, inputs, pushes, options, keep)
+            drafts = _draft_backlog(outputs, inputs, pushes, first, options, keep)
+        for (run_date, days), draft in zip(pushes.items(), drafts, strict=True):
+            continuity = Continuity.between(stored_days, days)
+            continuity.enforce(options)
+            version = table.commit(draft, base, _note(run_date, continuity))
+            base, stored_days = version.number, version.days
     _publish_report(tables, outputs, options)
 
 
 def current_history(tables: Tables, outputs: Outputs) -> DataFrame:
     """The latest published history or, before the first run, the input table."""
-    return outputs.history.read() if outputs.history.current() else tables.history
+    return outputs.history.read() if outputs.history.current_number() else tables.history
 
 
 def applied_run_dates(history: DayTable) -> set[date]:
     """The run dates that have a published version."""
-    notes = (history.version(number).note for number in history.version_numbers())
+    notes = (version.note for version in history.versions())
     return {date.fromisoformat(note["run_date"]) for note in notes if "run_date" in note}
 
 
-@dataclass(frozen=True)
-class _Run:
-    run_date: date
-    continuity: Continuity
-    extract: DataFrame
+def _note(run_date: date, continuity: Continuity) -> dict[str, str]:
+    return {"run_date": run_date.isoformat(), "continuity": continuity.status}
 
-    @property
-    def note(self) -> dict[str, str]:
-        return {"run_date": self.run_date.isoformat(), "continuity": self.continuity.status}
 
+def _draft_history(table: DayTable, run: Refresh) -> Draft:
+    """Write the new history or, if the table holds the old one, only the days that change."""
+    if not table.current_number():
+        return table.draft(run.history())
+    days = run.changed_days()
+    return table.draft(run.history(days), days)
 
-def _publish_history(table: DayTable, inputs: Inputs, run: _Run, options: RunOptions) -> None:
-    """Append an extract, correct all of history, and write the days on which anything changed.
 
-    A correction can reach any day, but from one run to the next few do. Finding those days reads
-    only the key and the correctable columns, and spares rewriting all the others.
+def _draft_backlog(
+    outputs: Outputs,
+    inputs: Inputs,
+    pushes: Pushes,
+    first_continuity: Continuity,
+    options: RunOptions,
+    keep: Keep,
+) -> list[Draft]:
+    """Write what each push changes.
+
+    Only the first has to correct stored rows, since correcting them again would change nothing.
     """
+    spark, table = outputs.spark, outputs.history
+    first, *later = pushes
+    extracts = keep(backlog_extracts(inputs, pushes, options, keep))
 
-    def corrected(rows: DataFrame, days: set[date | None] | None = None) -> DataFrame:
-        return apply_corrections(rows, inputs.corrections(days), options.reset_from)
+    def draft_first() -> Draft:
+        extract = extracts.where(F.col("push_dt") == first)
+        return _draft_history(table, Refresh(inputs, first, options, first_continuity, extract))
 
-    appended = append_with_policy(inputs.history, run.extract, run.continuity, options)
-    if table.current() is None:
-        table.publish(corrected(appended), run.note)
-        return
-    days = distinct_days(changed_rows(inputs.history, [*PRICING, *COUNTS], corrected))
-    days |= distinct_days(run.continuity.admit(run.extract, options))
-    days |= run.continuity.replaced_days(options)
-    table.replace_days(corrected(appended.where(on_days(days)), days), days, run.note)
+    def draft_later() -> list[Draft]:
+        rows = extracts.where(F.col("push_dt") > first)
+        corrections = inputs.corrections(distinct_days(rows))
+        corrected = keep(apply_corrections(rows, corrections, options.reset_from))
 
+        def draft(run_date: date) -> Draft:
+            own = corrected.where(F.col("push_dt") == run_date)
+            return table.draft(conform_to_schema(own, inputs.history.schema), pushes[run_date])
 
-def _publish_backlog(
-    outputs: Outputs, inputs: Inputs, pushes: Pushes, options: RunOptions, keep: Keep
-) -> None:
-    """Publish one version per push.
+        return together(spark, *(partial(draft, run_date) for run_date in later))
 
-    Only the first has to correct stored rows: correcting them again would change nothing.
-    """
-    table = outputs.history
-    first, *later = pushes
-    continuity = Continuity.between(distinct_days(inputs.history), pushes[first])
-    continuity.enforce(options)
-    extracts = keep(backlog_extracts(inputs, pushes, options.fill_from, keep))
-    first_run = _Run(first, continuity, extracts.where(F.col("push_dt") == first))
-    unused = set_aside(inputs.feed, distinct_keys(extracts, KEY))
-
-    def correct_later_extracts() -> DataFrame:
-        rows = extracts.where(F.col("push_dt") > first)
-        corrections = inputs.corrections(distinct_days(rows))
-        return keep(apply_corrections(rows, corrections, options.reset_from))
+    def quarantine() -> None:
+        unused = set_aside(inputs.feed, distinct_keys(extracts, KEY))
+        outputs.quarantine("feed_rows", unused, max(pushes))
+        outputs.quarantine("estimates", inputs.unreadable_estimates(), max(pushes))
 
-    corrected, *_ = together(
-        outputs.spark,
-        correct_later_extracts,
-        lambda: outputs.quarantine("feed_rows", unused, max(pushes)),
-        lambda: outputs.quarantine("estimates", inputs.unreadable_estimates(), max(pushes)),
-    )
-    _publish_history(table, inputs, first_run, options)
-    for run_date in later:
-        continuity = Continuity.between(table.days(), pushes[run_date])
-        run = _Run(run_date, continuity, corrected.where(F.col("push_dt") == run_date))
-        table.replace_days(continuity.admit(run.extract, options), pushes[run_date], run.note)
+    head, tail, _ = together(spark, draft_first, draft_later, quarantine)
+    return [head, *tail]
 
 
 def _publish_report(tables: Tables, outputs: Outputs, options: RunOptions) -> None:
-    note = {"history_version": max(outputs.history.version_numbers(), default=0)}
+    note = {"history_version": outputs.history.current_number()}
     if export_note(outputs.spark, outputs.report_path) != note:
         history = current_history(tables, outputs)
         outputs.write_report(active_report(history, tables.projects, options.active_statuses), note)

@@ -28,7 +28,7 @@ def _figures(field: StructField) -> Column:
 def export_extract(
     extract: DataFrame, push: DataFrame, outputs: Outputs, run_date: date
 ) -> DataFrame:
-    """Export ``extract`` in ``outputs.layout``, and describe the file as the recipient will read it.
+    """Export ``extract`` in ``outputs.layout``, and describe the file as a recipient reads it.
 
     Returns one row per ``export_name``, with its ``source_column`` and, from the written file,
     ``row_count``, ``filled_cells`` and for amounts their ``total``. A faulty layout writes nothing:

@@ -46,7 +46,7 @@ def overlay_changed_days(table: DayTable, third_party: DataFrame) -> DataFrame:
 def repair_history(table: DayTable, history: DataFrame, schedule: DataFrame) -> DataFrame:
     """Publish ``history`` with its bare rows backfilled from ``schedule``; return those rows.
 
-    ``history`` is the table's current version or, for a table without one, what it is to start from.
+    ``history`` is the table's current version or, if it has none, what it is to start from.
     """
     repaired, others = repair_attributes(history, schedule)
     repaired = materialize(repaired)

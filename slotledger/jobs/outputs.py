@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.operators import skip_leading_rows
 from slotledger.plans.layout import ExportLayout
-from slotledger.plans.refresh import Inputs, Refresh
+from slotledger.plans.refresh import Refresh
 from slotledger.schema import HEADERS, KEY
 from slotledger.session import together
 from slotledger.sources.day_table import DayTable
@@ -69,13 +69,13 @@ class Outputs:
             rows, headers = self.layout.select(rows), self.layout.renames
         return write_csv(rows, self.extract_path(run_date), headers=headers)
 
-    def write_batch(self, inputs: Inputs, refresh: Refresh, run_date: date) -> None:
+    def write_batch(self, run: Refresh) -> None:
         """Publish a run's extract, the feed rows it set aside and its unreadable estimates."""
         together(
             self.spark,
-            lambda: self.write_extract(refresh.extract, inputs.feed, run_date),
-            lambda: self.quarantine("feed_rows", refresh.set_aside, run_date),
-            lambda: self.quarantine("estimates", inputs.unreadable_estimates(), run_date),
+            lambda: self.write_extract(run.extract, run.inputs.feed, run.run_date),
+            lambda: self.quarantine("feed_rows", run.set_aside(), run.run_date),
+            lambda: self.quarantine("estimates", run.inputs.unreadable_estimates(), run.run_date),
         )
 
     def write_report(self, report: DataFrame, note: Mapping[str, Any] | None = None) -> str:

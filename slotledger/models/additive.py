@@ -65,7 +65,7 @@ class AdditiveModel:
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``expected`` value and its ``variance``, which is larger in little-seen groups."""
+        """Add the ``expected`` value and its ``variance``, which is larger for rare groups."""
         rows = rows.withColumns({"expected": F.lit(0.0), "variance": F.lit(self.noise)})
         for level, effects in self.effects:
             between_groups = effects.agg(F.zeroifnull(F.var_pop("effect"))).scalar()

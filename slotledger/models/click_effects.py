@@ -12,6 +12,11 @@ from slotledger.sources.scratch import materialize
 _ITERATIONS_PER_QUERY = 2
 
 
+def _labelled(factors: DataFrame, kind: str) -> DataFrame:
+    entity = F.col(f"{kind}_id").alias("entity_id")
+    return factors.select(F.lit(kind).alias("kind"), entity, *METRICS, "factor")
+
+
 def click_effects(history: DataFrame, iterations: int = 10, prior_clicks: int = 20) -> DataFrame:
     """A ``factor`` on the base click rate for every slot and every project (``kind``).
 
@@ -26,7 +31,9 @@ def click_effects(history: DataFrame, iterations: int = 10, prior_clicks: int =
     usable = all_present(PLACEMENT) & (impressions > 0) & clicks.between(0, impressions)
     placements = materialize(
         by_key(history.where(usable), PLACEMENT).agg(
-            *totals(*METRICS), F.sum(clicks / impressions).alias("rates"), F.count("*").alias("rows")
+            *totals(*METRICS),
+            F.sum(clicks / impressions).alias("rates"),
+            F.count("*").alias("rows"),
         )
     )
     base_rate = placements.agg(F.sum("rates") / F.sum("rows")).first()[0] or 0.0
@@ -47,11 +54,4 @@ def click_effects(history: DataFrame, iterations: int = 10, prior_clicks: int =
         projects = fit("project_id", given("slot_id", slots))
         with_project_factor = given("project_id", projects)
 
-    return union_by_name(
-        *(
-            factors.select(
-                F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id"), *METRICS, "factor"
-            )
-            for kind, factors in (("slot", slots), ("project", projects))
-        )
-    )
+    return union_by_name(_labelled(slots, "slot"), _labelled(projects, "project"))

@@ -15,7 +15,7 @@ _CONSTANT = 1e-12
 
 
 def slot_features(history: DataFrame) -> DataFrame:
-    """Each slot's daily volume, click rate and price per thousand, as logarithms, from paid rows."""
+    """The logarithms of each slot's daily volume, click rate and price, from its paid rows."""
     paid = history.where(
         F.col("slot_id").isNotNull()
         & (F.col("impressions") > 0)

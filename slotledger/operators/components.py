@@ -1,55 +1,59 @@
 """Connected components by repeated contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
-merges into the neighbour, or itself, that comes first in a pseudo-random order. The graph is
-expected to lose a constant share of its nodes each time, so the number of passes is logarithmic
-even for a long chain. Only aggregates and lookups are used; no node's neighbours are ever gathered.
+In the manner of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+contractions" (2018): the nodes are put in a pseudo-random order, and each merges into an early node
+at most two links away. A constant share of the nodes goes in every pass, so the number of passes is
+logarithmic even for a long chain, and a star collapses at once. Only aggregates and lookups are
+used; no node's neighbours are ever gathered in one place.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.operators.joins import lookup
 from slotledger.sources.scratch import materialize, workspace
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    earlier_end = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
-    return ends.groupBy("node").agg(
-        F.min_by(earlier_end, F.least(rank_a, rank_b)).alias("component")
-    )
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Send each node to its earliest neighbour, or on to that one's if it is earlier still."""
 
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
 
-def _relabelled(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
-    merged = lookup(df, leaders.toDF(name, "_leader"), [name])
-    return merged.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
+    both_ways = F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
+    near = edges.select(both_ways).groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
+    hops = lookup(near, near.toDF("b", "c"), ["b"])
+    earlier = F.when(rank("b") < rank("c"), F.col("b")).otherwise(F.col("c"))
+    return hops.select(F.col("a").alias("node"), earlier.alias("component"))
+
+
+def _relabelled(df: DataFrame, name: str, merges: DataFrame) -> DataFrame:
+    merged = lookup(df, merges.toDF(name, "_target"), [name])
+    return merged.withColumn(name, F.coalesce("_target", name)).drop("_target")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a <> b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` with a ``component``, which is one of the nodes that it is connected to.
 
-    ``links`` has two columns of non-null ids. Nodes that are linked only to themselves are left out.
+    ``links`` has two columns of non-null ids. A node that is linked only to itself is left out.
     """
     with workspace(links.sparkSession) as keep:
-        edges = keep(_simple(links.toDF("a", "b")))
-        merges = []
+        edges = _simple(links.toDF("a", "b"))
+        passes = []
         for seed in count():
-            leaders = keep(_leaders(edges, seed))
-            merges.append(leaders)
-            edges = keep(_simple(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+            merges = keep(_merges(edges, seed))
+            passes.append(merges)
+            edges = keep(_simple(_relabelled(_relabelled(edges, "a", merges), "b", merges)))
             if edges.isEmpty():
                 break
-        # Later merges are the smaller tables, so the chain is resolved from its end.
-        labels = merges.pop()
-        for leaders in reversed(merges):
-            labels = _relabelled(leaders, "component", labels)
+        # Later passes have the smaller tables, so the chain of merges is resolved from its end.
+        labels = passes.pop()
+        for merges in reversed(passes):
+            labels = _relabelled(merges, "component", labels)
         return materialize(labels)

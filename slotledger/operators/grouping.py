@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotledger.functions import all_present, totals
-from slotledger.operators.shaping import column, union_by_name
+from slotledger.functions import all_present, quoted, totals
+from slotledger.operators.shaping import select_columns, union_by_name
 from slotledger.schema import PLACEMENT
 
 
@@ -44,14 +44,10 @@ def dedup_first(
     or put in place of its column of that name.
     """
     values = [name for name in df.columns if name not in keys and name not in extra]
-    first = F.min_by(F.struct(*map(column, values)), F.struct(*order)).alias("_first")
+    first = F.min_by(F.struct(*map(quoted, values)), F.struct(*order)).alias("_first")
     reduced = by_key(df, keys).agg(first, *(value.alias(name) for name, value in extra.items()))
-    return reduced.select(
-        *(
-            F.col("_first").getField(name).alias(name) if name in values else column(name)
-            for name in dict.fromkeys([*df.columns, *extra])
-        )
-    )
+    columns = dict.fromkeys([*df.columns, *extra])
+    return select_columns(reduced.select("*", "_first.*"), list(columns))
 
 
 def priority_union(

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions import quoted
 from slotledger.operators.grouping import dedup_first, distinct_keys
 from slotledger.operators.shaping import rename_by_mapping
 
@@ -24,8 +25,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
             raise TypeError(f"{key} must have the same type on both sides of a lookup")
     theirs = {key: f"_their_{key}" for key in keys}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
-    same_key = [F.col(ours) == F.col(other) for ours, other in theirs.items()]
-    joined = facts.join(rename_by_mapping(table, theirs), [same_hash, *same_key], how)
+    same_key = F.expr(" AND ".join(f"{quoted(a)} = {quoted(b)}" for a, b in theirs.items()))
+    joined = facts.join(rename_by_mapping(table, theirs), same_hash & same_key, how)
     return joined.drop(*theirs.values())
 
 

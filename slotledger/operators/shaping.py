@@ -8,26 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from slotledger.functions import is_blank, parse_number
-
-
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from slotledger.functions import is_blank, parse_number, quoted
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project to an ordered list of exact names. A name that the table lacks is an error."""
     if missing := set(columns) - set(df.columns):
         raise KeyError(f"no such columns: {sorted(missing)}; the table has {df.columns}")
-    return df.select(*map(column, columns))
+    return df.select(*map(quoted, columns))
 
 
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Take on another table's columns, order and types: missing ones are null, extra ones go."""
-    present = {name: column(name) for name in df.columns}
-    absent = F.lit(None)
-    return df.select(*(present.get(f.name, absent).cast(f.dataType).alias(f.name) for f in schema))
+    types = {field.name: field.dataType for field in df.schema}
+    differing = {
+        f.name: (F.col(quoted(f.name)) if f.name in types else F.lit(None)).cast(f.dataType)
+        for f in schema
+        if types.get(f.name) != f.dataType
+    }
+    return select_columns(df.withColumns(differing), schema.names)
 
 
 def rename_by_mapping(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -49,7 +48,8 @@ def with_constants(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
 
 def zero_where(df: DataFrame, condition: Column, columns: Iterable[str]) -> DataFrame:
     """Set ``columns`` to 0 where ``condition`` is true. A null condition changes nothing."""
-    return df.withColumns({name: F.when(condition, 0).otherwise(column(name)) for name in columns})
+    zero = F.when(condition, 0)
+    return df.withColumns({name: zero.otherwise(F.col(quoted(name))) for name in columns})
 
 
 def fill_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def fill_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     fields = (df.schema[name] for name in columns)
     return df.withColumns(
         {
-            field.name: F.coalesce(column(field.name), F.lit(0).cast(field.dataType))
+            field.name: F.coalesce(quoted(field.name), F.lit(0).cast(field.dataType))
             for field in fields
             if isinstance(field.dataType, NumericType)
         }
@@ -71,7 +71,7 @@ def cast_numeric(df: DataFrame, types: Mapping[str, DataType], strict: bool = Tr
     """
 
     def converted(name: str, data_type: DataType) -> Column:
-        cell = column(name)
+        cell = F.col(quoted(name))
         if not isinstance(df.schema[name].dataType, StringType):
             return cell.cast(data_type) if strict else cell.try_cast(data_type)
         value = parse_number(cell, data_type)

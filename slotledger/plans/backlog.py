@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from slotledger.functions import all_present
 from slotledger.operators import (
     dedup_first,
-    distinct_keys,
     fill_missing,
     filter_date_range,
-    lookup,
-    split_unmatched,
+    missing_keys,
     union_by_name,
-    with_constants,
 )
-from slotledger.plans.extract import feed_metrics
+from slotledger.plans.extract import daily_extract, feed_metrics
 from slotledger.plans.refresh import Inputs
-from slotledger.plans.schedule import attach_schedule, expected_keys
-from slotledger.schema import COUNTS, KEY
+from slotledger.plans.schedule import expected_keys
+from slotledger.rules import RunOptions
+from slotledger.schema import KEY
 from slotledger.sources.scratch import Keep
 from slotledger.sources.tables import small_table
 
@@ -58,21 +56,21 @@ def _fills(pushes: Pushes, fill_from: date) -> Iterator[tuple[date, date, str]]:
         unfilled = max(unfilled, run_date)
 
 
-def backlog_extracts(inputs: Inputs, pushes: Pushes, fill_from: date, keep: Keep) -> DataFrame:
+def backlog_extracts(inputs: Inputs, pushes: Pushes, options: RunOptions, keep: Keep) -> DataFrame:
     """The extract of each push, by ``push_dt``, if each in turn replaces the days that it holds."""
+    feed, start = inputs.feed, options.fill_from
     push_key, held_key = ["push_dt", *KEY], ["holder", *KEY]
     fills = small_table(
-        inputs.feed.sparkSession, _fills(pushes, fill_from), "push_dt date, dt date, holder string"
+        feed.sparkSession, _fills(pushes, start), "push_dt date, dt date, holder string"
     )
-    expected = distinct_keys(expected_keys(inputs.schedule_current, max(pushes), fill_from), KEY)
+    expected = expected_keys(inputs.schedule_current, max(pushes), start).join(fills, "dt")
     held = union_by_name(
-        inputs.feed.select(F.col("push_dt").cast("string").alias("holder"), *KEY),
+        feed.select(F.col("push_dt").cast("string").alias("holder"), *KEY),
         inputs.history.select(F.lit(_STORED).alias("holder"), *KEY),
     )
-    held = distinct_keys(filter_date_range(held, start=fill_from), held_key)
-    missed = lookup(expected.join(fills, "dt"), held, held_key, "left_anti").select(*push_key)
+    missed = missing_keys(expected, filter_date_range(held, start=start), held_key)
+    added = missed.join(fills, ["dt", "holder"]).select(*push_key)
 
-    reported = dedup_first(inputs.feed.where(all_present(KEY)), push_key)
-    completed = keep(fill_missing(union_by_name(reported, missed), feed_metrics(inputs.feed)))
-    scheduled, _ = split_unmatched(attach_schedule(completed, inputs.schedule()), "matched")
-    return with_constants(scheduled, {name: 0 for name in COUNTS if name not in completed.columns})
+    reported = dedup_first(feed.where(all_present(KEY)), push_key).drop("seq")
+    completed = fill_missing(union_by_name(reported, added), feed_metrics(feed))
+    return daily_extract(keep(completed), inputs.schedule(options))

@@ -45,7 +45,7 @@ def cost_overrides(adjustments: DataFrame, schedule_current: DataFrame) -> DataF
 
 
 def third_party_totals(third_party: DataFrame) -> DataFrame:
-    """The agency's and publisher's counts per complete key; a total of 0 is "not reported", null."""
+    """The agency's and publisher's counts per complete key; null where they total 0."""
     summed = sum_by_key(third_party, KEY, COUNTS, source_rows=F.count("*"))
     return summed.withColumns({name: zero_to_null(F.col(name)) for name in COUNTS})
 

@@ -1,18 +1,14 @@
 """Finding hand-typed estimates that cannot be read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.errors import UnreadableEstimates
-from slotledger.functions import is_blank, parse_estimate
+from slotledger.functions import is_unreadable_estimate
 from slotledger.operators import union_by_name
 from slotledger.schema import ESTIMATES, KEY
 
 
-def _is_unreadable(text: Column) -> Column:
-    return ~is_blank(text) & parse_estimate(text).isNull()
-
-
 def unreadable_estimates(**tables: DataFrame) -> DataFrame:
     """One row per estimate cell that is not blank, a placeholder or a plain decimal.
 
@@ -25,7 +21,7 @@ def unreadable_estimates(**tables: DataFrame) -> DataFrame:
         )
     )
     cells = rows.unpivot(["origin", "seq", *KEY], list(ESTIMATES), "column_name", "raw_text")
-    unreadable = cells.where(_is_unreadable(F.col("raw_text")))
+    unreadable = cells.where(is_unreadable_estimate(F.col("raw_text")))
     return unreadable.select("origin", "seq", "column_name", *KEY, "raw_text")
 
 

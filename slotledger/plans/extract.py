@@ -21,12 +21,10 @@ from slotledger.plans.schedule import attach_schedule, expected_keys
 from slotledger.rules import FILL_FROM
 from slotledger.schema import ATTRIBUTES, COUNTS, KEY
 
-_BOOKKEEPING = ("seq", "push_dt", "origin")
-
 
 def feed_metrics(feed: DataFrame) -> list[str]:
     """The columns that a feed measures, whatever they are called."""
-    return [name for name in feed.columns if name not in (*KEY, *_BOOKKEEPING)]
+    return [name for name in feed.columns if name not in (*KEY, "seq", "push_dt")]
 
 
 def newest_first() -> tuple[Column, str]:
@@ -71,10 +69,9 @@ def daily_extract(completed: DataFrame, schedule: DataFrame) -> DataFrame:
 
     All of the feed's metrics are carried along, and third-party counts start at 0.
     """
-    scheduled, _ = split_unmatched(attach_schedule(completed, schedule), "matched")
-    unreported = {name: 0 for name in COUNTS if name not in completed.columns}
-    columns = dict.fromkeys([*KEY, *ATTRIBUTES, *feed_metrics(completed), *COUNTS])
-    return select_columns(with_constants(scheduled, unreported), list(columns))
+    scheduled, _ = split_unmatched(attach_schedule(completed.drop("origin"), schedule), "matched")
+    rows = with_constants(scheduled, {name: 0 for name in COUNTS if name not in completed.columns})
+    return select_columns(rows, list(dict.fromkeys([*KEY, *ATTRIBUTES, *rows.columns])))
 
 
 def set_aside(feed: DataFrame, extract: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def upsert_by_key(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge any number of pushes into history key by key, so a late row corrects only its own key.
 
     A key's figures come from its latest push. Stored rows take them and keep their other cells, and
-    nothing is deleted. ``outcome`` is ``updated``, ``inserted`` or ``kept``. Days that the feed does
-    not touch pass through without a shuffle.
+    nothing is deleted. ``outcome`` is ``updated``, ``inserted`` or ``kept``. Days that the feed
+    does not touch pass through without a shuffle.
     """
     metrics = [name for name in feed_metrics(feed) if name in history.columns]
     usable = feed.where(all_present(KEY))

@@ -8,13 +8,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from slotledger.functions import on_days
-from slotledger.operators import drop_dates
+from slotledger.operators import changed_rows, distinct_days, drop_dates, union_by_name
 from slotledger.plans.continuity import Continuity, append_with_policy, check_continuity
 from slotledger.plans.corrections import all_corrections, apply_corrections
 from slotledger.plans.estimates import require_readable, unreadable_estimates
 from slotledger.plans.extract import complete_feed, daily_extract, set_aside
 from slotledger.plans.schedule import full_schedule
 from slotledger.rules import RunOptions
+from slotledger.schema import COUNTS, PRICING
 from slotledger.sources.scratch import Keep, materialize
 from slotledger.sources.tables import Tables
 
@@ -42,8 +43,8 @@ class Inputs:
             tables.third_party,
         )
 
-    def schedule(self) -> DataFrame:
-        return full_schedule(self.schedule_history, self.schedule_current)
+    def schedule(self, options: RunOptions) -> DataFrame:
+        return full_schedule(self.schedule_history, self.schedule_current, options.schedule_columns)
 
     def corrections(self, days: Collection[date | None] | None = None) -> DataFrame:
         """`all_corrections` for all of history, or only for ``days``."""
@@ -59,44 +60,70 @@ class Inputs:
             adjustments=self.adjustments,
         )
 
+    def check(self, continuity: Continuity, options: RunOptions) -> None:
+        """Raise if ``options`` does not allow a run on these inputs."""
+        continuity.enforce(options)
+        if options.strict:
+            require_readable(self.unreadable_estimates())
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a run yields.
+    """A run whose checks have passed and whose extract is ready.
 
     Attributes:
+        inputs: What it reads.
+        run_date: The day on which its push arrived.
+        options: Its settings.
         continuity: How the feed's days relate to those of the old history.
         extract: The completed and enriched feed, before any correction.
-        set_aside: The feed rows with an incomplete key or an unknown placement.
-        history: The new history.
     """
 
+    inputs: Inputs
+    run_date: date
+    options: RunOptions
     continuity: Continuity
     extract: DataFrame
-    set_aside: DataFrame
-    history: DataFrame
+
+    def set_aside(self) -> DataFrame:
+        """The feed rows with an incomplete key or an unknown placement."""
+        return set_aside(self.inputs.feed, self.extract)
+
+    def history(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The new history, or only its ``days``: the extract appended, and every row corrected."""
+        rows = append_with_policy(self.inputs.history, self.extract, self.continuity, self.options)
+        return self._corrected(rows if days is None else rows.where(on_days(days)), days)
+
+    def changed_days(self) -> set[date | None]:
+        """The days on which the new history may differ from the old.
+
+        A correction can reach any day, but from one run to the next few do. Finding those days
+        reads only the key and the correctable columns, and spares rewriting all the others.
+        """
+        corrected = changed_rows(self.inputs.history, [*PRICING, *COUNTS], self._corrected)
+        appended = self.continuity.admit(self.extract, self.options)
+        days = distinct_days(union_by_name(corrected.select("dt"), appended.select("dt")))
+        return days | self.continuity.replaced_days(self.options)
+
+    def _corrected(self, rows: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
+        return apply_corrections(rows, self.inputs.corrections(days), self.options.reset_from)
 
 
 def daily_refresh(
     inputs: Inputs, run_date: date, options: RunOptions, keep: Keep = materialize
 ) -> Refresh:
-    """Complete and enrich one push, append it to history, and correct all of history.
+    """Check one push against history, complete it and enrich it.
 
     The checks run first, so a run that ``options`` cancels has written nothing. The batch, which is
-    small beside history and read several times, is computed once through ``keep``. The new history
-    is lazy.
+    small beside history and read several times, is computed once through ``keep``.
     """
     continuity = check_continuity(inputs.history, inputs.feed)
-    continuity.enforce(options)
-    if options.strict:
-        require_readable(inputs.unreadable_estimates())
+    inputs.check(continuity, options)
 
     # Rows that are about to be replaced must not count as reported, or their keys would be lost.
     staying = drop_dates(inputs.history, continuity.replaced_days(options))
     completed = complete_feed(
         inputs.feed, inputs.schedule_current, staying, run_date, options.fill_from
     )
-    extract = keep(daily_extract(keep(completed), inputs.schedule()))
-    appended = append_with_policy(inputs.history, extract, continuity, options)
-    history = apply_corrections(appended, inputs.corrections(), options.reset_from)
-    return Refresh(continuity, extract, set_aside(inputs.feed, extract), history)
+    extract = keep(daily_extract(keep(completed), inputs.schedule(options)))
+    return Refresh(inputs, run_date, options, continuity, extract)

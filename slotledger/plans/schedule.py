@@ -1,18 +1,18 @@
 """The media schedule: what was booked, and which deliveries it leads one to expect."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from slotledger.functions import all_present, clean_placeholder, device_type
+from slotledger.functions import all_present, device_type, parse_estimate
 from slotledger.operators import (
-    cast_numeric,
     dedup_first,
     enrich_with_fallback,
     filter_date_range,
     per_placement,
+    select_columns,
     union_by_name,
     zero_where,
 )
@@ -29,8 +29,7 @@ UNBOOKED = dict.fromkeys(COSTS, 0) | {"resource_attr": RESIDUAL}
 def with_numeric_estimates(df: DataFrame) -> DataFrame:
     """Read both estimates as numbers: placeholders are 0 and unreadable text is null."""
     texts = [name for name, kind in df.dtypes if name in ESTIMATES and kind == "string"]
-    cleaned = df.withColumns({name: clean_placeholder(F.col(name)) for name in texts})
-    return cast_numeric(cleaned, dict.fromkeys(ESTIMATES, DoubleType()), strict=False)
+    return df.withColumns({name: parse_estimate(F.col(name)) for name in texts})
 
 
 def stack_schedules(schedule_history: DataFrame, schedule_current: DataFrame) -> DataFrame:
@@ -41,10 +40,12 @@ def stack_schedules(schedule_history: DataFrame, schedule_current: DataFrame) ->
     )
 
 
-def full_schedule(schedule_history: DataFrame, schedule_current: DataFrame) -> DataFrame:
-    """The key, `SCHEDULE_ORDER` and terms of every row of both schedules, estimates as numbers."""
+def full_schedule(
+    schedule_history: DataFrame, schedule_current: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Both schedules' keys, `SCHEDULE_ORDER`, terms and ``extra`` columns; estimates as numbers."""
     stacked = stack_schedules(schedule_history, schedule_current)
-    return with_numeric_estimates(stacked.select(*KEY, *SCHEDULE_ORDER, *TERMS))
+    return with_numeric_estimates(select_columns(stacked, [*KEY, *SCHEDULE_ORDER, *TERMS, *extra]))
 
 
 def schedule_origin() -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.audits import feed, files, history, refresh, schedule
-from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.plans.refresh import Inputs
 from slotledger.queries.common import REPLACE_DAYS, RUN_DATE, schedule_of, trial_outputs
 from slotledger.sources.csv_files import rejected_lines
 from slotledger.sources.exports import write_table
@@ -103,7 +103,7 @@ def refresh_change_log(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """The keys that a daily run inserts, deletes or changes."""
     tables = Tables(spark, data_dir)
     inputs = Inputs.from_tables(tables, tables.push(run_date), tables.history)
-    return refresh.change_log(tables.history, daily_refresh(inputs, run_date, REPLACE_DAYS).history)
+    return refresh.refresh_change_log(inputs, run_date, REPLACE_DAYS)
 
 
 def refresh_control_totals(

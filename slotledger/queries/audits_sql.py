@@ -74,7 +74,8 @@ pairs AS (
     SELECT a.dt, a.push_dt, max(b.push_dt) AS previous_push_dt
     FROM held a JOIN held b ON a.dt = b.dt AND b.push_dt < a.push_dt GROUP BY ALL),
 newer AS (
-    SELECT p.*, project_id, slot_id, impressions AS new FROM pairs p JOIN figures USING (dt, push_dt)),
+    SELECT p.*, project_id, slot_id, impressions AS new
+    FROM pairs p JOIN figures USING (dt, push_dt)),
 older AS (
     SELECT p.*, project_id, slot_id, impressions AS old
     FROM pairs p JOIN figures f ON f.dt = p.dt AND f.push_dt = p.previous_push_dt)
@@ -104,8 +105,8 @@ GROUP BY day
 MISSING_HISTORY_KEYS = f"""
 SELECT project_id, slot_id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS missing_days,
        count(scheduled) AS scheduled_days
-FROM (SELECT *, dt - CAST(row_number() OVER (PARTITION BY project_id, slot_id ORDER BY dt) AS INTEGER)
-                AS stretch
+FROM (SELECT *, dt - CAST(row_number() OVER (PARTITION BY project_id, slot_id ORDER BY dt)
+                          AS INTEGER) AS stretch
       FROM (FROM {sql.EXPECTED} EXCEPT SELECT {KEY} FROM delivery_history)
       LEFT JOIN (SELECT DISTINCT {KEY}, true AS scheduled FROM schedule_current) USING ({KEY}))
 GROUP BY project_id, slot_id, stretch
@@ -176,8 +177,8 @@ reach(project_id, start) AS (
     UNION SELECT there, start FROM reach JOIN links ON here = project_id WHERE start < there)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT project_id, min(start) AS group_id FROM reach GROUP BY ALL)
-JOIN (SELECT project_id, count(*) FILTER (projects > 1) AS shared_slot_days FROM booked GROUP BY ALL)
-USING (project_id)
+JOIN (SELECT project_id, count(*) FILTER (projects > 1) AS shared_slot_days
+      FROM booked GROUP BY ALL) USING (project_id)
 """
 
 REFRESH_CHANGE_LOG = f"""

@@ -7,7 +7,8 @@ Spark side. It expects each input table as a view of the same name, and the defa
 KEY = "dt, project_id, slot_id"
 COMPLETE = "dt IS NOT NULL AND project_id IS NOT NULL AND slot_id IS NOT NULL"
 COUNTS = ("agency_impressions", "agency_clicks", "media_impressions", "media_clicks")
-PRICING = ("planned_cost", "actual_cost", "est_impressions", "est_clicks")
+ESTIMATES = ("est_impressions", "est_clicks")
+PRICING = ("planned_cost", "actual_cost", *ESTIMATES)
 RUN_DATE = "DATE '2018-03-05'"
 PUSH = f"(SELECT * FROM delivery_feed WHERE push_dt = {RUN_DATE})"
 MONTH = "CAST(date_trunc('month', dt) AS DATE)"
@@ -50,7 +51,7 @@ def numeric(rows: str) -> str:
     read = """CASE WHEN regexp_full_match({c}, ' *-+ *') THEN 0
                    WHEN regexp_full_match({c}, ' *-?[0-9]+([.][0-9]+)? *')
                    THEN TRY_CAST({c} AS DOUBLE) END AS {c}"""
-    return f"(SELECT * REPLACE ({each(read, 'est_impressions', 'est_clicks')}) FROM {rows})"
+    return f"(SELECT * REPLACE ({each(read, *ESTIMATES)}) FROM {rows})"
 
 
 def off_days(rows: str, other: str) -> str:
@@ -97,7 +98,7 @@ def finished(rows: str) -> str:
     """``rows`` with a device type, and without estimates where they are residual traffic."""
     zeroed = "CASE WHEN resource_attr = '余量' THEN 0 ELSE {c} END AS {c}"
     return f"""(
-        SELECT * REPLACE ({each(zeroed, "est_impressions", "est_clicks")}), {DEVICE} AS device_type
+        SELECT * REPLACE ({each(zeroed, *ESTIMATES)}), {DEVICE} AS device_type
         FROM {rows})"""
 
 
@@ -106,7 +107,7 @@ def enriched(rows: str) -> str:
     return finished(f"""(
         SELECT r.*, coalesce(e.resource_attr, '余量') AS resource_attr,
                {each("coalesce(e.{c}, 0) AS {c}", "planned_cost", "actual_cost")},
-               {each("coalesce(e.{c}, f.{c}) AS {c}", "media_type", "est_impressions", "est_clicks")}
+               {each("coalesce(e.{c}, f.{c}) AS {c}", "media_type", *ESTIMATES)}
         FROM {rows} r JOIN {FALLBACK} f ON r.project_id = f.project_id AND r.slot_id = f.slot_id
         LEFT JOIN {EXACT} e
           ON r.dt = e.dt AND r.project_id = e.project_id AND r.slot_id = e.slot_id)""")

@@ -28,7 +28,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def daily_refresh_keep_stored(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Do the whole daily run, keeping the stored rows of shared days, and return the new history."""
+    """Do the whole daily run, keeping the stored days, and return the new history."""
     outputs = trial_outputs(spark)
     run_daily(Tables(spark, data_dir), outputs, run_date, KEEP_DAYS)
     return outputs.history.read()

@@ -31,7 +31,8 @@ _OTHERS = ("dt", "project_id", "slot_id", "media_type", "device_type", "resource
 _FIGURES = " UNION ALL ".join(
     f"""SELECT '{name}' AS source_column, count(*) AS row_count,
                count(nullif(CAST({name} AS VARCHAR), '')) AS filled_cells,
-               CAST({f"coalesce(sum({name}), 0)" if name in _AMOUNTS else "NULL"} AS DOUBLE) AS total
+               CAST({f"coalesce(sum({name}), 0)" if name in _AMOUNTS else "NULL"} AS DOUBLE)
+               AS total
         FROM exported"""
     for name in (*_OTHERS, *_AMOUNTS)
 )
@@ -50,7 +51,7 @@ listed AS (SELECT * FROM export_columns LEFT JOIN named ON export_name = name),
 verdict AS (
     SELECT count(source_column) = count(*) AND count(DISTINCT export_name) = count(*) FROM listed)
 SELECT col_no, export_name, source_column,
-       {sql.each("CASE WHEN (FROM verdict) THEN {c} END AS {c}", "row_count", "filled_cells", "total")}
+       {sql.each("if((FROM verdict), {c}, NULL) AS {c}", "row_count", "filled_cells", "total")}
 FROM listed
 """
 

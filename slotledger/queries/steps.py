@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from slotledger import functions, operators
 from slotledger.plans import continuity, corrections, report, schedule
@@ -85,7 +86,7 @@ def feed_with_first_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_with_best_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed row with its own booking's terms, gaps filled from the placement's first booking."""
+    """Each feed row with its own booking's terms, gaps filled from its placement's first."""
     tables = Tables(spark, data_dir)
     return operators.enrich_with_fallback(
         tables.feed, schedule_of(tables), KEY, PLACEMENT, schedule.SCHEDULE_ORDER, schedule.UNBOOKED
@@ -153,8 +154,9 @@ def override_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def winning_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's costs and remark from its first adjustment, else its first current booking."""
     tables = Tables(spark, data_dir)
-    sources = (tables.adjustments, tables.schedule_current)
-    return operators.priority_union([df.select(*KEY, "seq", *COSTS, "remark") for df in sources], KEY)
+    columns = [*KEY, "seq", *COSTS, "remark"]
+    sources = [tables.adjustments.select(columns), tables.schedule_current.select(columns)]
+    return operators.priority_union(sources, KEY)
 
 
 def bookings_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +221,6 @@ def estimates_without_placeholders(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def numeric_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current schedule's estimates as numbers."""
-    rows = Tables(spark, data_dir).schedule_current.select("seq", *KEY, *ESTIMATES)
-    return schedule.with_numeric_estimates(rows)
+    """The current schedule's estimates as numbers; unreadable ones are null."""
+    rows = estimates_without_placeholders(spark, data_dir)
+    return operators.cast_numeric(rows, dict.fromkeys(ESTIMATES, DoubleType()), strict=False)

@@ -31,9 +31,8 @@ def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = write_snapshot(tables.history, scratch_path(spark, "history"))
     current = table.publish(reconcile_third_party(table.read(), tables.third_party))
-    versions = union_by_name(
-        *(table.read(n).withColumn("version_no", F.lit(n)) for n in table.version_numbers())
-    )
+    numbers = [version.number for version in table.versions()]
+    versions = union_by_name(*(table.read(n).withColumn("version_no", F.lit(n)) for n in numbers))
     is_current = (F.col("version_no") == current.number).alias("is_current")
     return versions.groupBy("version_no", "dt", is_current).agg(
         F.count("*").alias("row_count"), *totals(*COUNTS)

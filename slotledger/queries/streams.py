@@ -8,12 +8,7 @@ from slotledger.queries.common import schedule_of
 from slotledger.sources.scratch import scratch_path
 from slotledger.sources.tables import Tables
 from slotledger.streaming.feed import LatestFigures, LiveExtract, MissedPlacements, ReplacedDays
-from slotledger.streaming.measurements import (
-    ArrivalMonitor,
-    MatchedMeasurements,
-    OverlaidCounts,
-    both_sides,
-)
+from slotledger.streaming.measurements import ArrivalMonitor, MatchedMeasurements, OverlaidCounts
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +50,7 @@ def stream_measurement_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's own impressions beside the agency's."""
     tables = Tables(spark, data_dir)
     job = MatchedMeasurements(spark, scratch_path(spark, "stream"))
-    return job.run(both_sides(tables.stream("delivery_feed"), tables.stream("third_party"))).result()
+    return job.run(tables.stream("delivery_feed"), tables.stream("third_party")).result()
 
 
 def stream_late_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from slotledger.operators import union_by_name
 from slotledger.schema import COSTS, KEY, METRICS, MONEY_TOTAL, PLACEMENT
 from slotledger.sources.tables import small_table
 
+_SKETCHES = ("slots", "placements")
 # Sketches keep 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_SIZE = 14
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -17,7 +18,7 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def delivery_rollup(history: DataFrame) -> DataFrame:
-    """Totals by month, device and channel (``depth`` 3), with subtotals down to the grand total (0).
+    """Totals by month, device and channel (``depth`` 3), with subtotals and a grand total (0).
 
     Rows are summed per project first, so only those sums are repeated for the four levels.
     """
@@ -42,7 +43,7 @@ def delivery_rollup(history: DataFrame) -> DataFrame:
 
 
 def top_slots_by_channel(history: DataFrame, places: int = 10) -> DataFrame:
-    """The slots with the most clicks in each month and channel, with their share and cost per click.
+    """The slots with the most clicks in each month and channel, their share and cost per click.
 
     The limit on ``place`` lets each task keep only its own best slots before the ranking shuffle.
     """
@@ -68,32 +69,39 @@ def top_slots_by_channel(history: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def inventory_reach(history: DataFrame, windows: Sequence[int] = (7, 28)) -> DataFrame:
-    """Estimate how many slots and placements delivered in the trailing days, per day and device.
+def _merged_forward(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Merge each row's sketches into the day ``age`` days after its own."""
+    return sketches.groupBy(F.date_add("dt", "age").alias("dt"), "device_type", *groups).agg(
+        F.bool_or(F.col("delivered") & (F.col("age") == 0)).alias("delivered"),
+        *totals("row_count"),
+        *(F.theta_union_agg(name, _SKETCH_SIZE).alias(name) for name in _SKETCHES),
+    )
+
+
+def inventory_reach(history: DataFrame, weeks: Sequence[int] = (1, 4)) -> DataFrame:
+    """Estimate how many slots and placements delivered in the trailing weeks, per day and device.
 
-    History is read once, into one Theta sketch per day and device, and a window is the union of its
-    days' sketches. Unlike HyperLogLog unions, these give the same estimate in any order of merging.
+    History is read once, into one Theta sketch per day and device. Days are merged into weeks, and
+    weeks into windows. Unlike HyperLogLog unions, these give the same estimate in any order.
     """
-    counted = {"slots": F.col("slot_id"), "placements": F.xxhash64(*PLACEMENT)}
     days = (
         history.where(all_present([*KEY, "device_type"]) & (F.col("impressions") > 0))
         .groupBy("dt", "device_type")
         .agg(
+            F.lit(True).alias("delivered"),
             F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(ids, _SKETCH_SIZE).alias(name) for name, ids in counted.items()),
+            F.theta_sketch_agg("slot_id", _SKETCH_SIZE).alias("slots"),
+            F.theta_sketch_agg(F.xxhash64(*PLACEMENT), _SKETCH_SIZE).alias("placements"),
         )
     )
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE)).alias(name)
-        for name in counted
-    ]
+    last_week = _merged_forward(days.withColumn("age", F.explode(F.lit(list(range(7))))))
+    windows = last_week.withColumn("window_days", F.explode(F.lit([7 * n for n in weeks])))
+    week_ends = F.explode(F.sequence(F.lit(0), F.col("window_days") - 7, F.lit(7)))
     return (
-        days.withColumn("window_days", F.explode(F.lit(list(windows))))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
-        .groupBy(F.date_add("dt", "age").alias("dt"), "device_type", "window_days")
-        .agg(F.min("age").alias("age"), *totals("row_count"), *estimates)
-        .where(F.col("age") == 0)
-        .drop("age")
+        _merged_forward(windows.withColumn("age", week_ends), "window_days")
+        .where("delivered")
+        .drop("delivered")
+        .withColumns({name: F.theta_sketch_estimate(name) for name in _SKETCHES})
     )
 
 

@@ -73,31 +73,22 @@ def measurement_discrepancies(
     )
 
 
-def _median(ordered: Column) -> Column:
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
 def delivery_anomalies(history: DataFrame, min_days: int = 7, spreads: float = 5) -> DataFrame:
     """Booked days on which a placement's impressions were far from its usual level.
 
     ``usual`` is the placement's exact median and ``spread`` the median distance from it, so the
     outliers themselves move neither. A day is flagged if it is further off than both ``spreads``
-    times the spread and half the usual level. Each placement's array holds one entry per day.
+    times the spread and half the usual level.
     """
-    days = _own_impressions(history.where(is_booked(F.col("resource_attr"))))
-    usual = F.col("usual")
+    placement, usual = per_placement(), F.col("usual")
     distance = F.abs(F.col("impressions") - usual)
     direction = F.when(F.col("impressions") > usual, "spike").otherwise("drop")
     return (
-        by_key(days, PLACEMENT)
-        .agg(F.collect_list(F.struct("dt", "impressions")).alias("days"))
-        .where(F.size("days") >= min_days)
-        .withColumn("levels", F.sort_array(F.col("days.impressions").cast("array<double>")))
-        .withColumn("usual", _median(F.col("levels")))
-        .withColumn("distances", F.sort_array(F.transform("levels", lambda x: F.abs(x - usual))))
-        .withColumn("spread", _median(F.col("distances")))
-        .select(*PLACEMENT, "usual", "spread", F.inline("days"))
+        _own_impressions(history.where(is_booked(F.col("resource_attr"))))
+        .withColumn("days", F.count("*").over(placement))
+        .where(F.col("days") >= min_days)
+        .withColumn("usual", F.median("impressions").over(placement))
+        .withColumn("spread", F.median(distance).over(placement))
         .where((distance > spreads * F.col("spread")) & (distance > usual / 2))
         .select(*KEY, "impressions", "usual", "spread", direction.alias("direction"))
     )

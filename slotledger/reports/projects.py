@@ -50,7 +50,7 @@ def project_pacing(history: DataFrame) -> DataFrame:
 
 
 def residual_traffic_share(history: DataFrame) -> DataFrame:
-    """Each project's booked and residual impressions on mobile and PC, and what the residue cost."""
+    """Each project's booked and residual impressions on mobile and PC, and the residue's cost."""
     mobile, booked = F.col("device_type").eqNullSafe("M"), is_booked(F.col("resource_attr"))
     classes = {
         "mobile_booked": mobile & booked,

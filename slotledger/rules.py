@@ -45,6 +45,7 @@ class RunOptions:
         fill_from: First day on which missed placements are filled in.
         reset_from: Lowest project id whose stored costs are reset before restating.
         active_statuses: Stage codes of the projects that the report covers.
+        schedule_columns: Further schedule columns, such as a slot's name, to attach to the extract.
     """
 
     on_overlap: OnOverlap | str = OnOverlap.CANCEL
@@ -53,6 +54,7 @@ class RunOptions:
     fill_from: date = FILL_FROM
     reset_from: int = RESET_FROM
     active_statuses: tuple[float, ...] = ACTIVE_STATUSES
+    schedule_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "on_overlap", OnOverlap(self.on_overlap))

@@ -55,6 +55,23 @@ class Version:
     note: Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that have been written, but that no version refers to yet.
+
+    Attributes:
+        write_id: Names the folder that holds them.
+        schema: Their columns.
+        days: The days that they fall on.
+        replaces: The stored days that they supersede; ``None`` for the whole table.
+    """
+
+    write_id: str
+    schema: StructType
+    days: Collection[date | None]
+    replaces: Collection[date | None] | None
+
+
 class DayTable:
     """The table under ``root``, partitioned by the date column ``day_column``."""
 
@@ -66,10 +83,10 @@ class DayTable:
         # Written folders never change, so listing the same ones again would be wasted.
         self._scan = lru_cache(maxsize=1)(self._list_and_scan)
 
-    def version_numbers(self) -> list[int]:
-        """The numbers of all published versions, oldest first."""
+    def current_number(self) -> int:
+        """The number of the latest version; 0 before the first."""
         names = self._files.names(f"{self.root}/versions")
-        return [int(name.removesuffix(".json")) for name in names]
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     def version(self, number: int) -> Version:
         if not self._files.exists(self._version_path(number)):
@@ -78,10 +95,14 @@ class DayTable:
         days = {_named_day(name): writes for name, writes in stored["days"].items()}
         return Version(number, StructType.fromJson(stored["schema"]), days, stored["note"])
 
+    def versions(self) -> list[Version]:
+        """All published versions, oldest first."""
+        return [self.version(number) for number in range(1, self.current_number() + 1)]
+
     def current(self) -> Version | None:
         """The latest version, if any has been published."""
-        numbers = self.version_numbers()
-        return self.version(numbers[-1]) if numbers else None
+        number = self.current_number()
+        return self.version(number) if number else None
 
     def days(self) -> set[date | None]:
         """The days on which the current version has rows, without reading any."""
@@ -100,7 +121,8 @@ class DayTable:
 
     def publish(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> Version:
         """Publish ``rows`` as the whole of the next version."""
-        return self._commit(self.current(), {}, rows, note)
+        base = self.current_number()
+        return self.commit(self.draft(rows), base, note)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[date | None], note: Mapping[str, Any] | None = None
@@ -110,11 +132,40 @@ class DayTable:
         Only ``rows`` are written. A listed day without new rows ends up empty, and a new row on a
         day that is not listed joins the stored ones.
         """
-        base = self.current()
-        if base is None:
-            return self._commit(base, {}, rows, note)
-        kept = {day: writes for day, writes in base.days.items() if day not in days}
-        return self._commit(base, kept, conform_to_schema(rows, base.schema), note)
+        base = self.current_number()
+        if base:
+            rows = conform_to_schema(rows, self.version(base).schema)
+        return self.commit(self.draft(rows, days), base, note)
+
+    def draft(self, rows: DataFrame, replaces: Collection[date | None] | None = None) -> Draft:
+        """Write ``rows`` without showing them to any reader."""
+        write_id = f"w{uuid4().hex}"
+        folder = self._write_path(write_id)
+        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+        rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(folder)
+        days = [_named_day(name.partition("=")[2]) for name in self._files.names(folder)]
+        return Draft(write_id, rows.schema, days, replaces)
+
+    def commit(self, draft: Draft, base: int, note: Mapping[str, Any] | None = None) -> Version:
+        """Publish a draft as the version after ``base``, unless another job has done so first."""
+        days = {}
+        if base and draft.replaces is not None:
+            stored = self.version(base).days
+            days = {day: writes for day, writes in stored.items() if day not in draft.replaces}
+        for day in draft.days:
+            days[day] = [*days.get(day, ()), draft.write_id]
+        version = Version(base + 1, draft.schema, days, dict(note or {}))
+
+        pending = f"{self._write_path(draft.write_id)}/_version.json"
+        named_days = {_day_name(day): writes for day, writes in days.items()}
+        self._files.write_json(
+            pending, {"note": version.note, "schema": draft.schema.jsonValue(), "days": named_days}
+        )
+        try:
+            self._files.move(pending, self._version_path(version.number))
+        except FileExistsError as taken:
+            raise WriteConflict(f"{self.root} has changed since version {base}") from taken
+        return version
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """The day folders that only versions older than the last ``keep_versions`` refer to.
@@ -123,8 +174,7 @@ class DayTable:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        versions = map(self.version, self.version_numbers())
-        folders = [set(self._folders(version, version.days)) for version in versions]
+        folders = [set(self._folders(version, version.days)) for version in self.versions()]
         return sorted(set().union(*folders).difference(*folders[-keep_versions:]))
 
     def _version_path(self, number: int) -> str:
@@ -146,36 +196,6 @@ class DayTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
         return select_columns(reader.parquet(*map(literal_path, folders)), schema.names)
 
-    def _commit(
-        self,
-        base: Version | None,
-        kept: Mapping[date | None, list[str]],
-        rows: DataFrame,
-        note: Mapping[str, Any] | None,
-    ) -> Version:
-        number = base.number + 1 if base else 1
-        write_id = f"v{number}-{uuid4().hex}"
-        folder = self._write_path(write_id)
-        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-        rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(folder)
-
-        days = dict(kept)
-        for name in self._files.names(folder):
-            day = _named_day(name.removeprefix(f"{self.day_column}="))
-            days[day] = [*days.get(day, ()), write_id]
-        version = Version(number, rows.schema, days, dict(note or {}))
-
-        draft = f"{self.root}/versions/_{write_id}.json"
-        named_days = {_day_name(day): writes for day, writes in days.items()}
-        self._files.write_json(
-            draft, {"note": version.note, "schema": rows.schema.jsonValue(), "days": named_days}
-        )
-        try:
-            self._files.move(draft, self._version_path(number))
-        except FileExistsError as taken:
-            raise WriteConflict(f"another job published version {number} of {self.root}") from taken
-        return version
-
 
 def write_snapshot(history: DataFrame, root: str) -> DayTable:
     """Save ``history`` as the next version under ``root``, beside the earlier ones."""

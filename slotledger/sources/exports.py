@@ -13,15 +13,16 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from slotledger.errors import MissingInput, WriteConflict
-from slotledger.functions import plain_decimal
+from slotledger.functions import plain_decimal, quoted
 from slotledger.functions.cells import single_line
-from slotledger.operators.shaping import column
+from slotledger.operators import select_columns
 from slotledger.session import setting
 from slotledger.sources.charsets import GBK, allow_all_charsets
-from slotledger.sources.files import Files
+from slotledger.sources.files import Files, literal_path
 
 # Marks a folder as an export, and holds its columns and the note of the job that wrote it.
 _LABEL = "_export.json"
@@ -59,11 +60,11 @@ def dated(path: str, run_date: date) -> str:
     return f"{path}_{run_date:%Y%m%d}"
 
 
-def _as_cell(field: StructField) -> Column:
-    value = column(field.name)
+def _as_cell(field: StructField) -> Column | str:
+    name = quoted(field.name)
     if isinstance(field.dataType, DoubleType):
-        return plain_decimal(value)
-    return single_line(value) if isinstance(field.dataType, StringType) else value
+        return plain_decimal(F.col(name))
+    return single_line(F.col(name)) if isinstance(field.dataType, StringType) else name
 
 
 def write_csv(
@@ -107,7 +108,8 @@ def read_csv_export(spark: SparkSession, path: str, encoding: str = GBK) -> Data
         raise MissingInput(f"there is no export at {path}")
     allow_all_charsets(spark)
     schema = StructType.fromJson(label["schema"])
-    return spark.read.csv(path, schema, encoding=encoding, header=True, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, encoding=encoding, escape='"', mode="FAILFAST")
+    return reader.csv(literal_path(path), schema)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -117,4 +119,4 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
     _publish(df, path, writer.parquet)
-    return spark.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
+    return select_columns(spark.read.schema(df.schema).parquet(literal_path(path)), df.columns)

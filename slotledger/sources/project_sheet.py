@@ -1,0 +1,27 @@
+"""The project status sheet, saved from its workbook as CSV."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotledger.operators import cast_numeric
+from slotledger.schema import PROJECTS
+from slotledger.sources.charsets import GBK, allow_all_charsets
+from slotledger.sources.files import literal_path
+
+# The sheet's columns that matter, by their letters. Its headings are free text.
+_COLUMNS = {"A": "project_id", "G": "stop_mark", "H": "status"}
+
+
+def read_project_sheet(spark: SparkSession, path: str, encoding: str = GBK) -> DataFrame:
+    """The ``project_id``, ``stop_mark`` and ``status`` of each row that has a numeric id.
+
+    That leaves out headings and notes, wherever they stand. A status that is no number is null.
+    """
+    allow_all_charsets(spark)
+    letters = ", ".join(f"{letter} string" for letter in "ABCDEFGH")
+    reader = spark.read.options(encoding=encoding, escape='"', multiLine=True)
+    cells = reader.csv(literal_path(path), letters).select(
+        *(F.col(letter).alias(name) for letter, name in _COLUMNS.items())
+    )
+    types = {name: PROJECTS[name].dataType for name in ("project_id", "status")}
+    return cast_numeric(cells, types, strict=False).dropna(subset=["project_id"])

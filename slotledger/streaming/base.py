@@ -27,21 +27,21 @@ class StreamTable(DayTable):
         current = self.current()
         return current.note.get(name, default) if current else default
 
-    def commit(
+    def add_batch(
         self, batch_id: int, rows: DataFrame, days: Collection[date | None] = (), **note: Any
     ) -> None:
-        """Drop ``days`` and add ``rows``, unless this batch has been committed before."""
+        """Drop ``days`` and add ``rows``, unless this batch has been added before."""
         if batch_id > self.note("batch_id", _NO_BATCH - 1):
             self.replace_days(rows, days, {"batch_id": batch_id, **note})
 
     def fold(
         self, batch_id: int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> set[date | None]:
-        """Merge ``rows`` with the stored rows of their days through ``reduce``; return those days."""
+        """Merge ``rows`` with the stored rows of their days by ``reduce``; return the days."""
         days = distinct_days(rows, self.day_column)
         if days & self.days():
             rows = union_by_name(rows, self.read(days=days))
-        self.commit(batch_id, reduce(rows), days)
+        self.add_batch(batch_id, reduce(rows), days)
         return days
 
 
@@ -55,26 +55,27 @@ class StreamJob(ABC):
         self.root = root
         self.table = StreamTable(spark, f"{root}/table", self.day_column)
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> Self:
+    def run(self, *streams: DataFrame, interval: str | None = None) -> Self:
         """Process what has arrived since the last run; or keep going, every ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
         query = writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if self.table.current() is None:
-            self.apply(self.prepare(small_table(self.spark, [], stream.schema)), _NO_BATCH)
+        if not self.table.current_number():
+            nothing = [small_table(self.spark, [], stream.schema) for stream in streams]
+            self.apply(self.prepare(*nothing), _NO_BATCH)
         return self
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming query whose output `apply` receives."""
-        return stream
+        return union_by_name(*streams)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch. May be called again for the same one."""
+        """Bring the tables up to date with one micro-batch. The same batch may come again."""
 
     def result(self) -> DataFrame:
         """The job's output as it now stands."""

@@ -41,12 +41,12 @@ class LatestFigures(StreamJob):
             seen = {"first_push_dt": F.min("first_push_dt"), "rows_seen": F.sum("rows_seen")}
             return dedup_first(rows, KEY, newest_first(), **seen)
 
-        usable = fill_missing(batch.where(all_present(KEY)), METRICS)
-        rows = with_constants(usable.withColumn("first_push_dt", F.col("push_dt")), {"rows_seen": 1})
+        usable = with_constants(batch.where(all_present(KEY)), {"rows_seen": 1})
+        rows = fill_missing(usable, METRICS).withColumn("first_push_dt", F.col("push_dt"))
         together(
             self.spark,
             lambda: self.table.fold(batch_id, rows, latest),
-            lambda: self.quarantine.commit(batch_id, batch.where(~all_present(KEY))),
+            lambda: self.quarantine.add_batch(batch_id, batch.where(~all_present(KEY))),
         )
 
     def result(self) -> DataFrame:
@@ -76,7 +76,7 @@ class ReplacedDays(StreamJob):
         earlier_pieces = conform_to_schema(self.table.read(days=continued), batch.schema)
         pieces = union_by_name(batch.join(winners, ["dt", "push_dt"], "left_semi"), earlier_pieces)
         owners |= {str(day): str(push) for day, push in won.items()}
-        self.table.commit(batch_id, delivered(pieces), won, owners=owners)
+        self.table.add_batch(batch_id, delivered(pieces), won, owners=owners)
 
     def result(self) -> DataFrame:
         """History's columns, and the ``push_dt`` that owns the day; null for a stored day."""
@@ -114,7 +114,7 @@ class LiveExtract(StreamJob):
             together(
                 self.spark,
                 lambda: self.table.fold(batch_id, enriched, first_of_push),
-                lambda: self.quarantine.commit(batch_id, unused),
+                lambda: self.quarantine.add_batch(batch_id, unused),
             )
 
     def result(self) -> DataFrame:
@@ -123,7 +123,7 @@ class LiveExtract(StreamJob):
 
 @dataclass(frozen=True)
 class _DueDays:
-    """The days that should have been reported: from the eve of the first push to that of the last."""
+    """The days that are due: from the day before the first push to the day before the last."""
 
     pushes: list[date]
 
@@ -160,9 +160,9 @@ class MissedPlacements(StreamJob):
         evidence = [day for day in self.reported.days() if day in touched or not before.covers(day)]
         booked = bookings(self.schedule_current.where(to_check), "media_type", "actual_cost")
         alerts = booked.join(self.reported.read(days=evidence), list(KEY), "left_anti")
-        self.table.commit(batch_id, alerts, touched, pushes=list(map(str, due.pushes)))
+        self.table.add_batch(batch_id, alerts, touched, pushes=list(map(str, due.pushes)))
 
     def result(self) -> DataFrame:
-        """The alerts. ``days_overdue`` is worked out here, so a new push need not rewrite old days."""
+        """The alerts. ``days_overdue`` is worked out here, so old days need no rewriting."""
         latest_push = F.lit(max(self._due().pushes, default=None)).cast("date")
         return self.table.read().withColumn("days_overdue", F.datediff(latest_push, "dt") - 1)

@@ -44,22 +44,22 @@ class OverlaidCounts(StreamJob):
         reported = sums.withColumns({name: zero_to_null(F.col(name)) for name in COUNTS})
         stored = conform_to_schema(self.history.where(on_days(days)), sums.schema)
         overlaid = overlay_cells(stored, reported, KEY, [*COUNTS, *seen])
-        self.table.commit(batch_id, overlaid.where(F.col("source_rows").isNotNull()), days)
-
-
-def both_sides(feed: DataFrame, third_party: DataFrame) -> DataFrame:
-    """Merge a feed stream and a third-party stream into the one that `MatchedMeasurements` reads."""
-    own = fill_missing(feed.select(*KEY, "push_dt", "seq", "impressions"), ["impressions"])
-    return union_by_name(own, third_party.select(*KEY, "agency_impressions"))
+        self.table.add_batch(batch_id, overlaid.where(F.col("source_rows").isNotNull()), days)
 
 
 class MatchedMeasurements(StreamJob):
-    """Pairs each key's own impressions with the agency's, whichever comes first and however long ago.
+    """Pairs each key's own impressions with the agency's, in either order and any time apart.
 
-    Runs on `both_sides`. ``status`` is ``matched``, ``feed_only`` or ``agency_only``. A
-    stream-to-stream join would have to hold every row forever; this holds one row per key.
+    Runs on two streams, the feed and then third-party rows. ``status`` is ``matched``,
+    ``feed_only`` or ``agency_only``. A stream-to-stream join would have to hold every row forever;
+    this holds one row per key.
     """
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        feed, third_party = streams
+        own = fill_missing(feed.select(*KEY, "push_dt", "seq", "impressions"), ["impressions"])
+        return union_by_name(own, third_party.select(*KEY, "agency_impressions"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def matches(rows: DataFrame) -> DataFrame:
             order = (F.col("push_dt").isNull(), *newest_first())
@@ -104,7 +104,8 @@ class ArrivalMonitor(StreamJob):
         self.window = window
         self.late_after = late_after
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        (stream,) = streams
         lag = F.datediff(F.col("received_at").cast("date"), "dt")
         windows = stream.groupBy(F.window("received_at", self.window).start.alias("window_start"))
         return windows.agg(

@@ -23,7 +23,7 @@ _CHOICES = {
     "push_dt": [date(2018, 3, day) for day in (2, 5, 5, 6, 8, 20)],
     "project_id": [0, 999, 1000, 1001, 1001, 1002, 2**40],
     "slot_id": [-1, 0, 1, 1, 2, 3],
-    "media_type": ["无线端", "无线端-APP", "站外无线端-联盟", " 无线端", "无线端－APP", 'a,"b" ', ""],
+    "media_type": ["无线端", "无线端-APP", "x无线端-", " 无线端", "无线端－APP", 'a,"b" ', ""],
     "device_type": ["M", "PC", "m"],
     "resource_attr": ["paid", "paid", "paid", "bonus", "余量", "余量 "],
     "impressions": [0, -3, 1000, 1010, 1020, 1030, 1040, 2**33],
@@ -44,12 +44,12 @@ _CELLS = {
     "id": ["1001", "1001.0", " 999 ", '"1000"', "01002.00", ""],
     "long": ["5", "-5", "0", "1200.0", "4294967296", " ", '""'],
     "decimal": ["12.5", "0", "-3.250", "9999999999999999.99", "0012", ""],
-    "text": ["paid", "余量", "无线端-APP", ' 无线端 ', '"a,""b"""', "A\\", '"\\"', '""', "", "#"],
+    "text": ["paid", "余量", "无线端-APP", " 无线端 ", '"a,""b"""', "A\\", '"\\"', '""', "", "#"],
     "estimate": ["100", "-", " -- ", "-5", "123456789012.5", "0.00001", '"1,200"', "待定", ""],
 }
 _BAD_CELLS = [
-    *("2018-02-30", "2018-03/04", "3月4日", "0000-01-01", "1.5", "1.005", "1e3", "+5", "5.", "１２"),
-    *("9223372036854775808", '"1,200"', 'a"b', '"open', '"a" ', ' "a"', "1,2", "\t5"),
+    *("2018-02-30", "2018-03/04", "3月4日", "0000-01-01", "1.5", "1.005", "1e3", "+5", "5."),
+    *("１２", "9223372036854775808", '"1,200"', 'a"b', '"open', '"a" ', ' "a"', "1,2", "\t5"),
 ]
 _FILES = {
     "history": ["b.csv", "B.csv", "旧 +50%.csv", "old/a.csv"],
@@ -130,7 +130,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         est_clicks=stored,
         agency_impressions=[0, *range(900, 930)],
     )
-    feed = _rows(rng, "delivery_feed", 300, slot_id=[0, 1, 2, 3, 77], project_id=[0, 1000, 1001, 55])
+    partly_unknown = {"slot_id": [0, 1, 2, 3, 77], "project_id": [0, 1000, 1001, 55]}
+    feed = _rows(rng, "delivery_feed", 300, **partly_unknown)
     for row in feed:
         if row["dt"]:
             row["dt"] = row["push_dt"] - timedelta(rng.choice([1] * 20 + [2] * 20 + [-1, 0, 4]))

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotledger.sources.tables import SCHEMAS, small_table
+from slotledger.sources.working_folder import FORMATS
 
 _READERS = {
     "date": date.fromisoformat,
@@ -74,6 +75,21 @@ def write_gbk(path: Path, *lines: str, newline: str = "\n") -> None:
     path.write_bytes("".join(line + newline for line in lines).encode("gbk"))
 
 
+def write_working_folder(root: Path, tables: Mapping[str, Sequence[dict]]) -> str:
+    """Write tables without commas or quotes in their cells as a team's folder of GBK files."""
+    feed = tables["delivery_feed"]
+    files = {f"{name}/all.csv": tables[name] for name in FORMATS if name in tables}
+    files["history/all.csv"] = tables["delivery_history"]
+    for day in {row["push_dt"] for row in feed}:
+        files[f"feed/push_2d_{day:%Y%m%d}.csv"] = [row for row in feed if row["push_dt"] == day]
+    for path, rows in files.items():
+        kind = FORMATS[path.partition("/")[0]]
+        cells = [[row[name] for name in kind.schema.names] for row in rows]
+        lines = [",".join("" if cell is None else str(cell) for cell in line) for line in cells]
+        write_gbk(root / path, ",".join(map(kind.header_of, kind.schema.names)), *lines)
+    return str(root)
+
+
 def read_gbk(folder: Path | str) -> list[dict]:
     """The rows of an exported folder, as Python's own CSV reader sees them."""
     parts = sorted(Path(folder).glob("part-*.csv"))
