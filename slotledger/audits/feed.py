@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions import all_present, on_days, total
-from slotledger.operators import by_key, dedup_first, distinct_days, distinct_keys, lookup
+from slotledger.operators import (
+    by_key,
+    dedup_first,
+    distinct_days,
+    distinct_keys,
+    lookup,
+    union_by_name,
+)
 from slotledger.plans.continuity import continuity_status
 from slotledger.rules import OnGap, OnOverlap
 from slotledger.schema import KEY, METRICS, PLACEMENT
@@ -111,18 +118,20 @@ def unmatched_deliveries(feed: DataFrame, schedule: DataFrame) -> DataFrame:
     the schedule knows both but never together.
     """
     booked = schedule.select(*PLACEMENT).distinct()
-    rows = lookup(feed, booked.withColumn("known_placement", F.lit(True)), PLACEMENT)
-    rows = rows.where(F.col("known_placement").isNull() | F.col("dt").isNull())
+    unknown = distinct_keys(feed, PLACEMENT).join(booked, list(PLACEMENT), "left_anti")
     for name in PLACEMENT:
         known = distinct_keys(booked, [name]).withColumn(f"known_{name}", F.lit(True))
-        rows = lookup(rows, known, [name])
+        unknown = lookup(unknown, known, [name])
     reason = (
-        F.when(~all_present(KEY), "incomplete_key")
-        .when(F.col("known_project_id").isNull(), "unknown_project")
+        F.when(F.col("known_project_id").isNull(), "unknown_project")
         .when(F.col("known_slot_id").isNull(), "unknown_slot")
         .otherwise("unknown_placement")
     )
-    return rows.select(*feed.columns, reason.alias("reason"))
+    reasons = unknown.select(*PLACEMENT, reason.alias("reason"))
+    return union_by_name(
+        feed.where(~all_present(KEY)).withColumn("reason", F.lit("incomplete_key")),
+        lookup(feed.where(all_present(KEY)), reasons, PLACEMENT, "inner", salt=True),
+    )
 
 
 def discarded_repeats(feed: DataFrame) -> DataFrame:
@@ -134,8 +143,8 @@ def discarded_repeats(feed: DataFrame) -> DataFrame:
         .select(*_PUSH_KEY, *(F.col(name).alias(f"kept_{name}") for name in ("seq", *METRICS)))
     )
     same = F.array(*METRICS).eqNullSafe(F.array(*(f"kept_{name}" for name in METRICS)))
-    repeats = lookup(rows, kept, _PUSH_KEY, "inner").where(F.col("seq") != F.col("kept_seq"))
-    return repeats.withColumn("differs", ~same)
+    repeated = lookup(rows, kept, _PUSH_KEY, "inner", salt=True)
+    return repeated.where(F.col("seq") != F.col("kept_seq")).withColumn("differs", ~same)
 
 
 def feed_revisions(feed: DataFrame) -> DataFrame:
@@ -159,7 +168,9 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
     # Every figure is the new side of one comparison and the old side of the next.
     roles = F.array(role("push_dt", "earlier", 1), role("later", "push_dt", -1))
     signed = (
-        lookup(dedup_first(rows, _PUSH_KEY), neighbours, ["dt", "push_dt"], "inner")
+        dedup_first(rows, _PUSH_KEY)
+        # One row per day and push, so the calendar bounds what is broadcast.
+        .join(F.broadcast(neighbours), ["dt", "push_dt"])
         .select(*KEY, "impressions", F.inline(roles))
         .where(all_present(["push_dt", "previous_push_dt"]))
     )

@@ -166,7 +166,7 @@ def restatement_bridge(
     unstated = F.when(F.col("project_id") >= reset_from, "reset").otherwise("kept")
     restated = F.when(F.col("cause") == "kept", F.col("actual_cost")).otherwise(F.col("new_cost"))
     return (
-        lookup(history, overrides, KEY)
+        lookup(history, overrides, KEY, salt=True)
         .withColumn("cause", F.coalesce("source", unstated))
         .groupBy("project_id", month_start(), "cause")
         .agg(

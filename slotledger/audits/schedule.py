@@ -70,29 +70,18 @@ def stale_fallbacks(history: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_rows(schedule_current: DataFrame) -> DataFrame:
-    """The rows whose slot-day has more than one project, with the ``lowest`` project id there."""
-    rows = schedule_current.where(all_present(KEY))
-    shared = (
-        by_key(rows, _SLOT_DAY)
-        .agg(F.min("project_id").alias("lowest"), F.max("project_id").alias("highest"))
-        .where(F.col("lowest") < F.col("highest"))
-    )
-    return lookup(rows, shared, _SLOT_DAY, "inner")
-
-
 def shared_slot_days(schedule_current: DataFrame) -> DataFrame:
     """The slots booked for several projects on one day, where cost may be counted twice.
 
     Repeats are removed before ``project_ids`` is gathered, so it holds no more than it reports.
     """
-    slot_days = bookings(_sharing_rows(schedule_current), "actual_cost").groupBy("slot_id", "dt")
+    slot_days = bookings(schedule_current, "actual_cost").groupBy("slot_id", "dt")
     return slot_days.agg(
         F.count("*").alias("project_count"),
         F.sort_array(F.collect_list("project_id")).alias("project_ids"),
         F.count_if(F.col("actual_cost") > 0).alias("paying_projects"),
         *totals("actual_cost"),
-    )
+    ).where(F.col("project_count") > 1)
 
 
 def booking_conflict_groups(schedule_current: DataFrame) -> DataFrame:
@@ -101,9 +90,15 @@ def booking_conflict_groups(schedule_current: DataFrame) -> DataFrame:
     Each project on a slot-day is linked only to the lowest project there. That yields the same
     groups as linking all pairs, with one link per booking.
     """
-    sharing = distinct_keys(_sharing_rows(schedule_current), ["lowest", *KEY])
+    shared = (
+        by_key(schedule_current.where(all_present(KEY)), _SLOT_DAY)
+        .agg(F.min("project_id").alias("lowest"), F.max("project_id").alias("highest"))
+        .where(F.col("lowest") < F.col("highest"))
+    )
     links = materialize(
-        sharing.groupBy("project_id", "lowest").agg(F.count("*").alias("shared_slot_days"))
+        lookup(distinct_keys(schedule_current, KEY), shared, _SLOT_DAY, "inner")
+        .groupBy("project_id", "lowest")
+        .agg(F.count("*").alias("shared_slot_days"))
     )
     components = connected_components(links.select("project_id", "lowest"))
     projects = (

@@ -1,4 +1,4 @@
-"""Lazy DataFrame operators, generic in their keys and columns.
+"""DataFrame operators, generic in their keys and columns.
 
 Each is safe when one key holds a large share of all rows: grouping is done with aggregates that
 reduce before the shuffle, and joins go through `lookup`.

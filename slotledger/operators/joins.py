@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 from slotledger.functions import quoted
 from slotledger.operators.grouping import dedup_first, distinct_keys
 from slotledger.operators.shaping import rename_by_mapping
+from slotledger.operators.skew import SALT, fits_broadcast, hot_keys, spread_hot_keys
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: bool = False
+) -> DataFrame:
     """Join ``facts``, in which one key may hold most rows, to a table with one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of a join come straight
-    from a shuffle and no later step relies on the join's partitioning. A table that was just
-    grouped by the same keys would be joined where it lies, and the hot key would stay in one task.
-    Joining on a hash of the keys as well rules that out. It also shows Spark the table's true size
-    after grouping, by which Spark decides whether to broadcast it.
+    Adaptive execution splits an oversized task only if both sides of a join come straight from a
+    shuffle and no later step relies on the join's partitioning. A table that was just grouped by
+    the same keys would be joined where it lies, and the hot key would stay in one task. Joining on
+    a hash of the keys as well rules that out. It also shows Spark the table's true size after
+    grouping, by which Spark decides whether to broadcast it.
+
+    Adaptive execution goes by compressed bytes, though, and copies of one row compress to almost
+    nothing. For facts that come unreduced from a scan, ``salt`` also salts the `hot_keys`.
     """
     for key in keys:
         if facts.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"{key} must have the same type on both sides of a lookup")
+    if salt and not fits_broadcast(table) and (hot := hot_keys(facts, keys)):
+        return lookup(*spread_hot_keys(facts, table, keys, hot), [*keys, SALT], how).drop(SALT)
     theirs = {key: f"_their_{key}" for key in keys}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
     same_key = F.expr(" AND ".join(f"{quoted(a)} = {quoted(b)}" for a, b in theirs.items()))
@@ -37,7 +45,7 @@ def join_first_match(
 
     The schedule is reduced before the join, which suits keys that it repeats many times.
     """
-    return lookup(facts, dedup_first(schedule, keys, order).drop(*order), keys)
+    return lookup(facts, dedup_first(schedule, keys, order).drop(*order), keys, salt=True)
 
 
 def join_exact(
@@ -46,9 +54,9 @@ def join_exact(
     """Like `join_first_match`, for a schedule that is nearly unique on ``keys`` and much larger.
 
     Reducing such a schedule would sort all of it to no gain, so it is first cut to the keys that
-    ``facts`` has. ``facts`` is read twice.
+    ``facts`` has. ``facts`` is read more than once.
     """
-    wanted = lookup(schedule, distinct_keys(facts, keys), keys, "left_semi")
+    wanted = lookup(schedule, distinct_keys(facts, keys), keys, "left_semi", salt=True)
     return join_first_match(facts, wanted, keys, order)
 
 
@@ -84,4 +92,5 @@ def enrich_with_fallback(
 
 def keep_projects(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the rows whose ``project_id`` is among ``ids``, however often it is listed there."""
-    return lookup(history, distinct_keys(ids, ["project_id"]), ["project_id"], "left_semi")
+    keys = ["project_id"]
+    return lookup(history, distinct_keys(ids, keys), keys, "left_semi", salt=True)

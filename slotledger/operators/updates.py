@@ -23,7 +23,7 @@ def update_from(
     ``updates`` has one row per key, and ``gate`` is one of the ``override`` columns.
     """
     new = {name: f"_new_{name}" for name in (*override, *overlay)}
-    joined = lookup(base, rename_by_mapping(updates.select(*keys, *new), new), keys)
+    joined = lookup(base, rename_by_mapping(updates.select(*keys, *new), new), keys, salt=True)
     overridden = {
         name: F.when(F.col(new[gate]).isNotNull(), F.col(new[name])).otherwise(F.col(name))
         for name in override

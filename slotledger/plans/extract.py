@@ -77,4 +77,5 @@ def daily_extract(completed: DataFrame, schedule: DataFrame) -> DataFrame:
 def set_aside(feed: DataFrame, extract: DataFrame) -> DataFrame:
     """The feed rows whose key is not in the extract made from them, each with its ``reason``."""
     reason = F.when(all_present(KEY), "unknown_placement").otherwise("incomplete_key")
-    return lookup(feed, extract.select(*KEY), KEY, "left_anti").withColumn("reason", reason)
+    unused = lookup(feed, extract.select(*KEY), KEY, "left_anti", salt=True)
+    return unused.withColumn("reason", reason)

@@ -56,8 +56,8 @@ def repair_attributes(history: DataFrame, schedule: DataFrame) -> tuple[DataFram
     """
     bare = history.where(_is_bare())
     placements = distinct_keys(schedule, PLACEMENT)
-    known = lookup(bare, placements, PLACEMENT, "left_semi")
-    unknown = lookup(bare, placements, PLACEMENT, "left_anti")
+    known = lookup(bare, placements, PLACEMENT, "left_semi", salt=True)
+    unknown = lookup(bare, placements, PLACEMENT, "left_anti", salt=True)
     known = known.withColumns({name: without_nan(F.col(name)) for name in ESTIMATES})
     repaired = conform_to_schema(attach_schedule(known, schedule), history.schema)
     return repaired, union_by_name(history.where(~_is_bare()), unknown)
