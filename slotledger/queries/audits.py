@@ -21,7 +21,10 @@ def feed_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each policy would do to history, for each push."""
+    """What each policy would do to history, for each push.
+
+    The guard that this previews is `slotledger.jobs.maintenance.append_push`.
+    """
     tables = Tables(spark, data_dir)
     return feed.append_choices(tables.feed, tables.history)
 

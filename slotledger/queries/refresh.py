@@ -54,6 +54,16 @@ def daily_refresh_restart(
     )
 
 
+def next_day_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Do one daily run and then the next, which rewrites only the days that it changes."""
+    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
+    run_daily(tables, outputs, run_date, REPLACE_DAYS)
+    (following,) = tables.feed.where(F.col("push_dt") > run_date).agg(F.min("push_dt")).first()
+    if following:
+        run_daily(tables, outputs, following, REPLACE_DAYS)
+    return outputs.history.read()
+
+
 def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every push of the feed in date order, and return the history that the last one left."""
     tables, outputs = Tables(spark, data_dir), trial_outputs(spark)

@@ -64,4 +64,5 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, folder: str) -> None:
+        """Remove a scratch folder that the caller itself has just made."""
         self._fs.delete(self._path(folder), True)

@@ -7,7 +7,7 @@ from slotledger.errors import AppendCancelled
 from slotledger.jobs.daily import applied_run_dates, run_catch_up
 from slotledger.jobs.outputs import Outputs
 from slotledger.plans.report import active_report
-from slotledger.queries.refresh import catch_up_refresh
+from slotledger.queries.refresh import catch_up_refresh, next_day_refresh
 from slotledger.rules import RunOptions
 from slotledger.sources.exports import read_csv_export
 from slotledger.sources.tables import SCHEMAS, Tables
@@ -26,10 +26,11 @@ def history_after_each_push(tables: dict) -> list[list[dict]]:
     return list(states)[1:]
 
 
-def test_the_sample_backlog_ends_like_one_run_per_push(spark, data_root):
+@pytest.mark.parametrize(("query", "last_push"), [(catch_up_refresh, -1), (next_day_refresh, 1)])
+def test_the_sample_pushes_end_like_one_run_each(spark, data_root, query, last_push):
     folder = data_root / "sf0.001"
     rows = {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}
-    assert_records(catch_up_refresh(spark, str(folder)), history_after_each_push(rows)[-1])
+    assert_records(query(spark, str(folder)), history_after_each_push(rows)[last_push])
 
 
 @pytest.mark.parametrize(("seed", "stop"), [(2, None), (3, march(5))])

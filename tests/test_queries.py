@@ -54,6 +54,7 @@ def test_query_matches_its_sql(comparisons, name, data):
 
 def test_queries_without_sql_are_those_tested_by_other_means():
     assert {name for name in SQL if not SQL[name]} == {
+        "next_day_refresh",
         "catch_up_refresh",
         "approx_inventory_reach",
         "approx_cpm_quantiles",
