@@ -167,8 +167,9 @@ def _draft_backlog(
         return together(spark, *(partial(draft, run_date) for run_date in later))
 
     def quarantine() -> None:
-        unused = set_aside(inputs.feed, distinct_keys(extracts, KEY))
-        outputs.quarantine("feed_rows", unused, max(pushes))
+        unused = keep(set_aside(inputs.feed, distinct_keys(extracts, KEY)))
+        for run_date in pushes:
+            outputs.quarantine("feed_rows", unused.where(F.col("push_dt") == run_date), run_date)
         outputs.quarantine("estimates", inputs.unreadable_estimates(), max(pushes))
 
     head, tail, _ = together(spark, draft_first, draft_later, quarantine)

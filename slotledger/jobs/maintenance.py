@@ -49,7 +49,6 @@ def repair_history(table: DayTable, history: DataFrame, schedule: DataFrame) ->
     ``history`` is the table's current version or, if it has none, what it is to start from.
     """
     repaired, others = repair_attributes(history, schedule)
-    repaired = materialize(repaired)
     if table.current() is None:
         table.publish(union_by_name(others, repaired))
     elif days := distinct_days(repaired):

@@ -80,14 +80,23 @@ class Continuity:
         return drop_dates(batch, self.shared_days - self.replaced_days(options))
 
 
-def check_continuity(history: DataFrame, feed: DataFrame) -> Continuity:
-    """Compare the days of history and a feed, in one job that reads only their date columns."""
+def compare_days(history: DataFrame, feed: DataFrame) -> Continuity:
+    """Find the days of history and a feed, in one job that reads only their date columns."""
     days = membership(history, feed, ["dt"]).collect()
     return Continuity.between(
         (day.dt for day in days if day.in_left), (day.dt for day in days if day.in_right)
     )
 
 
+def check_continuity(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The end points and the status that `compare_days` finds, as a table of one row."""
+    ends = feed.agg(
+        history.agg(F.max("dt")).scalar().alias("history_last"), F.min("dt").alias("feed_first")
+    )
+    day_diff = F.datediff("feed_first", "history_last")
+    return ends.withColumns({"day_diff": day_diff, "status": continuity_status(day_diff)})
+
+
 def append_with_policy(
     history: DataFrame, batch: DataFrame, continuity: Continuity, options: RunOptions
 ) -> DataFrame:

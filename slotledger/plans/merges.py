@@ -1,6 +1,6 @@
 """Ways to mend history other than by whole days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions import all_present, on_days, without_nan
@@ -13,12 +13,14 @@ from slotledger.operators import (
     fill_missing,
     lookup,
     overlay_cells,
+    split_unmatched,
     union_by_name,
     with_constants,
 )
 from slotledger.plans.extract import feed_metrics, newest_first
 from slotledger.plans.schedule import attach_schedule
-from slotledger.schema import ESTIMATES, KEY, PLACEMENT
+from slotledger.schema import ESTIMATES, KEY
+from slotledger.sources.scratch import Keep, materialize
 
 
 def upsert_by_key(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -44,20 +46,17 @@ def upsert_by_key(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _is_bare() -> Column:
-    return all_present(KEY) & F.col("media_type").isNull()
-
-
-def repair_attributes(history: DataFrame, schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repair_attributes(
+    history: DataFrame, schedule: DataFrame, keep: Keep = materialize
+) -> tuple[DataFrame, DataFrame]:
     """Backfill rows that were appended without a channel; return them, and all other rows.
 
     Such a row is enriched from a `full_schedule` as a new row would be, except that cells which it
     already has stay. A row whose placement no schedule knows cannot be repaired.
     """
-    bare = history.where(_is_bare())
-    placements = distinct_keys(schedule, PLACEMENT)
-    known = lookup(bare, placements, PLACEMENT, "left_semi", salt=True)
-    unknown = lookup(bare, placements, PLACEMENT, "left_anti", salt=True)
-    known = known.withColumns({name: without_nan(F.col(name)) for name in ESTIMATES})
-    repaired = conform_to_schema(attach_schedule(known, schedule), history.schema)
-    return repaired, union_by_name(history.where(~_is_bare()), unknown)
+    is_bare = all_present(KEY) & F.col("media_type").isNull()
+    bare = keep(history.where(is_bare)).withColumn("_stored", F.struct("*"))
+    bare = bare.withColumns({name: without_nan(F.col(name)) for name in ESTIMATES})
+    repaired, unknown = split_unmatched(keep(attach_schedule(bare, schedule)), "matched")
+    others = union_by_name(history.where(~is_bare), unknown.select("_stored.*"))
+    return conform_to_schema(repaired, history.schema), others

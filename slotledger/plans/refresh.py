@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from slotledger.functions import on_days
 from slotledger.operators import changed_rows, distinct_days, drop_dates, union_by_name
-from slotledger.plans.continuity import Continuity, append_with_policy, check_continuity
+from slotledger.plans.continuity import Continuity, append_with_policy, compare_days
 from slotledger.plans.corrections import all_corrections, apply_corrections
 from slotledger.plans.estimates import require_readable, unreadable_estimates
 from slotledger.plans.extract import complete_feed, daily_extract, set_aside
@@ -117,7 +117,7 @@ def daily_refresh(
     The checks run first, so a run that ``options`` cancels has written nothing. The batch, which is
     small beside history and read several times, is computed once through ``keep``.
     """
-    continuity = check_continuity(inputs.history, inputs.feed)
+    continuity = compare_days(inputs.history, inputs.feed)
     inputs.check(continuity, options)
 
     # Rows that are about to be replaced must not count as reported, or their keys would be lost.

@@ -14,7 +14,7 @@ from slotledger.queries.common import KEEP_DAYS, RUN_DATE, schedule_of
 from slotledger.rules import FILL_FROM, RESET_FROM
 from slotledger.schema import COSTS, COUNTS, ESTIMATES, KEY, METRICS, PLACEMENT, PRICING
 from slotledger.sources.csv_files import is_data_line
-from slotledger.sources.tables import Tables, small_table
+from slotledger.sources.tables import Tables
 
 
 def history_in_export_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +129,7 @@ def third_party_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def push_continuity(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The date check that one push faces, as a single row."""
     tables = Tables(spark, data_dir)
-    found = continuity.check_continuity(tables.history, tables.push(run_date))
-    row = (found.history_last, found.feed_first, found.day_diff, found.status)
-    columns = "history_last date, feed_first date, day_diff int, status string"
-    return small_table(spark, [row], columns)
+    return continuity.check_continuity(tables.history, tables.push(run_date))
 
 
 def first_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +174,7 @@ def history_with_new_days(
     """History with one push appended, keeping the stored rows of shared days."""
     tables = Tables(spark, data_dir)
     push = tables.push(run_date)
-    found = continuity.check_continuity(tables.history, push)
+    found = continuity.compare_days(tables.history, push)
     return continuity.append_with_policy(tables.history, delivered(push), found, KEEP_DAYS)
 
 

@@ -85,8 +85,14 @@ class DayTable:
 
     def current_number(self) -> int:
         """The number of the latest version; 0 before the first."""
-        names = self._files.names(f"{self.root}/versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        # Numbers have no gaps, so a few probes do, where a stream's versions are too many to list.
+        number, step = 0, 1
+        while step:
+            if self._files.exists(self._version_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
 
     def version(self, number: int) -> Version:
         if not self._files.exists(self._version_path(number)):

@@ -6,6 +6,7 @@ from datetime import date
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from slotledger.operators import distinct_days, union_by_name
 from slotledger.sources.day_table import DayTable
@@ -55,11 +56,15 @@ class StreamJob(ABC):
         self.root = root
         self.table = StreamTable(spark, f"{root}/table", self.day_column)
 
-    def run(self, *streams: DataFrame, interval: str | None = None) -> Self:
-        """Process what has arrived since the last run; or keep going, every ``interval``."""
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Process what has arrived since the last start; or keep going, every ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+
+    def run(self, *streams: DataFrame, interval: str | None = None) -> Self:
+        """`start` the job and wait for it to end, after which `result` can be read."""
+        query = self.start(*streams, interval=interval)
         try:
             query.awaitTermination()
         finally:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from slotledger.functions import all_present, month_start, on_days, total, totals, zero_to_null
 from slotledger.operators import (
@@ -15,6 +16,7 @@ from slotledger.operators import (
 )
 from slotledger.plans.extract import newest_first
 from slotledger.schema import COUNTS, KEY
+from slotledger.session import setting
 from slotledger.sources.scratch import workspace
 from slotledger.streaming.base import StreamJob, StreamTable
 
@@ -104,6 +106,11 @@ class ArrivalMonitor(StreamJob):
         self.window = window
         self.late_after = late_after
 
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # Spark opens a state store per shuffle partition; this little state needs only a few.
+        with setting(self.spark, "spark.sql.shuffle.partitions", "4"):
+            return super().start(*streams, interval=interval)
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (stream,) = streams
         lag = F.datediff(F.col("received_at").cast("date"), "dt")

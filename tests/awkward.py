@@ -56,9 +56,10 @@ _FILES = {
     "feed": [
         *("push_3d_20180305.csv", "push_007d_20180305[1].csv", "push_3d_20180305.csv.tmp"),
         *("push_1000d_20180305.csv", "PUSH_3d_20180305.csv", "push_1d_20180306.csv"),
+        "push_3d_20180305 10:30.csv",
     ],
     "schedule_history": ["z.csv", "z.csv.bak"],
-    "schedule_current": ["a.csv", "a/b.csv", "排期.csv"],
+    "schedule_current": ["a.csv", "a/b.csv", "排期.csv", "_a.csv", "../a.csv"],
     "adjustments": ["fix.csv"],
     "third_party": ["one.csv", "two"],
 }

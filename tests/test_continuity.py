@@ -1,7 +1,7 @@
 import pytest
 
 from slotledger.errors import AppendCancelled
-from slotledger.plans.continuity import Continuity, append_with_policy, check_continuity
+from slotledger.plans.continuity import Continuity, append_with_policy, compare_days
 from slotledger.rules import RunOptions
 from slotledger.sources.tables import small_table
 from tests.support import assert_rows, march
@@ -47,6 +47,6 @@ def test_shared_days_are_kept_or_replaced_whole(spark, policy, survivor):
     history = small_table(spark, stored, "dt date, v string")
     batch = small_table(spark, [(1, march(n), "new") for n in (2, 3)], "x int, dt date, v string")
     appended = append_with_policy(
-        history, batch, check_continuity(history, batch), RunOptions(on_overlap=policy)
+        history, batch, compare_days(history, batch), RunOptions(on_overlap=policy)
     )
     assert_rows(appended, [stored[0], stored[2], (march(2), survivor), (march(3), "new")])
