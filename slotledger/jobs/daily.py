@@ -7,7 +7,7 @@ and does only what is left.
 """
 
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from slotledger.plans.backlog import Pushes, backlog_extracts, push_days
 from slotledger.plans.continuity import Continuity
 from slotledger.plans.corrections import apply_corrections
 from slotledger.plans.extract import set_aside
-from slotledger.plans.refresh import Inputs, Refresh, daily_refresh
+from slotledger.plans.refresh import Inputs, Refresh, StoredDays, daily_refresh
 from slotledger.plans.report import active_report
+from slotledger.plans.settled import DayChecksums
 from slotledger.rules import OnGap, OnOverlap, RunOptions
 from slotledger.schema import KEY
 from slotledger.session import together
@@ -55,22 +56,8 @@ def run_daily(
         MissingInput: The feed has no push for ``run_date``.
         AppendCancelled: The push overlaps history or leaves a gap, and no policy allows that.
     """
-    table = outputs.history
-    base = table.current_number()
-    if again or run_date not in applied_run_dates(table):
-        push = tables.push(run_date)
-        if push.isEmpty():
-            raise MissingInput(f"the feed has no push for {run_date}")
-        inputs = Inputs.from_tables(tables, push, current_history(tables, outputs))
-        with workspace(tables.spark) as keep:
-            run = daily_refresh(inputs, run_date, options, keep)
-            if extract_only:
-                outputs.write_batch(run)
-                return
-            draft, _ = together(
-                tables.spark, lambda: _draft_history(table, run), lambda: outputs.write_batch(run)
-            )
-        table.commit(draft, base, _note(run_date, run.continuity))
+    if again or run_date not in applied_run_dates(outputs.history):
+        _apply_push(tables, outputs, run_date, options, extract_only)
     if not extract_only:
         _publish_report(tables, outputs, options)
 
@@ -127,6 +114,33 @@ def _note(run_date: date, continuity: Continuity) -> dict[str, str]:
     return {"run_date": run_date.isoformat(), "continuity": continuity.status}
 
 
+def _apply_push(
+    tables: Tables, outputs: Outputs, run_date: date, options: RunOptions, extract_only: bool
+) -> None:
+    """Write the extract and the new history side by side, and then make that history current."""
+    table, push = outputs.history, tables.push(run_date)
+    if push.isEmpty():
+        raise MissingInput(f"the feed has no push for {run_date}")
+    base = table.current()
+    inputs = Inputs.from_tables(tables, push, current_history(tables, outputs))
+    checksums = cache(lambda: DayChecksums.of(inputs, options))
+    stored = base and StoredDays(base.days, checksums().still_settled(base.note.get("settled", {})))
+
+    with workspace(tables.spark) as keep:
+        run = daily_refresh(inputs, run_date, options, keep, stored)
+        if extract_only:
+            outputs.write_batch(run)
+            return
+        draft, settled, _ = together(
+            tables.spark,
+            lambda: _draft_history(table, run),
+            lambda: checksums().record(run.settled_days()),
+            lambda: outputs.write_batch(run),
+        )
+    note = {**_note(run_date, run.continuity), "settled": settled}
+    table.commit(draft, base.number if base else 0, note)
+
+
 def _draft_history(table: DayTable, run: Refresh) -> Draft:
     """Write the new history or, if the table holds the old one, only the days that change."""
     if not table.current_number():
@@ -158,7 +172,8 @@ def _draft_backlog(
     def draft_later() -> list[Draft]:
         rows = extracts.where(F.col("push_dt") > first)
         corrections = inputs.corrections(distinct_days(rows))
-        corrected = keep(apply_corrections(rows, corrections, options.reset_from))
+        corrected = apply_corrections(rows, corrections, options.reset_from)
+        corrected = keep(corrected.sortWithinPartitions("push_dt"))
 
         def draft(run_date: date) -> Draft:
             own = corrected.where(F.col("push_dt") == run_date)

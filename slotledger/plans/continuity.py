@@ -74,10 +74,14 @@ class Continuity:
         """The days that history gives up."""
         return self.shared_days if options.on_overlap is OnOverlap.REPLACE else frozenset()
 
+    def kept_days(self, options: RunOptions) -> frozenset[date]:
+        """The days that the batch gives up."""
+        return self.shared_days - self.replaced_days(options)
+
     def admit(self, batch: DataFrame, options: RunOptions) -> DataFrame:
         """The rows of ``batch`` that may be appended. Days are kept or replaced as a whole."""
         self.enforce(options)
-        return drop_dates(batch, self.shared_days - self.replaced_days(options))
+        return drop_dates(batch, self.kept_days(options))
 
 
 def compare_days(history: DataFrame, feed: DataFrame) -> Continuity:

@@ -67,6 +67,19 @@ class Inputs:
             require_readable(self.unreadable_estimates())
 
 
+@dataclass(frozen=True)
+class StoredDays:
+    """What a stored history says about itself, so that a run need not read it to find out.
+
+    Attributes:
+        present: The days on which it has rows.
+        settled: The days that need no filling in and no correction; see `slotledger.plans.settled`.
+    """
+
+    present: Collection[date | None]
+    settled: frozenset[date]
+
+
 @dataclass(frozen=True)
 class Refresh:
     """A run whose checks have passed and whose extract is ready.
@@ -77,6 +90,7 @@ class Refresh:
         options: Its settings.
         continuity: How the feed's days relate to those of the old history.
         extract: The completed and enriched feed, before any correction.
+        skipped_days: Days that are known not to change.
     """
 
     inputs: Inputs
@@ -84,6 +98,7 @@ class Refresh:
     options: RunOptions
     continuity: Continuity
     extract: DataFrame
+    skipped_days: frozenset[date] = frozenset()
 
     def set_aside(self) -> DataFrame:
         """The feed rows with an incomplete key or an unknown placement."""
@@ -92,7 +107,7 @@ class Refresh:
     def history(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The new history, or only its ``days``: the extract appended, and every row corrected."""
         rows = append_with_policy(self.inputs.history, self.extract, self.continuity, self.options)
-        return self._corrected(rows if days is None else rows.where(on_days(days)), days)
+        return self._corrected(rows, days)
 
     def changed_days(self) -> set[date | None]:
         """The days on which the new history may differ from the old.
@@ -100,24 +115,43 @@ class Refresh:
         A correction can reach any day, but from one run to the next few do. Finding those days
         reads only the key and the correctable columns, and spares rewriting all the others.
         """
-        corrected = changed_rows(self.inputs.history, [*PRICING, *COUNTS], self._corrected)
+        doubtful = {None, *self.continuity.history_days} - self.skipped_days
+        corrected = changed_rows(
+            self.inputs.history, [*PRICING, *COUNTS], lambda rows: self._corrected(rows, doubtful)
+        )
         appended = self.continuity.admit(self.extract, self.options)
         days = distinct_days(union_by_name(corrected.select("dt"), appended.select("dt")))
         return days | self.continuity.replaced_days(self.options)
 
-    def _corrected(self, rows: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
+    def settled_days(self) -> set[date]:
+        """The days that this run leaves filled in and corrected; a kept day is not filled in."""
+        continuity = self.continuity
+        days = (continuity.history_days | continuity.feed_days) - continuity.kept_days(self.options)
+        return {day for day in days if day < self.run_date}
+
+    def _corrected(self, rows: DataFrame, days: Collection[date | None] | None) -> DataFrame:
+        if days is not None:
+            rows = rows.where(on_days(days))
         return apply_corrections(rows, self.inputs.corrections(days), self.options.reset_from)
 
 
 def daily_refresh(
-    inputs: Inputs, run_date: date, options: RunOptions, keep: Keep = materialize
+    inputs: Inputs,
+    run_date: date,
+    options: RunOptions,
+    keep: Keep = materialize,
+    stored: StoredDays | None = None,
 ) -> Refresh:
     """Check one push against history, complete it and enrich it.
 
     The checks run first, so a run that ``options`` cancels has written nothing. The batch, which is
     small beside history and read several times, is computed once through ``keep``.
     """
-    continuity = compare_days(inputs.history, inputs.feed)
+    if stored:
+        continuity = Continuity.between(stored.present, distinct_days(inputs.feed))
+        skipped = stored.settled - continuity.feed_days
+    else:
+        continuity, skipped = compare_days(inputs.history, inputs.feed), frozenset()
     inputs.check(continuity, options)
 
     # Rows that are about to be replaced must not count as reported, or their keys would be lost.
@@ -125,5 +159,5 @@ def daily_refresh(
     completed = complete_feed(
         inputs.feed, inputs.schedule_current, staying, run_date, options.fill_from
     )
-    extract = keep(daily_extract(keep(completed), inputs.schedule(options)))
-    return Refresh(inputs, run_date, options, continuity, extract)
+    extract = keep(daily_extract(keep(drop_dates(completed, skipped)), inputs.schedule(options)))
+    return Refresh(inputs, run_date, options, continuity, extract, skipped)

@@ -18,6 +18,19 @@ _HISTORY = (
 )
 _CELL = '("([^"]|"")*"|[^,"]*)'
 
+CELL_TEXTS = f"""
+    CASE WHEN regexp_full_match(line_text, '{_CELL}(,{_CELL})*') THEN
+        [CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
+         FOR cell IN regexp_extract_all(line_text || ',', '{_CELL},', 1)] END"""
+
+
+def day(text: str) -> str:
+    """The date that ``text`` reads as."""
+    pattern = "' *[0-9]{4}((-[0-9]{1,2}){2}|(/[0-9]{1,2}){2}) *'"
+    return f"""CASE WHEN regexp_full_match({text}, {pattern}) AND NOT contains({text}, '0000')
+                    THEN TRY_CAST({text} AS DATE) END"""
+
+
 PARSED_LINES = f"""
 expected AS (
     SELECT folder, place, split_part(pair, '=', 1) AS header, split_part(pair, '=', 2) AS name
@@ -30,10 +43,7 @@ expected AS (
                        ('adjustments', '{_KEY},{_PRICING},备注=remark'),
                        ('third_party', '{_KEY},{_COUNTS}')) AS folders(folder, pairs))),
 lines AS (
-    SELECT *, regexp_extract(file_path, '^([^/]*)/', 1) AS folder,
-           CASE WHEN regexp_full_match(line_text, '{_CELL}(,{_CELL})*') THEN
-               [CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
-                FOR cell IN regexp_extract_all(line_text || ',', '{_CELL},', 1)] END AS texts
+    SELECT *, regexp_extract(file_path, '^([^/]*)/', 1) AS folder, {CELL_TEXTS} AS texts
     FROM csv_lines WHERE folder IN (SELECT folder FROM expected)),
 headers AS (
     SELECT file_path, folder, texts AS names FROM lines

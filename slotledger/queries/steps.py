@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from slotledger import functions, operators
+from slotledger.functions.cells import split_cells
 from slotledger.plans import continuity, corrections, report, schedule
 from slotledger.plans.extract import delivered
 from slotledger.plans.layout import ExportLayout
 from slotledger.queries.common import KEEP_DAYS, RUN_DATE, schedule_of
 from slotledger.rules import FILL_FROM, RESET_FROM
 from slotledger.schema import COSTS, COUNTS, ESTIMATES, KEY, METRICS, PLACEMENT, PRICING
-from slotledger.sources.csv_files import is_data_line
 from slotledger.sources.tables import Tables
 
 
@@ -191,12 +191,15 @@ def history_report_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).history.select(*KEY, "media_type", shown)
 
 
-def line_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading cell of every stored CSV data line, and the date that it reads as."""
-    lines = Tables(spark, data_dir).csv_lines.where(is_data_line())
-    text = F.substring_index("line_text", ",", 1)
-    day = functions.coerce_date(text)
-    return lines.select("file_path", "line_no", text.alias("raw_text"), day.alias("dt"))
+def date_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the stored CSV lines that reads as a date, with its place, counted from 1."""
+    cells = F.posexplode(split_cells(F.col("line_text"))).alias("place", "raw_text")
+    return (
+        Tables(spark, data_dir)
+        .csv_lines.select("file_path", "line_no", cells)
+        .withColumns({"place": F.col("place") + 1, "dt": functions.coerce_date(F.col("raw_text"))})
+        .dropna(subset=["dt"])
+    )
 
 
 def expected_deliveries(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from slotledger.queries import common_sql as sql
 from slotledger.queries.common_sql import COUNTS, KEY, PRICING, PUSH, SCHEDULE
+from slotledger.queries.lines_sql import CELL_TEXTS, day
 
 _TERMS = ("media_type", "resource_attr", *PRICING)
 _SAME_PLACEMENT = "f.project_id = {0}.project_id AND f.slot_id = {0}.slot_id"
@@ -112,12 +113,12 @@ HISTORY_REPORT_CHANNELS = f"""
 SELECT {KEY}, media_type, {sql.CHANNEL} AS report_media_type FROM delivery_history
 """
 
-LINE_DATES = """
-SELECT file_path, line_no, split_part(line_text, ',', 1) AS raw_text,
-       CASE WHEN regexp_full_match(raw_text, ' *[0-9]{4}((-[0-9]{1,2}){2}|(/[0-9]{1,2}){2}) *')
-                 AND NOT contains(raw_text, '0000')
-            THEN TRY_CAST(raw_text AS DATE) END AS dt
-FROM csv_lines WHERE line_no <> 1 AND line_text <> ''
+DATE_CELLS = f"""
+SELECT *, {day("raw_text")} AS dt
+FROM (SELECT file_path, line_no, unnest(texts) AS raw_text,
+             CAST(generate_subscripts(texts, 1) AS INTEGER) AS place
+      FROM (SELECT *, {CELL_TEXTS} AS texts FROM csv_lines))
+WHERE dt IS NOT NULL
 """
 
 EXPECTED_DELIVERIES = f"FROM {sql.EXPECTED}"

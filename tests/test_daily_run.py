@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from slotledger.errors import AppendCancelled, MissingInput, UnreadableEstimates
 from slotledger.jobs.daily import current_history, run_daily
 from slotledger.jobs.outputs import Outputs
 from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.plans.settled import DayChecksums
 from slotledger.rules import RunOptions
 from slotledger.sources.day_table import DayTable
 from slotledger.sources.exports import read_csv_export
@@ -40,7 +42,9 @@ def test_a_run_publishes_everything_and_a_finished_run_is_left_alone(spark, tabl
     run_daily(tables, outputs, march(5), REPLACE)
 
     assert_example_is_published(outputs)
-    assert outputs.history.current().note == {"run_date": "2018-03-05", "continuity": "overlap"}
+    note = outputs.history.current().note
+    assert (note["run_date"], note["continuity"]) == ("2018-03-05", "overlap")
+    assert list(note["settled"]) == [str(march(day)) for day in (1, 2, 3, 4)]
     assert list(read_gbk(f"{outputs.root}/merge_20180305")[0])[:3] == ["日期", "项目ID", "广告位ID"]
     assert {row["媒体类型"] for row in read_gbk(outputs.report_path)} == {"无线端", "portal"}
     unused = spark.read.parquet(outputs.quarantine_path("feed_rows", march(5)))
@@ -126,3 +130,46 @@ def test_runs_on_a_stored_history_match_plain_loops(spark, awkward, awkward_dir,
         expected = by_hand.daily_run(awkward, expected, run_date, policy == "replace")
         assert_records(outputs.history.read(), expected)
     assert_records(outputs.history.read(1), awkward["delivery_history"])
+
+
+def test_a_settled_day_is_revisited_exactly_when_something_behind_it_changes(
+    spark, awkward, awkward_dir, outputs, tmp_path
+):
+    run_daily(Tables(spark, awkward_dir), outputs, march(5), REPLACE)
+    first = outputs.history.current()
+
+    cancelled, swapped, booked = date(2017, 12, 30), date(2018, 1, 2), date(2018, 2, 25)
+    booking = {"seq": 10_000, "dt": booked, "project_id": 1234, "slot_id": 1}
+    bookings = awkward["schedule_current"]
+    changed = awkward | {
+        "adjustments": [row for row in awkward["adjustments"] if row["dt"] != cancelled],
+        "third_party": [
+            row | dict(zip(schema.COUNTS, [row[name] for name in reversed(schema.COUNTS)]))
+            if row["dt"] == swapped
+            else row
+            for row in reversed(awkward["third_party"])
+        ],
+        "schedule_current": [*bookings, bookings[0] | booking],
+    }
+    tables = Tables(spark, write_tables(tmp_path / "changed", changed))
+    checksums = DayChecksums.of(Inputs.from_tables(tables, tables.feed, tables.history), REPLACE)
+    settled = checksums.still_settled(first.note["settled"])
+    revisited = set(map(date.fromisoformat, first.note["settled"])) - settled
+    assert revisited == {cancelled, date(2017, 12, 31), swapped, booked, date(2018, 2, 26)}
+    other_rules = replace(checksums, options=replace(REPLACE, reset_from=0))
+    assert not other_rules.still_settled(first.note["settled"])
+
+    run_daily(tables, outputs, march(6), REPLACE)
+    before = by_hand.daily_run(awkward, awkward["delivery_history"], march(5))
+    assert_records(outputs.history.read(), by_hand.daily_run(changed, before, march(6)))
+
+
+def test_a_settled_day_is_not_even_read(spark, tables, outputs, monkeypatch):
+    monkeypatch.setattr(Outputs, "write_report", lambda *args: None)
+    run_daily(tables, outputs, march(5), REPLACE)
+    (stored,) = Path(outputs.root).glob("history/data/*/dt=2018-03-01/*.parquet")
+    # Made-up damage, on which any read of that day would fail.
+    stored.write_bytes(b"?" * stored.stat().st_size)
+
+    run_daily(tables, outputs, march(5), REPLACE, again=True)
+    assert outputs.history.current_number() == 2
