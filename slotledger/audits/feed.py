@@ -15,6 +15,7 @@ from slotledger.operators import (
 from slotledger.plans.continuity import continuity_status
 from slotledger.rules import OnGap, OnOverlap
 from slotledger.schema import KEY, METRICS, PLACEMENT
+from slotledger.sources.scratch import materialize
 
 _PUSH_KEY = ("push_dt", *KEY)
 
@@ -151,7 +152,7 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
     """How each push revises a day's impressions, compared with the last push that held the day."""
     rows = feed.where(all_present(KEY)).select("seq", *_PUSH_KEY, "impressions")
     in_order = Window.partitionBy("dt").orderBy("push_dt")
-    neighbours = (
+    neighbours = materialize(
         rows.select("dt", "push_dt")
         .distinct()
         .withColumn("earlier", F.lag("push_dt").over(in_order))
@@ -168,9 +169,7 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
     # Every figure is the new side of one comparison and the old side of the next.
     roles = F.array(role("push_dt", "earlier", 1), role("later", "push_dt", -1))
     signed = (
-        dedup_first(rows, _PUSH_KEY)
-        # One row per day and push, so the calendar bounds what is broadcast.
-        .join(F.broadcast(neighbours), ["dt", "push_dt"])
+        lookup(dedup_first(rows, _PUSH_KEY), neighbours, ["dt", "push_dt"], "inner", salt=True)
         .select(*KEY, "impressions", F.inline(roles))
         .where(all_present(["push_dt", "previous_push_dt"]))
     )

@@ -13,6 +13,7 @@ from slotledger.operators import (
     union_by_name,
 )
 from slotledger.operators.components import connected_components
+from slotledger.operators.skew import hot_keys
 from slotledger.plans.schedule import SCHEDULE_ORDER, bookings
 from slotledger.schema import COSTS, KEY, LABELS, PLACEMENT
 from slotledger.sources.scratch import materialize
@@ -95,24 +96,26 @@ def booking_conflict_groups(schedule_current: DataFrame) -> DataFrame:
         .agg(F.min("project_id").alias("lowest"), F.max("project_id").alias("highest"))
         .where(F.col("lowest") < F.col("highest"))
     )
+    crowded = hot_keys(schedule_current, _SLOT_DAY)
     links = materialize(
-        lookup(distinct_keys(schedule_current, KEY), shared, _SLOT_DAY, "inner")
+        lookup(distinct_keys(schedule_current, KEY), shared, _SLOT_DAY, "inner", hot=crowded)
         .groupBy("project_id", "lowest")
         .agg(F.count("*").alias("shared_slot_days"))
     )
-    components = connected_components(links.select("project_id", "lowest"))
-    projects = (
+    members = connected_components(links.select("project_id", "lowest"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    grouped = lookup(members, groups, ["component"], salt=True)
+    return (
         union_by_name(schedule_current.where(all_present(KEY)).select("project_id"), links)
         .groupBy("project_id")
         .agg(*totals("shared_slot_days"))
-        .join(components.withColumnRenamed("node", "project_id"), "project_id", "left")
-    )
-    groups = components.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(projects, groups, ["component"]).select(
-        "project_id",
-        F.coalesce("group_id", "project_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        "shared_slot_days",
+        .join(grouped.withColumnRenamed("node", "project_id"), "project_id", "left")
+        .select(
+            "project_id",
+            F.coalesce("group_id", "project_id").alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            "shared_slot_days",
+        )
     )

@@ -14,9 +14,11 @@ from slotledger.plans.layout import ExportLayout
 from slotledger.queries.catalog import catalog
 from slotledger.queries.common import schedule_of
 from slotledger.rules import OnGap, OnOverlap, RunOptions
+from slotledger.schema import HEADERS
 from slotledger.session import build_session
 from slotledger.sources.exports import write_table
-from slotledger.sources.project_sheet import read_project_sheet
+from slotledger.sources.files import Files
+from slotledger.sources.sheets import COLUMNS_SHEET, read_layout_sheets, read_project_sheet
 from slotledger.sources.tables import Tables
 from slotledger.sources.working_folder import FEED_NAME, WorkingFolder
 from slotledger.streaming import feed, measurements
@@ -59,11 +61,16 @@ def _options(args: Namespace) -> RunOptions:
     return RunOptions(args.on_overlap, args.on_gap, args.strict)
 
 
+def _layout(folder: str) -> ExportLayout:
+    tables = _tables(folder)
+    if Files(tables.spark, folder).exists(f"{folder}/{COLUMNS_SHEET}"):
+        sheets = read_layout_sheets(tables.spark, folder)
+        return ExportLayout.from_tables(*sheets).under_headers(HEADERS)
+    return ExportLayout.from_tables(tables.rename_map, tables.export_columns)
+
+
 def _outputs(args: Namespace) -> Outputs:
-    layout = None
-    if args.layout:
-        sheets = _tables(args.layout)
-        layout = ExportLayout.from_tables(sheets.rename_map, sheets.export_columns)
+    layout = _layout(args.layout) if args.layout else None
     return Outputs(build_session(), args.output, layout, args.skip_rows)
 
 
@@ -147,7 +154,7 @@ def _parser() -> ArgumentParser:
     for daily in (run, files):
         daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
         daily.add_argument("--on-overlap", choices=list(map(str, OnOverlap)), default="cancel")
-        daily.add_argument("--layout", help="folder with the tables rename_map and export_columns")
+        daily.add_argument("--layout", help="folder with rename_map and export_columns")
         daily.add_argument("--skip-rows", type=int, default=0, help="leading feed rows to omit")
 
     catch_up = command("catch-up", _catch_up, "--inputs", "--output")

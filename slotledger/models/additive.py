@@ -74,6 +74,6 @@ class AdditiveModel:
                 "expected": F.col("expected") + F.zeroifnull("effect"),
                 "variance": F.col("variance") + unknown * between_groups,
             }
-            rows = lookup(rows, effects, level.columns).withColumns(updated)
+            rows = lookup(rows, effects, level.columns, salt=True).withColumns(updated)
             rows = rows.drop("effect", "evidence")
         return rows

@@ -33,7 +33,7 @@ def agency_count_calibration(history: DataFrame, min_distinct: int = 10) -> Data
         )
     )
     imputed = (
-        lookup(counted.where(untracked), fits, ["channel"])
+        lookup(counted.where(untracked), fits, ["channel"], salt=True)
         .groupBy("channel")
         .agg(total(F.exp(F.col("intercept") + F.col("slope") * log_agency)).alias("imputed"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotledger.functions import all_present, totals
 from slotledger.operators import by_key, lookup, union_by_name
+from slotledger.operators.skew import hot_keys
 from slotledger.schema import METRICS, PLACEMENT
 from slotledger.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ def click_effects(history: DataFrame, iterations: int = 10, prior_clicks: int =
         )
     )
     base_rate = placements.agg(F.sum("rates") / F.sum("rows")).first()[0] or 0.0
+    hot = {entity: hot_keys(placements, [entity]) for entity in PLACEMENT}
 
     def fit(entity: str, with_factor: DataFrame) -> DataFrame:
         expected_clicks = base_rate * F.sum(impressions * F.col("factor"))
@@ -44,7 +46,8 @@ def click_effects(history: DataFrame, iterations: int = 10, prior_clicks: int =
         return with_factor.groupBy(entity).agg(*totals(*METRICS), factor.alias("factor"))
 
     def given(entity: str, factors: DataFrame) -> DataFrame:
-        return lookup(placements, factors.select(entity, "factor"), [entity], "inner")
+        factors = factors.select(entity, "factor")
+        return lookup(placements, factors, [entity], "inner", hot=hot[entity])
 
     with_project_factor = placements.withColumn("factor", F.lit(1.0))
     for done in range(1, iterations + 1):

@@ -24,13 +24,13 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
     near = edges.select(both_ways).groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
-    hops = lookup(near, near.toDF("b", "c"), ["b"])
+    hops = lookup(near, near.toDF("b", "c"), ["b"], salt=True)
     earlier = F.when(rank("b") < rank("c"), F.col("b")).otherwise(F.col("c"))
     return hops.select(F.col("a").alias("node"), earlier.alias("component"))
 
 
 def _relabelled(df: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    merged = lookup(df, merges.toDF(name, "_target"), [name])
+    merged = lookup(df, merges.toDF(name, "_target"), [name], salt=True)
     return merged.withColumn(name, F.coalesce("_target", name)).drop("_target")
 
 

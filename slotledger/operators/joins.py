@@ -13,7 +13,13 @@ from slotledger.operators.skew import SALT, fits_broadcast, hot_keys, spread_hot
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: bool = False
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    salt: bool = False,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold most rows, to a table with one row per key.
 
@@ -24,12 +30,15 @@ def lookup(
     grouping, by which Spark decides whether to broadcast it.
 
     Adaptive execution goes by compressed bytes, though, and copies of one row compress to almost
-    nothing. For facts that come unreduced from a scan, ``salt`` also salts the `hot_keys`.
+    nothing. So ``salt`` looks for `hot_keys` in the facts and salts them. Facts that are costly to
+    read again, or are joined many times, can be given their ``hot`` keys instead.
     """
     for key in keys:
         if facts.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"{key} must have the same type on both sides of a lookup")
-    if salt and not fits_broadcast(table) and (hot := hot_keys(facts, keys)):
+    if salt and not fits_broadcast(table):
+        hot = hot_keys(facts, keys)
+    if hot:
         return lookup(*spread_hot_keys(facts, table, keys, hot), [*keys, SALT], how).drop(SALT)
     theirs = {key: f"_their_{key}" for key in keys}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())

@@ -32,6 +32,7 @@ Pushes = Mapping[date, frozenset[date]]
 
 # Stands in for a run date where a day is still held by the stored history.
 _STORED = "stored"
+_FILLS = "push_dt date, dt date, holder string"
 
 
 def push_days(feed: DataFrame) -> Pushes:
@@ -60,9 +61,8 @@ def backlog_extracts(inputs: Inputs, pushes: Pushes, options: RunOptions, keep:
     """The extract of each push, by ``push_dt``, if each in turn replaces the days that it holds."""
     feed, start = inputs.feed, options.fill_from
     push_key, held_key = ["push_dt", *KEY], ["holder", *KEY]
-    fills = small_table(
-        feed.sparkSession, _fills(pushes, start), "push_dt date, dt date, holder string"
-    )
+    # One row per run and day, so the calendar bounds what is broadcast.
+    fills = F.broadcast(small_table(feed.sparkSession, _fills(pushes, start), _FILLS))
     expected = expected_keys(inputs.schedule_current, max(pushes), start).join(fills, "dt")
     held = union_by_name(
         feed.select(F.col("push_dt").cast("string").alias("holder"), *KEY),

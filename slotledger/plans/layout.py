@@ -1,7 +1,7 @@
 """The names and order of the columns in the exported extract."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,11 @@ class ExportLayout:
         columns = _sheet(export_columns, "col_no", "export_name")
         return cls({source: name for _, source, name in renames}, [name for _, name in columns])
 
+    def under_headers(self, headers: Mapping[str, str]) -> Self:
+        """The layout for tables whose columns it calls by ``headers``, not by their own names."""
+        renames = {name: self.renames.get(header, header) for name, header in headers.items()}
+        return replace(self, renames={**self.renames, **renames})
+
     def source_of(self, name: str, available: Sequence[str]) -> str | None:
         """The column that is called ``name`` after renaming; ``None`` if none is, or several."""
         sources = [source for source in available if self.renames.get(source, source) == name]

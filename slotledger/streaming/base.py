@@ -8,8 +8,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slotledger.errors import MissingInput
 from slotledger.operators import distinct_days, union_by_name
 from slotledger.sources.day_table import DayTable
+from slotledger.sources.files import Files
 from slotledger.sources.tables import small_table
 
 # The id of the empty batch that creates the tables of a stream that has not delivered anything.
@@ -58,9 +60,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived since the last start; or keep going, every ``interval``."""
+        checkpoint = f"{self.root}/checkpoint"
+        has_run = self.table.note("batch_id") is not None
+        if has_run and not Files(self.spark, checkpoint).exists(checkpoint):
+            raise MissingInput(f"{checkpoint} is gone, so there is no telling which files are new")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def run(self, *streams: DataFrame, interval: str | None = None) -> Self:
         """`start` the job and wait for it to end, after which `result` can be read."""

@@ -72,7 +72,8 @@ class ReplacedDays(StreamJob):
         won = {day: push for day, push in claims if str(push) >= owners.get(str(day), "")}
         continued = [day for day, push in won.items() if str(push) == owners.get(str(day))]
 
-        winners = small_table(self.spark, won.items(), "dt date, push_dt date")
+        # One row per day.
+        winners = F.broadcast(small_table(self.spark, won.items(), "dt date, push_dt date"))
         earlier_pieces = conform_to_schema(self.table.read(days=continued), batch.schema)
         pieces = union_by_name(batch.join(winners, ["dt", "push_dt"], "left_semi"), earlier_pieces)
         owners |= {str(day): str(push) for day, push in won.items()}

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotledger.audits.files import header_drift
-from slotledger.errors import MissingInput
-from slotledger.schema import LINES
+from slotledger.errors import InvalidLayout, MissingInput
+from slotledger.plans.layout import ExportLayout
+from slotledger.schema import HEADERS, LINES
 from slotledger.session import setting
 from slotledger.sources.csv_files import scan_csv
-from slotledger.sources.project_sheet import read_project_sheet
+from slotledger.sources.sheets import read_layout_sheets, read_project_sheet
 from slotledger.sources.tables import small_table
 from slotledger.sources.text_lines import read_lines
 from slotledger.sources.working_folder import FORMATS, WorkingFolder, scan_dated_feed
@@ -104,3 +105,16 @@ def test_the_project_sheet_is_read_by_position(spark, tmp_path):
         read_project_sheet(spark, str(tmp_path / "projects.csv")),
         [(1001, None, Decimal("1.4")), (1002, "x", None), (1003, None, None)],
     )
+
+
+def test_layout_sheets_call_columns_by_their_headers(spark, tmp_path):
+    write_gbk(tmp_path / "export_columns.csv", "点击数,日期,访问量")
+    write_gbk(tmp_path / "rename_map.csv", "原名,说明,导出", "点击,,点击数", "日期,,", "pv,,访问量")
+    layout = ExportLayout.from_tables(*read_layout_sheets(spark, str(tmp_path)))
+    layout = layout.under_headers(HEADERS)
+    sources = [layout.source_of(name, ["dt", "clicks", "pv"]) for name in layout.columns]
+    assert sources == ["clicks", "dt", "pv"]
+
+    write_gbk(tmp_path / "rename_map.csv", "原名,新名")
+    with pytest.raises(InvalidLayout):
+        read_layout_sheets(spark, str(tmp_path))

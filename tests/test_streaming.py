@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from slotledger.errors import MissingInput
 from slotledger.functions import totals
 from slotledger.queries import streams_sql
 from slotledger.queries.audits_sql import UNMATCHED_DELIVERIES
@@ -140,3 +141,10 @@ def test_a_day_that_a_push_emptied_is_not_refilled_by_an_older_push(spark, tmp_p
     for batch_id, row in enumerate(["2,2018-03-06,2018-03-03,,", "1,2018-03-05,2018-03-03,1,1"]):
         job.apply(table(spark, FEED, f"seq,push_dt,dt,project_id,slot_id\n{row}"), batch_id)
         assert job.table.days() == {march(1), march(2)}
+
+
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, static, tmp_path):
+    job = LatestFigures(spark, str(tmp_path))
+    job.apply(table(spark, FEED, example.TABLES["delivery_feed"]), 0)
+    with pytest.raises(MissingInput, match="checkpoint"):
+        job.run(static.stream("delivery_feed"))
