@@ -124,7 +124,9 @@ def _apply_push(
     base = table.current()
     inputs = Inputs.from_tables(tables, push, current_history(tables, outputs))
     checksums = cache(lambda: DayChecksums.of(inputs, options))
-    stored = base and StoredDays(base.days, checksums().still_settled(base.note.get("settled", {})))
+    stored = None
+    if base:
+        stored = StoredDays(base.days, checksums().still_settled(base.note.get("settled", {})))
 
     with workspace(tables.spark) as keep:
         run = daily_refresh(inputs, run_date, options, keep, stored)

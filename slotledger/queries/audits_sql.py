@@ -7,7 +7,8 @@ from slotledger.queries.lines_sql import PARSED_LINES
 _LAST_DAY = "(SELECT max(dt) FROM delivery_history)"
 
 FEED_CONTINUITY = f"""
-SELECT *, CAST(feed_first - loaded_last AS INTEGER) AS day_diff, {sql.status("day_diff")} AS status
+SELECT push_dt, loaded_last, feed_first, feed_last,
+       CAST(feed_first - loaded_last AS INTEGER) AS day_diff, {sql.status("day_diff")} AS status
 FROM (SELECT *, greatest({_LAST_DAY}, (SELECT max(dt) FROM delivery_feed WHERE push_dt < p.push_dt))
                 AS loaded_last
       FROM (SELECT push_dt, min(dt) AS feed_first, max(dt) AS feed_last
@@ -113,12 +114,12 @@ GROUP BY project_id, slot_id, stretch
 """
 
 ORPHAN_CORRECTIONS = f"""
-SELECT c.*, CASE
+SELECT origin, {KEY}, CASE
     WHEN NOT ({COMPLETE}) THEN 'incomplete_key'
     WHEN dt > {_LAST_DAY} THEN 'not_yet_loaded'
     WHEN NOT EXISTS (FROM delivery_history h
                      WHERE h.project_id = c.project_id AND h.slot_id = c.slot_id)
-    THEN 'unknown_placement' ELSE 'missing_day' END AS reason
+    THEN 'unknown_placement' ELSE 'missing_day' END AS reason, row_count
 FROM (SELECT 'adjustments' AS origin, {KEY}, count(*) AS row_count FROM adjustments GROUP BY ALL
       UNION ALL SELECT 'third_party', {KEY}, count(*) FROM third_party GROUP BY ALL) c
 ANTI JOIN delivery_history USING ({KEY})
@@ -175,7 +176,7 @@ links AS (
 reach(project_id, start) AS (
     SELECT here, here FROM links
     UNION SELECT there, start FROM reach JOIN links ON here = project_id WHERE start < there)
-SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
+SELECT project_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size, shared_slot_days
 FROM (SELECT project_id, min(start) AS group_id FROM reach GROUP BY ALL)
 JOIN (SELECT project_id, count(*) FILTER (projects > 1) AS shared_slot_days
       FROM booked GROUP BY ALL) USING (project_id)
@@ -187,9 +188,9 @@ differing AS (
     SELECT DISTINCT ({KEY}) AS key
     FROM ((FROM new_history EXCEPT ALL FROM delivery_history)
           UNION ALL (FROM delivery_history EXCEPT ALL FROM new_history)))
-SELECT {KEY}, count(*) FILTER (sign < 0) AS rows_before, count(*) FILTER (sign > 0) AS rows_after,
-       CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted'
-            ELSE 'updated' END AS change_type,
+SELECT {KEY}, CASE WHEN min(sign) > 0 THEN 'inserted' WHEN max(sign) < 0 THEN 'deleted'
+                   ELSE 'updated' END AS change_type,
+       count(*) FILTER (sign < 0) AS rows_before, count(*) FILTER (sign > 0) AS rows_after,
        {sql.money("sign * CAST(actual_cost AS DECIMAL(20,2))")} AS actual_cost_change,
        {sql.each("CAST(coalesce(sum(sign * {c}), 0) AS BIGINT) AS {c}_change",
                  "impressions", "agency_impressions")}

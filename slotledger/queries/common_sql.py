@@ -9,6 +9,8 @@ COMPLETE = "dt IS NOT NULL AND project_id IS NOT NULL AND slot_id IS NOT NULL"
 COUNTS = ("agency_impressions", "agency_clicks", "media_impressions", "media_clicks")
 ESTIMATES = ("est_impressions", "est_clicks")
 PRICING = ("planned_cost", "actual_cost", *ESTIMATES)
+ATTRIBUTES = f"media_type, device_type, resource_attr, {', '.join(PRICING)}"
+EXTRACT_COLUMNS = f"{KEY}, {ATTRIBUTES}, impressions, clicks, {', '.join(COUNTS)}"
 RUN_DATE = "DATE '2018-03-05'"
 PUSH = f"(SELECT * FROM delivery_feed WHERE push_dt = {RUN_DATE})"
 MONTH = "CAST(date_trunc('month', dt) AS DATE)"
@@ -116,7 +118,8 @@ def enriched(rows: str) -> str:
 def extract(history: str) -> str:
     """The day's extract, given the ``history`` that stays."""
     unreported = each("CAST(0 AS BIGINT) AS {c}", *COUNTS)
-    return f"(SELECT * EXCLUDE (origin), {unreported} FROM {enriched(completed(history))})"
+    return f"""(SELECT {KEY}, {ATTRIBUTES}, impressions, clicks, {unreported}
+                FROM {enriched(completed(history))})"""
 
 
 def restated(history: str) -> str:

@@ -93,7 +93,9 @@ GROUP BY ROLLUP (month_start, device_type, media_type)
 """
 
 TOP_SLOTS_BY_CHANNEL = f"""
-SELECT *, CAST(row_number() OVER (channel ORDER BY clicks DESC, slot_id) AS INTEGER) AS place,
+SELECT month_start, media_type,
+       CAST(row_number() OVER (channel ORDER BY clicks DESC, slot_id) AS INTEGER) AS place,
+       slot_id, clicks, actual_cost,
        CAST(actual_cost AS DOUBLE) / clicks AS cpc, clicks / sum(clicks) OVER channel AS click_share
 FROM (SELECT {sql.MONTH} AS month_start, {sql.CHANNEL} AS media_type, slot_id,
              {sql.sums("clicks")}, {sql.money("actual_cost")} AS actual_cost

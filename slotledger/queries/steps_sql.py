@@ -13,9 +13,9 @@ UNION ALL BY NAME SELECT {KEY}, impressions, clicks FROM delivery_feed
 """
 
 SCHEDULE_AS_RESIDUAL = f"""
-SELECT * EXCLUDE (origin, remark) REPLACE (
-    '余量' AS resource_attr,
-    {sql.each("CAST(0 AS DECIMAL(18,2)) AS {c}", "planned_cost", "actual_cost")})
+SELECT {KEY}, is_current, seq, media_type, '余量' AS resource_attr,
+       {sql.each("CAST(0 AS DECIMAL(18,2)) AS {c}", "planned_cost", "actual_cost")},
+       est_impressions, est_clicks
 FROM {SCHEDULE}
 """
 
@@ -114,7 +114,7 @@ SELECT {KEY}, media_type, {sql.CHANNEL} AS report_media_type FROM delivery_histo
 """
 
 DATE_CELLS = f"""
-SELECT *, {day("raw_text")} AS dt
+SELECT file_path, line_no, place, raw_text, {day("raw_text")} AS dt
 FROM (SELECT file_path, line_no, unnest(texts) AS raw_text,
              CAST(generate_subscripts(texts, 1) AS INTEGER) AS place
       FROM (SELECT *, {CELL_TEXTS} AS texts FROM csv_lines))

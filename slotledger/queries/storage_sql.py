@@ -50,7 +50,9 @@ _BACKFILLED = f"""(
     LEFT JOIN {sql.EXACT} e ON h.dt = e.dt AND h.project_id = e.project_id AND h.slot_id = e.slot_id
     WHERE h.media_type IS NULL)"""
 
-REPAIR_HISTORY_ATTRIBUTES = f"FROM {sql.finished(_BACKFILLED)}"
+REPAIR_HISTORY_ATTRIBUTES = f"""
+SELECT {sql.EXTRACT_COLUMNS}, stat_dt FROM {sql.finished(_BACKFILLED)}
+"""
 
 HISTORY_SNAPSHOT = "FROM delivery_history"
 

@@ -7,7 +7,7 @@ _LATEST = sql.delivered("delivery_feed", order="push_dt DESC, seq")
 _PER_PUSH = sql.delivered("delivery_feed", f"push_dt, {KEY}")
 
 STREAM_FEED_INGEST = f"""
-SELECT * EXCLUDE (seq) FROM {_LATEST}
+SELECT {KEY}, push_dt, first_push_dt, impressions, clicks, rows_seen FROM {_LATEST}
 JOIN (SELECT {KEY}, min(push_dt) AS first_push_dt, count(*) AS rows_seen
       FROM delivery_feed GROUP BY ALL) USING ({KEY})
 """
@@ -21,7 +21,9 @@ FROM (FROM {sql.off_days("delivery_history", "delivery_feed")}
 GROUP BY ALL
 """
 
-STREAM_EXTRACT = f"SELECT * EXCLUDE (seq) FROM {sql.enriched(_PER_PUSH)}"
+STREAM_EXTRACT = f"""
+SELECT push_dt, {KEY}, {sql.ATTRIBUTES}, impressions, clicks FROM {sql.enriched(_PER_PUSH)}
+"""
 
 STREAM_MISSED_PLACEMENTS = f"""
 SELECT {KEY}, media_type, actual_cost,

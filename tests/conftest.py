@@ -23,7 +23,8 @@ def spark() -> Iterator[SparkSession]:
         # The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

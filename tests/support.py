@@ -139,9 +139,10 @@ def assert_records(actual: DataFrame, expected: Iterable[dict]) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as DuckDB finds over the same tables."""
+    """The same columns and rows as DuckDB finds over the same tables."""
     with duck(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert sorted(actual.dtypes) == sorted(zip(result.columns, types)), (actual.dtypes, types)
-        assert_records(actual, (dict(zip(result.columns, row)) for row in result.fetchall()))
+        columns = list(zip(result.columns, types, strict=True))
+        assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
+        assert_rows(actual, result.fetchall())
