@@ -37,7 +37,7 @@ def feed_continuity(feed: DataFrame, history: DataFrame) -> DataFrame:
 
 def append_choices(feed: DataFrame, history: DataFrame) -> DataFrame:
     """For each push on its own, the choices that an append offers and what each does to history."""
-    stored_days = history.groupBy("dt").agg(F.count("*").alias("stored_rows"))
+    stored_days = materialize(history.groupBy("dt").agg(F.count("*").alias("stored_rows")))
     complete_key = F.when(all_present(KEY), F.struct(*PLACEMENT))
     is_shared = F.col("stored_rows").isNotNull()
     pushes = (
@@ -53,13 +53,13 @@ def append_choices(feed: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
 
-    status = continuity_status(F.datediff("feed_first", history.agg(F.max("dt")).scalar()))
+    status = continuity_status(F.datediff("feed_first", stored_days.agg(F.max("dt")).scalar()))
     choices = (
         F.when(F.col("status") == "overlap", F.lit([policy.value for policy in OnOverlap]))
         .when(F.col("status") == "gap", F.lit([policy.value for policy in OnGap]))
         .otherwise(F.lit([OnGap.CONTINUE.value]))
     )
-    choice = F.col("choice")
+    choice, rows_before = F.col("choice"), stored_days.agg(total("stored_rows")).scalar()
     deleted = F.when(choice == "replace", F.col("shared_rows")).otherwise(0)
     appended = (
         F.when(choice == "cancel", 0)
@@ -75,7 +75,7 @@ def append_choices(feed: DataFrame, history: DataFrame) -> DataFrame:
             "status",
             deleted.alias("rows_deleted"),
             appended.alias("rows_appended"),
-            (history.agg(F.count("*")).scalar() - deleted + appended).alias("rows_after"),
+            (rows_before - deleted + appended).alias("rows_after"),
         )
     )
 

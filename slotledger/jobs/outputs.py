@@ -58,8 +58,8 @@ class Outputs:
         return dated(path, run_date) if run_date else path
 
     def quarantine(self, what: str, rows: DataFrame, run_date: date | None = None) -> DataFrame:
-        """Publish rows that a job could not use, and return them as read back."""
-        return write_table(rows, self.quarantine_path(what, run_date))
+        """Publish rows that a job could not use, gathered into few files, and read them back."""
+        return write_table(rows.hint("rebalance"), self.quarantine_path(what, run_date))
 
     def write_extract(self, extract: DataFrame, feed: DataFrame, run_date: date) -> str:
         """Export the extract made from ``feed``, replacing an earlier export of the same date."""

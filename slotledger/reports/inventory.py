@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from slotledger.functions import all_present, collapse_media_type, month_start, ratio, totals
 from slotledger.operators import union_by_name
 from slotledger.schema import COSTS, KEY, METRICS, MONEY_TOTAL, PLACEMENT
+from slotledger.sources.scratch import materialize
 from slotledger.sources.tables import small_table
 
 _SKETCHES = ("slots", "placements")
 # Sketches keep 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 _SKETCH_SIZE = 14
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. Each task sends a summary of this size.
+_QUANTILE_ACCURACY = 2_000
 
 
 def delivery_rollup(history: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def top_slots_by_channel(history: DataFrame, places: int = 10) -> DataFrame:
     The limit on ``place`` lets each task keep only its own best slots before the ranking shuffle.
     """
     channel = ("month_start", "media_type")
-    slots = (
+    slots = materialize(
         history.where(all_present(["dt", "slot_id", "media_type"]))
         .withColumn("media_type", collapse_media_type(F.col("media_type")))
         .groupBy(month_start(), "media_type", "slot_id")
