@@ -21,9 +21,10 @@ def append_push(table: DayTable, push: DataFrame, options: RunOptions = RunOptio
     The table's days are known from its current version, so no stored row is read. If ``options``
     has no policy for an overlap or a gap, `AppendCancelled` is raised and nothing is written.
     """
+    base = table.current_number()
     continuity = Continuity.between(table.days(), distinct_days(push))
-    batch = continuity.admit(delivered(push), options)
-    table.replace_days(batch, continuity.replaced_days(options), {"continuity": continuity.status})
+    batch, note = continuity.admit(delivered(push), options), {"continuity": continuity.status}
+    table.replace_days(batch, continuity.replaced_days(options), note, base)
     return continuity
 
 
@@ -32,14 +33,15 @@ def overlay_changed_days(table: DayTable, third_party: DataFrame) -> DataFrame:
 
     ``rows_changed`` counts the day's changed rows, and each ``*_change`` is a count's net movement.
     """
-    measured = table.read(days=distinct_days(third_party))
+    base = table.current_number()
+    measured = table.read(base, distinct_days(third_party))
     changed = changed_rows(measured, COUNTS, lambda rows: reconcile_third_party(rows, third_party))
     movements = [(total(name) - total(f"before.{name}")).alias(f"{name}_change") for name in COUNTS]
     summary = materialize(changed.groupBy("dt").agg(F.count("*").alias("rows_changed"), *movements))
 
     if days := distinct_days(summary):
-        overlaid = reconcile_third_party(table.read(days=days), third_party.where(on_days(days)))
-        table.replace_days(overlaid, days)
+        overlaid = reconcile_third_party(table.read(base, days), third_party.where(on_days(days)))
+        table.replace_days(overlaid, days, base=base)
     return summary
 
 
@@ -48,9 +50,10 @@ def repair_history(table: DayTable, history: DataFrame, schedule: DataFrame) ->
 
     ``history`` is the table's current version or, if it has none, what it is to start from.
     """
+    base = table.current_number()
     repaired, others = repair_attributes(history, schedule)
-    if table.current() is None:
-        table.publish(union_by_name(others, repaired))
+    if not base:
+        table.commit(table.draft(union_by_name(others, repaired)), base)
     elif days := distinct_days(repaired):
-        table.replace_days(union_by_name(others.where(on_days(days)), repaired), days)
+        table.replace_days(union_by_name(others.where(on_days(days)), repaired), days, base=base)
     return repaired

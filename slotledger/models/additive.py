@@ -7,7 +7,7 @@ and a group that was never seen simply has no effect.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,12 @@ class Level(NamedTuple):
     prior: float
 
 
+def _with_effect(rows: DataFrame, level: Level, effects: DataFrame) -> DataFrame:
+    """Add one level's effect to ``expected``, and set ``evidence`` to what stands behind it."""
+    joined = lookup(rows.drop("evidence"), effects, level.columns, salt=True)
+    return joined.withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")
+
+
 @dataclass(frozen=True)
 class AdditiveModel:
     """A fitted model.
@@ -34,7 +40,7 @@ class AdditiveModel:
     """
 
     noise: float
-    effects: tuple[tuple[Level, DataFrame], ...] = ()
+    effects: Sequence[tuple[Level, DataFrame]]
 
     @classmethod
     def fit(cls, rows: DataFrame, value: Column, levels: Sequence[Level]) -> Self:
@@ -44,25 +50,26 @@ class AdditiveModel:
         rows but stays below 1, so one huge placement cannot outvote its whole channel.
         """
         columns = dict.fromkeys(name for level in levels for name in level.columns)
-        weight = F.col("weight")
+        evidence = F.sum("weight")
+        unexplained = F.sum(F.col("weight") * (F.col("value") - F.col("expected")))
+        fitted = []
         with workspace(rows.sparkSession) as keep:
             cells = keep(
                 rows.groupBy(*columns).agg(
                     F.avg(value).alias("value"),
                     F.var_samp(value).alias("noise"),
                     (F.count("*") / (F.count("*") + 1)).alias("weight"),
+                    F.lit(0.0).alias("expected"),
                 )
             )
-            model = cls(noise=cells.agg(F.avg("noise")).first()[0] or 0.0)
+            (noise,) = cells.agg(F.avg("noise")).first()
             for level in levels:
-                unexplained = F.sum(weight * (F.col("value") - F.col("expected")))
-                groups = model.predict(cells).groupBy(*level.columns)
-                effects = groups.agg(
-                    (unexplained / (F.sum(weight) + level.prior)).alias("effect"),
-                    F.sum(weight).alias("evidence"),
-                )
-                model = replace(model, effects=(*model.effects, (level, materialize(effects))))
-        return model
+                effect = (unexplained / (evidence + level.prior)).alias("effect")
+                groups = cells.groupBy(*level.columns)
+                effects = materialize(groups.agg(effect, evidence.alias("evidence")))
+                fitted.append((level, effects))
+                cells = _with_effect(cells, level, effects)
+        return cls(noise or 0.0, fitted)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``expected`` value and its ``variance``, which is larger for rare groups."""
@@ -70,10 +77,6 @@ class AdditiveModel:
         for level, effects in self.effects:
             between_groups = effects.agg(F.zeroifnull(F.var_pop("effect"))).scalar()
             unknown = level.prior / (F.zeroifnull("evidence") + level.prior)
-            updated = {
-                "expected": F.col("expected") + F.zeroifnull("effect"),
-                "variance": F.col("variance") + unknown * between_groups,
-            }
-            rows = lookup(rows, effects, level.columns, salt=True).withColumns(updated)
-            rows = rows.drop("effect", "evidence")
-        return rows
+            rows = _with_effect(rows, level, effects)
+            rows = rows.withColumn("variance", F.col("variance") + unknown * between_groups)
+        return rows.drop("evidence")

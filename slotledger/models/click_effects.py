@@ -10,7 +10,7 @@ from slotledger.schema import METRICS, PLACEMENT
 from slotledger.sources.scratch import materialize
 
 # Iterations within one query share the shuffled placements; more would make planning slow.
-_ITERATIONS_PER_QUERY = 2
+_ITERATIONS_PER_QUERY = 5
 
 
 def _labelled(factors: DataFrame, kind: str) -> DataFrame:

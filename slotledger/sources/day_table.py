@@ -131,14 +131,20 @@ class DayTable:
         return self.commit(self.draft(rows), base, note)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[date | None], note: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[date | None],
+        note: Mapping[str, Any] | None = None,
+        base: int | None = None,
     ) -> Version:
         """Publish the current version less its rows on ``days``, plus ``rows`` in its columns.
 
         Only ``rows`` are written. A listed day without new rows ends up empty, and a new row on a
-        day that is not listed joins the stored ones.
+        day that is not listed joins the stored ones. A caller that worked from an earlier look at
+        the table names the version it saw as ``base``.
         """
-        base = self.current_number()
+        if base is None:
+            base = self.current_number()
         if base:
             rows = conform_to_schema(rows, self.version(base).schema)
         return self.commit(self.draft(rows, days), base, note)
