@@ -4,3 +4,10 @@ The operators take a DataFrame of documents with an integer ``doc_id`` and a ``t
 says otherwise, it returns a row for every input row, repeated rows and null ids included; reads a
 null text as empty; returns no rows for no rows; and ignores any further column, whatever its name.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so executors need only its dependencies installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,16 +3,10 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import slotledger.llm
-
-# Tasks carry this package's code with them, so executors need only its dependencies installed.
-cloudpickle.register_pickle_by_value(slotledger.llm)
-
 Reader = Callable[[str | None], tuple]
 
 
