@@ -4,17 +4,28 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm.decontamination import find_contamination
+from slotledger.llm.language_id import fit_language_model, identify_language
+from slotledger.llm.license_rules import LICENSE_RULES
+from slotledger.llm.licenses import scan_licenses
 from slotledger.llm.mixing import mix_sources
+from slotledger.llm.near_duplicates import Resemblance, find_near_duplicates
 from slotledger.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from slotledger.llm.secret_scan import GENERIC_DETECTORS, scan_secrets
 from slotledger.llm.sharding import assign_shards
 from slotledger.llm.text import or_empty
+from slotledger.llm.token_counts import Vocabulary, count_tokens
+from slotledger.llm.url_filter import judge_urls
+from slotledger.llm.url_rules import URL_RULES
 
 SHARDS = 24
+VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +36,33 @@ def _joined(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 80% of four-word shingles in common."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Resemblance(shingle_words=4))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about every place of the three
+    bare phrases, suppressed or not. ``labels`` adds those of all standing detections, and ``score``
+    is the highest priority among these, from 0 to 1.
+    """
+    base = F.filter("detections", lambda found: found["evidence"] == "phrase")
+    standing = F.filter("detections", lambda found: ~found["suppressed"] & found["label"].isNotNull())
+    return scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_RULES).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _joined(base["label"]).alias("base_labels"),
+        _joined(F.concat(base["label"], standing["label"])).alias("labels"),
+        F.coalesce(F.array_max(standing["priority"]) / 100, F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in ten consecutive words of a benchmark item.
 
@@ -41,6 +79,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the site ``rule`` that fits, else by a ``pattern``."""
+    by_site = F.col("category") == "site"
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select(
+        "page_id",
+        "host",
+        "path",
+        F.when(by_site, F.col("rule")).alias("rule"),
+        "verdict",
+        F.when(~by_site, F.col("rule")).alias("pattern"),
+        "category",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` third of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, which counts as a repository owned by its source.
 
@@ -84,6 +144,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "source", "n_tokens", "weight", "epoch", "position")
 
 
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of unigram tokens of each document.
+
+    ``vocabulary`` is a SentencePiece model, by default `VOCABULARY_FILE` in ``TOKENIZER_DIR``.
+    """
+    path = vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load(path))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with the documents labelled good as trusted text."""
     docs = read_table(spark, data_dir, "documents")
