@@ -8,6 +8,7 @@ fixed number of groups, and judging a text is a column expression, so no text is
 import math
 import string
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +47,16 @@ class LikelihoodRatio:
 
     def log_ratio(self, text: Column | str) -> Column:
         """The mean log ratio of a whole text's n-grams; 0 if it has none."""
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
 
-        def add(total: Column, ngram: Column) -> Column:
-            return total + weights[F.pmod(ngram, len(self.weights))]
+        def mean(weights: Column, ngrams: Column) -> Column:
+            def add(total: Column, ngram: Column) -> Column:
+                return total + weights[F.pmod(ngram, len(self.weights))]
 
-        def mean(ngrams: Column) -> Column:
             total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
             return total * _UNIT / F.greatest(F.size(ngrams), F.lit(1))
 
-        return let(_ngram_hashes(text), mean)
+        table = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
+        return let(table, lambda weights: let(_ngram_hashes(text), partial(mean, weights)))
 
 
 def fit_likelihood_ratio(
