@@ -3,6 +3,7 @@
 from slotledger.functions.labels import collapse_media_type, device_type, is_booked
 from slotledger.functions.measures import (
     all_present,
+    day_literal,
     month_start,
     on_days,
     quoted,
@@ -27,6 +28,7 @@ __all__ = [
     "clean_placeholder",
     "coerce_date",
     "collapse_media_type",
+    "day_literal",
     "device_type",
     "is_blank",
     "is_booked",

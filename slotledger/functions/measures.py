@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark hands filters to a scan in a calendar that lacks these days, so they must not reach it.
+_LOST_DAYS = frozenset(date(1582, 10, day) for day in range(5, 15))
+
 
 def quoted(name: str) -> str:
     """A column name as Spark takes it literally, even if it holds dots or spaces."""
@@ -47,8 +50,17 @@ def month_start(day: Column | str = "dt") -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def day_literal(day: date | None) -> Column:
+    """A date as a column. ``F.lit`` fails on a year before 1000, and shifts some days of 1582."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def on_days(days: Collection[date | None], column: str = "dt") -> Column:
     """True on the given days, as a predicate that reaches the scan. ``None`` means undated rows."""
-    day = F.col(column)
-    dated = day.isin(sorted(value for value in days if value is not None))
+    day, listed = F.col(column), sorted(value for value in days if value is not None)
+    if _LOST_DAYS.isdisjoint(listed):
+        literals = ", ".join(f"DATE '{value.isoformat()}'" for value in listed)
+        dated = F.expr(f"{quoted(column)} IN ({literals})") if listed else F.lit(False)
+    else:
+        dated = day.cast("string").isin([value.isoformat() for value in listed])
     return day.isNull() | dated if None in days else day.isNotNull() & dated

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions import on_days
+from slotledger.functions import day_literal, on_days
 from slotledger.operators.shaping import select_columns
 
 
@@ -17,9 +17,9 @@ def filter_date_range(
     day = F.col(column)
     inside = day.isNotNull()
     if start is not None:
-        inside &= day >= start
+        inside &= day >= day_literal(start)
     if before is not None:
-        inside &= day < before
+        inside &= day < day_literal(before)
     return df.where(inside)
 
 

@@ -6,11 +6,11 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotledger import schema
+from slotledger.functions import on_days
 from slotledger.sources.files import Files
 
 SCHEMAS = {
@@ -51,15 +51,16 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name not in _OPEN_ENDED:
+    def read(self, name: str, all_columns: bool = False) -> DataFrame:
+        """A table under its declared schema, or with ``all_columns`` that any of its files has."""
+        reader = self.spark.read.option("mergeSchema", all_columns)
+        if not all_columns and name not in _OPEN_ENDED:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def push(self, run_date: date) -> DataFrame:
         """The feed rows that arrived on ``run_date``."""
-        return self.feed.where(F.col("push_dt") == run_date)
+        return self.feed.where(on_days([run_date], "push_dt"))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, under the table's declared schema."""

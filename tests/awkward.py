@@ -12,6 +12,8 @@ from slotledger import schema
 from slotledger.sources.tables import SCHEMAS
 from slotledger.sources.working_folder import FORMATS
 
+FAR_DATES = [date(1, 1, 1), date(218, 3, 4), date(1582, 10, 10), date(9999, 12, 31)]
+
 _NEW_YEAR = [date(2017, 12, 30) + timedelta(n) for n in range(4)]
 _RECENT = [date(2018, 2, 24) + timedelta(n) for n in range(14)]
 _COSTS = [Decimal(text) for text in ("0.00", "-5.00", "12.34", "12.34", "100.00", "99999999999.99")]
@@ -158,3 +160,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "csv_lines": _csv_lines(rng),
     }
+
+
+def with_far_dates(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Add rows of a booked placement on mistyped days at the edges of the calendar."""
+    placement = {"project_id": 1001, "slot_id": 1}
+    keys = [placement | {"dt": day} for day in FAR_DATES]
+    pushed = [key | {"push_dt": date(2018, 3, day)} for day in (5, 6) for key in keys[day - 5 :]]
+    added = {
+        "delivery_feed": [key | {"seq": 20_000 + n} for n, key in enumerate(pushed)],
+        "delivery_history": [*keys, *(key | {"slot_id": 2} for key in keys)],
+        "third_party": [key | {"agency_impressions": 7} for key in keys],
+    }
+    return tables | {
+        name: tables[name] + [tables[name][0] | row for row in rows] for name, rows in added.items()
+    }
