@@ -48,25 +48,37 @@ def lookup(
 
 
 def join_first_match(
-    facts: DataFrame, schedule: DataFrame, keys: Sequence[str], order: Sequence[str]
+    facts: DataFrame,
+    schedule: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    salt: bool = True,
 ) -> DataFrame:
     """Left join to the first ``schedule`` row of each key by ``order``, whose columns are dropped.
 
-    The schedule is reduced before the join, which suits keys that it repeats many times.
+    The schedule is reduced before the join, which suits keys that it repeats many times. Facts that
+    are known to have no hot key need no ``salt``, and are then not probed for one.
     """
-    return lookup(facts, dedup_first(schedule, keys, order).drop(*order), keys, salt=True)
+    return lookup(facts, dedup_first(schedule, keys, order).drop(*order), keys, salt=salt)
+
+
+def _with_keys_of(facts: DataFrame, schedule: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(schedule, distinct_keys(facts, keys), keys, "left_semi", salt=True)
 
 
 def join_exact(
-    facts: DataFrame, schedule: DataFrame, keys: Sequence[str], order: Sequence[str]
+    facts: DataFrame,
+    schedule: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    salt: bool = True,
 ) -> DataFrame:
     """Like `join_first_match`, for a schedule that is nearly unique on ``keys`` and much larger.
 
     Reducing such a schedule would sort all of it to no gain, so it is first cut to the keys that
     ``facts`` has. ``facts`` is read more than once.
     """
-    wanted = lookup(schedule, distinct_keys(facts, keys), keys, "left_semi", salt=True)
-    return join_first_match(facts, wanted, keys, order)
+    return join_first_match(facts, _with_keys_of(facts, schedule, keys), keys, order, salt)
 
 
 def enrich_with_fallback(
@@ -76,6 +88,7 @@ def enrich_with_fallback(
     fallback_keys: Sequence[str],
     order: Sequence[str],
     defaults: Mapping[str, Any],
+    salt: bool = True,
 ) -> DataFrame:
     """Fill each schedule column, cell by cell, from the best source that has a value.
 
@@ -88,9 +101,12 @@ def enrich_with_fallback(
     fallback = {name: f"_fallback_{name}" for name in names}
     kept = [F.col(name).alias(fallback[name]) for name in names if name not in defaults]
 
-    joined = join_exact(facts, rename_by_mapping(schedule, exact), keys, order)
+    joined = join_exact(facts, rename_by_mapping(schedule, exact), keys, order, salt)
     fallback_rows = schedule.select(*fallback_keys, *order, *kept, F.lit(True).alias("matched"))
-    joined = join_first_match(joined, fallback_rows, fallback_keys, order).withColumns(
+    if fits_broadcast(facts.select(*fallback_keys)):
+        # Without a broadcast, cutting the schedule would shuffle more of it than reducing it does.
+        fallback_rows = _with_keys_of(facts, fallback_rows, fallback_keys)
+    joined = join_first_match(joined, fallback_rows, fallback_keys, order, salt).withColumns(
         {fallback[name]: F.when(F.col("matched"), value) for name, value in defaults.items()}
     )
 
@@ -101,5 +117,4 @@ def enrich_with_fallback(
 
 def keep_projects(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the rows whose ``project_id`` is among ``ids``, however often it is listed there."""
-    keys = ["project_id"]
-    return lookup(history, distinct_keys(ids, keys), keys, "left_semi", salt=True)
+    return _with_keys_of(ids, history, ["project_id"])

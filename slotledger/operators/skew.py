@@ -1,5 +1,6 @@
 """Salting the hot keys of a join. This decides only which task gets a row, never the result."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,20 @@ _PROBED_SHARE = 0.005
 _MAX_HOT_KEYS = 100
 
 
+def _bytes(size: str) -> float:
+    """Read a size as Spark writes it in plans and settings: ``1.5 MiB``, ``256k`` or ``-1``."""
+    number, unit = re.match(r"(-?[0-9.]+(?:e\+[0-9]+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit or " ")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size check will broadcast ``table``, so that no key can crowd a task."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    spark = table.sparkSession
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    ((plan,),) = spark.sql("EXPLAIN COST TABLE {table}", table=table).collect()
+    return _bytes(plan.partition("Statistics(sizeInBytes=")[2][:20]) <= limit
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:

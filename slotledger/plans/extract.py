@@ -69,7 +69,8 @@ def daily_extract(completed: DataFrame, schedule: DataFrame) -> DataFrame:
 
     All of the feed's metrics are carried along, and third-party counts start at 0.
     """
-    scheduled, _ = split_unmatched(attach_schedule(completed.drop("origin"), schedule), "matched")
+    attached = attach_schedule(completed.drop("origin"), schedule, salt=False)
+    scheduled, _ = split_unmatched(attached, "matched")
     rows = with_constants(scheduled, {name: 0 for name in COUNTS if name not in completed.columns})
     return select_columns(rows, list(dict.fromkeys([*KEY, *ATTRIBUTES, *rows.columns])))
 

@@ -91,13 +91,16 @@ def expected_keys(schedule: DataFrame, run_date: date, fill_from: date = FILL_FR
     return filter_date_range(days, start=fill_from, before=run_date)
 
 
-def attach_schedule(deliveries: DataFrame, schedule: DataFrame) -> DataFrame:
+def attach_schedule(deliveries: DataFrame, schedule: DataFrame, salt: bool = True) -> DataFrame:
     """Give delivery rows their channel, device, kind of inventory, costs and estimates.
 
     Each comes from the day's own booking or, failing that, from the placement's first one, taken as
     free residual traffic. Residual traffic has no estimates. ``matched`` is null for a placement
-    that ``schedule``, a `full_schedule`, does not know.
+    that ``schedule``, a `full_schedule`, does not know. Deliveries with one row per key and push
+    need no ``salt``: the calendar bounds the rows of a placement.
     """
-    enriched = enrich_with_fallback(deliveries, schedule, KEY, PLACEMENT, SCHEDULE_ORDER, UNBOOKED)
+    enriched = enrich_with_fallback(
+        deliveries, schedule, KEY, PLACEMENT, SCHEDULE_ORDER, UNBOOKED, salt
+    )
     enriched = zero_where(enriched, F.col("resource_attr") == RESIDUAL, ESTIMATES)
     return enriched.withColumn("device_type", device_type(F.col("media_type")))
