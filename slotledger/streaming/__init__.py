@@ -2,6 +2,6 @@
 
 Feed revisions and third-party counts arrive weeks late and must still count, so no job uses a
 watermark. State that grows with the data is kept in a day-partitioned table instead of Spark's
-state store: a micro-batch reads and rewrites only the days that it touches. Results do not depend
-on arrival order, batch sizes or restarts.
+state store. A micro-batch only appends its own reduced rows; readers merge them, and a separate
+step compacts them. Results do not depend on arrival order, batch sizes or restarts.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotledger.errors import MissingInput
-from slotledger.operators import distinct_days, union_by_name
+from slotledger.operators import union_by_name
 from slotledger.sources.day_table import DayTable
 from slotledger.sources.files import Files
 from slotledger.sources.tables import small_table
@@ -19,12 +19,25 @@ _NO_BATCH = -1
 
 
 class StreamTable(DayTable):
-    """A table whose every version records the micro-batch that made it.
+    """A table to which every micro-batch adds a piece, and whose versions record their batch.
+
+    ``merge`` combines the rows of a key. It must give the same result however they are divided into
+    pieces, and also on pieces that it has merged before. Without it, all rows stand.
 
     After a stop, Spark hands over the unfinished batch again. The batch id is published in the same
     step as the rows, so a table can tell whether it already has them.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        day_column: str = "dt",
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, root, day_column)
+        self._merge = merge
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value recorded with the current version."""
         current = self.current()
@@ -35,28 +48,38 @@ class StreamTable(DayTable):
     ) -> None:
         """Drop ``days`` and add ``rows``, unless this batch has been added before."""
         if batch_id > self.note("batch_id", _NO_BATCH - 1):
-            self.replace_days(rows, days, {"batch_id": batch_id, **note})
-
-    def fold(
-        self, batch_id: int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> set[date | None]:
-        """Merge ``rows`` with the stored rows of their days by ``reduce``; return the days."""
-        days = distinct_days(rows, self.day_column)
-        if days & self.days():
-            rows = union_by_name(rows, self.read(days=days))
-        self.add_batch(batch_id, reduce(rows), days)
-        return days
+            self.replace_days(self._merge(rows), days, {"batch_id": batch_id, **note})
+
+    def merged(self) -> DataFrame:
+        """The current rows. Days that are in one piece are read as they are, without a shuffle."""
+        pieced = self._pieced_days(1)
+        whole = self.read(days=self.days() - pieced)
+        return union_by_name(whole, self._merge(self.read(days=pieced))) if pieced else whole
+
+    def compact(self, max_pieces: int = 1) -> None:
+        """Rewrite as one piece each day that has more than ``max_pieces``. No result changes."""
+        if days := self._pieced_days(max_pieces):
+            current = self.current()
+            rows = self._merge(self.read(current.number, days))
+            self.replace_days(rows, days, current.note, current.number)
+
+    def _pieced_days(self, max_pieces: int) -> set[date | None]:
+        current = self.current()
+        pieces = current.days if current else {}
+        return {day for day, writes in pieces.items() if len(writes) > max_pieces}
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint together under ``root``."""
 
     day_column = "dt"
+    # Between batches, a running job compacts the days that have grown beyond this many pieces.
+    max_pieces = 100
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.table = StreamTable(spark, f"{root}/table", self.day_column)
+        self.table = StreamTable(spark, f"{root}/table", self.day_column, self.merge)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived since the last start; or keep going, every ``interval``."""
@@ -65,7 +88,7 @@ class StreamJob(ABC):
         if has_run and not Files(self.spark, checkpoint).exists(checkpoint):
             raise MissingInput(f"{checkpoint} is gone, so there is no telling which files are new")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._step)
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def run(self, *streams: DataFrame, interval: str | None = None) -> Self:
@@ -88,6 +111,23 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch. The same batch may come again."""
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """How the rows of a key in `table` combine; see `StreamTable`."""
+        return rows
+
     def result(self) -> DataFrame:
         """The job's output as it now stands."""
-        return self.table.read()
+        return self.table.merged()
+
+    def tables(self) -> list[StreamTable]:
+        """All tables that the job keeps, its quarantine included."""
+        return [value for value in vars(self).values() if isinstance(value, StreamTable)]
+
+    def compact(self, max_pieces: int = 1) -> None:
+        """`StreamTable.compact` all tables, which makes reading them cheaper."""
+        for table in self.tables():
+            table.compact(max_pieces)
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        self.compact(self.max_pieces)

@@ -1,13 +1,13 @@
 """Jobs on a stream of the delivery feed."""
 
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.functions import all_present, on_days
+from slotledger.functions import all_present, day_literal, on_days
 from slotledger.operators import (
     conform_to_schema,
     dedup_first,
@@ -36,21 +36,21 @@ class LatestFigures(StreamJob):
         super().__init__(spark, root)
         self.quarantine = StreamTable(spark, f"{root}/quarantine", "push_dt")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            seen = {"first_push_dt": F.min("first_push_dt"), "rows_seen": F.sum("rows_seen")}
-            return dedup_first(rows, KEY, newest_first(), **seen)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        seen = {"first_push_dt": F.min("first_push_dt"), "rows_seen": F.sum("rows_seen")}
+        return dedup_first(rows, KEY, newest_first(), **seen)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = with_constants(batch.where(all_present(KEY)), {"rows_seen": 1})
         rows = fill_missing(usable, METRICS).withColumn("first_push_dt", F.col("push_dt"))
         together(
             self.spark,
-            lambda: self.table.fold(batch_id, rows, latest),
+            lambda: self.table.add_batch(batch_id, rows),
             lambda: self.quarantine.add_batch(batch_id, batch.where(~all_present(KEY))),
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*KEY, "push_dt", "first_push_dt", *METRICS, "rows_seen")
+        return self.table.merged().select(*KEY, "push_dt", "first_push_dt", *METRICS, "rows_seen")
 
 
 class ReplacedDays(StreamJob):
@@ -102,68 +102,65 @@ class LiveExtract(StreamJob):
         """Found once, so that a batch reads only its own days of the schedule."""
         return materialize(dedup_first(self.schedule, PLACEMENT, SCHEDULE_ORDER))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def first_of_push(rows: DataFrame) -> DataFrame:
-            return dedup_first(rows, ["push_dt", *KEY])
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return dedup_first(rows, ["push_dt", *KEY])
 
-        usable = fill_missing(batch.where(all_present(KEY)), METRICS)
-        same_days = self.schedule.where(on_days(distinct_days(usable)))
-        relevant = union_by_name(same_days, self._fallbacks)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
-            enriched = keep(attach_schedule(usable, relevant).where("matched").drop("matched"))
+            # Once stored, a small batch is broadcast, and only its keys' bookings are shuffled.
+            usable = keep(self.merge(fill_missing(batch.where(all_present(KEY)), METRICS)))
+            same_days = self.schedule.where(on_days(distinct_days(usable)))
+            relevant = union_by_name(same_days, self._fallbacks)
+            attached = attach_schedule(usable, relevant, salt=False)
+            enriched = keep(attached.where("matched").drop("matched"))
             unused = set_aside(batch, distinct_keys(enriched, KEY))
             together(
                 self.spark,
-                lambda: self.table.fold(batch_id, enriched, first_of_push),
+                lambda: self.table.add_batch(batch_id, enriched),
                 lambda: self.quarantine.add_batch(batch_id, unused),
             )
 
     def result(self) -> DataFrame:
-        return self.table.read().select("push_dt", *KEY, *ATTRIBUTES, *METRICS)
-
+        return self.table.merged().select("push_dt", *KEY, *ATTRIBUTES, *METRICS)
 
-@dataclass(frozen=True)
-class _DueDays:
-    """The days that are due: from the day before the first push to the day before the last."""
 
-    pushes: list[date]
-
-    def covers(self, day: date) -> bool:
-        return bool(self.pushes) and min(self.pushes) <= day + timedelta(1) <= max(self.pushes)
-
-    def predicate(self) -> Column:
-        if not self.pushes:
-            return F.lit(False)
-        return F.col("dt").between(min(self.pushes) - timedelta(1), max(self.pushes) - timedelta(1))
+def _is_due(pushes: Collection[date]) -> Column:
+    """True from the day before the first push to the day before the last."""
+    if not pushes:
+        return F.lit(False)
+    first, last = (F.date_sub(day_literal(push), 1) for push in (min(pushes), max(pushes)))
+    return F.col("dt").between(first, last)
 
 
 class MissedPlacements(StreamJob):
     """Keeps an alert for each booking on a due day that no push has reported.
 
-    A late row withdraws its alert. The keys seen so far are kept in the table ``reported``.
+    A day's bookings enter the table once, when it falls due. Every reported key enters it too, and
+    outranks its booking: so a late row withdraws its alert without touching any other row.
     """
 
     def __init__(self, spark: SparkSession, root: str, schedule_current: DataFrame) -> None:
         super().__init__(spark, root)
         self.schedule_current = schedule_current
-        self.reported = StreamTable(spark, f"{root}/reported")
 
-    def _due(self) -> _DueDays:
-        return _DueDays([date.fromisoformat(push) for push in self.table.note("pushes", [])])
+    def _pushes(self) -> set[date]:
+        """The first and the last push so far."""
+        return set(map(date.fromisoformat, self.table.note("pushes", [])))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = batch.where(all_present(KEY)).select(*KEY)
-        touched = self.reported.fold(batch_id, keys, lambda rows: distinct_keys(rows, KEY))
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return dedup_first(rows, KEY, ["alert"])
 
-        before = self._due()
-        due = _DueDays(sorted({*before.pushes, *distinct_days(batch, "push_dt")}))
-        to_check = due.predicate() & (on_days(touched) | ~before.predicate())
-        evidence = [day for day in self.reported.days() if day in touched or not before.covers(day)]
-        booked = bookings(self.schedule_current.where(to_check), "media_type", "actual_cost")
-        alerts = booked.join(self.reported.read(days=evidence), list(KEY), "left_anti")
-        self.table.add_batch(batch_id, alerts, touched, pushes=list(map(str, due.pushes)))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._pushes()
+        pushes = sorted(before | distinct_days(batch, "push_dt"))
+        newly_due = self.schedule_current.where(_is_due(pushes) & ~_is_due(before))
+        rows = union_by_name(
+            with_constants(bookings(newly_due, "media_type", "actual_cost"), {"alert": True}),
+            with_constants(batch.where(all_present(KEY)).select(*KEY), {"alert": False}),
+        )
+        self.table.add_batch(batch_id, rows, pushes=list(map(str, pushes[:1] + pushes[-1:])))
 
     def result(self) -> DataFrame:
         """The alerts. ``days_overdue`` is worked out here, so old days need no rewriting."""
-        latest_push = F.lit(max(self._due().pushes, default=None)).cast("date")
-        return self.table.read().withColumn("days_overdue", F.datediff(latest_push, "dt") - 1)
+        overdue = F.datediff(day_literal(max(self._pushes(), default=None)), "dt") - 1
+        return self.table.merged().where("alert").drop("alert").withColumn("days_overdue", overdue)

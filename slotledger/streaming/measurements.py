@@ -8,7 +8,10 @@ from slotledger.functions import all_present, month_start, on_days, total, total
 from slotledger.operators import (
     conform_to_schema,
     dedup_first,
+    distinct_days,
+    distinct_keys,
     fill_missing,
+    lookup,
     overlay_cells,
     sum_by_key,
     union_by_name,
@@ -24,29 +27,39 @@ from slotledger.streaming.base import StreamJob, StreamTable
 class OverlaidCounts(StreamJob):
     """Keeps the counts of every ``history`` row that a third party has measured.
 
-    Running sums are kept apart, in the table ``totals``, and always laid over the original rows. So
-    a reversal that brings a sum back to 0 also brings back history's own count.
+    A key's original rows enter the table when it is first measured. Its sums are kept apart, in the
+    table ``totals``, and laid over them on reading. So a reversal that brings a sum back to 0 also
+    brings back history's own count.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         super().__init__(spark, root)
-        self.history = history
-        self.totals = StreamTable(spark, f"{root}/totals")
+        self.history = history.select(*KEY, *COUNTS)
+        self.totals = StreamTable(spark, f"{root}/totals", merge=self._summed)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    @staticmethod
+    def _summed(rows: DataFrame) -> DataFrame:
         seen = {"source_rows": F.sum("source_rows"), "last_received_at": F.max("last_received_at")}
-        usable = batch.where(all_present(KEY)).withColumnRenamed("received_at", "last_received_at")
-        days = self.totals.fold(
-            batch_id,
-            with_constants(usable, {"source_rows": 1}),
-            lambda rows: sum_by_key(rows, KEY, COUNTS, **seen),
-        )
+        return sum_by_key(rows, KEY, COUNTS, **seen)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumnRenamed("received_at", "last_received_at")
+        self.totals.add_batch(batch_id, with_constants(rows, {"source_rows": 1}))
+        with workspace(self.spark) as keep:
+            # Once stored, a small batch's keys are broadcast, and nothing else is shuffled.
+            keys = keep(distinct_keys(batch, KEY))
+            days = distinct_days(keys)
+            if days & self.table.days():
+                known = lookup(self.table.read(days=days), keys, KEY, "left_semi", salt=True)
+                keys = lookup(keys, distinct_keys(known, KEY), KEY, "left_anti")
+            new = lookup(self.history.where(on_days(days)), keys, KEY, "left_semi", salt=True)
+            self.table.add_batch(batch_id, new)
 
-        sums = self.totals.read(days=days)
+    def result(self) -> DataFrame:
+        measured, sums = self.table.read(), self.totals.merged()
         reported = sums.withColumns({name: zero_to_null(F.col(name)) for name in COUNTS})
-        stored = conform_to_schema(self.history.where(on_days(days)), sums.schema)
-        overlaid = overlay_cells(stored, reported, KEY, [*COUNTS, *seen])
-        self.table.add_batch(batch_id, overlaid.where(F.col("source_rows").isNotNull()), days)
+        cells = [name for name in sums.columns if name not in KEY]
+        return overlay_cells(conform_to_schema(measured, sums.schema), reported, KEY, cells)
 
 
 class MatchedMeasurements(StreamJob):
@@ -62,31 +75,23 @@ class MatchedMeasurements(StreamJob):
         own = fill_missing(feed.select(*KEY, "push_dt", "seq", "impressions"), ["impressions"])
         return union_by_name(own, third_party.select(*KEY, "agency_impressions"))
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        order = (F.col("push_dt").isNull(), *newest_first())
+        return dedup_first(rows, KEY, order, agency_impressions=total("agency_impressions"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def matches(rows: DataFrame) -> DataFrame:
-            order = (F.col("push_dt").isNull(), *newest_first())
-            keys = dedup_first(
-                rows.drop("status"), KEY, order, agency_impressions=total("agency_impressions")
-            )
-            has_own, has_agency = F.col("impressions").isNotNull(), F.col("agency_impressions") != 0
-            status = (
-                F.when(has_own & has_agency, "matched")
-                .when(has_own, "feed_only")
-                .when(has_agency, "agency_only")
-            )
-            return keys.withColumn("status", status)
-
-        self.table.fold(batch_id, batch.where(all_present(KEY)), matches)
+        self.table.add_batch(batch_id, batch.where(all_present(KEY)))
 
     def result(self) -> DataFrame:
-        agency = zero_to_null(F.col("agency_impressions"))
-        measured = self.table.read().dropna(subset=["status"])
+        own, agency = F.col("impressions"), zero_to_null(F.col("agency_impressions"))
+        status = F.when(agency.isNull(), "feed_only").when(own.isNull(), "agency_only")
+        measured = self.table.merged().where(own.isNotNull() | agency.isNotNull())
         return measured.select(
             *KEY,
             "impressions",
             agency.alias("agency_impressions"),
-            "status",
-            (agency - F.col("impressions")).alias("difference"),
+            status.otherwise("matched").alias("status"),
+            (agency - own).alias("difference"),
         )
 
 
@@ -122,14 +127,15 @@ class ArrivalMonitor(StreamJob):
             *totals("agency_impressions"),
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            # A window only ever gains rows, so its newest figures are those with the most.
-            return dedup_first(rows, ["window_start"], [-F.col("row_count")])
+    def merge(self, rows: DataFrame) -> DataFrame:
+        # A window only ever gains rows, so its newest figures are those with the most.
+        return dedup_first(rows, ["window_start"], [-F.col("row_count")])
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
+            # Even a repeated batch has to be computed, or Spark's state would not move on.
             updated = keep(batch.select("*", month_start(F.col("window_start").cast("date"))))
-            self.table.fold(batch_id, updated, newest)
+            self.table.add_batch(batch_id, updated)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month_start")
+        return self.table.merged().drop("month_start")

@@ -3,12 +3,14 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from slotledger.errors import MissingInput
 from slotledger.functions import totals
+from slotledger.plans.schedule import full_schedule
 from slotledger.queries import streams_sql
 from slotledger.queries.audits_sql import UNMATCHED_DELIVERIES
 from slotledger.queries.common import schedule_of
@@ -58,6 +60,12 @@ def disturbed(spark, awkward, tmp_path):
         land(2)
         job = start(make_job(spark, doomed.root))
         assert job.table.note("batch_id") == 2
+        in_pieces = job.result().collect()
+        job.compact()
+        assert_rows(job.result(), in_pieces)
+        for stored in job.tables():
+            assert set(map(len, stored.current().days.values())) == {1}
+            assert stored.note("batch_id") == 2
         return job
 
     return run
@@ -148,3 +156,41 @@ def test_a_table_without_its_checkpoint_is_not_resumed(spark, static, tmp_path):
     job.apply(table(spark, FEED, example.TABLES["delivery_feed"]), 0)
     with pytest.raises(MissingInput, match="checkpoint"):
         job.run(static.stream("delivery_feed"))
+
+
+@pytest.mark.parametrize(
+    "kind", [LatestFigures, LiveExtract, MissedPlacements, OverlaidCounts, MatchedMeasurements]
+)
+def test_a_small_batch_writes_few_rows_however_many_are_stored(spark, tmp_path, kind):
+    def rows(schema, slots: range):
+        cells = {"push_dt": march(5), "dt": march(4), "project_id": 1, "agency_impressions": 1}
+        return table(spark, schema, [cells | {"seq": n, "slot_id": n} for n in slots])
+
+    def written() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    booked = rows(SCHEDULE, range(6000))
+    static, sources = {
+        LatestFigures: ([], [FEED]),
+        LiveExtract: ([full_schedule(booked, booked)], [FEED]),
+        MissedPlacements: ([booked], [FEED]),
+        OverlaidCounts: ([rows(HISTORY, range(6000))], [THIRD_PARTY]),
+        MatchedMeasurements: ([], [FEED, THIRD_PARTY]),
+    }[kind]
+    job = kind(spark, str(tmp_path), *static)
+    job.apply(job.prepare(*(rows(schema, range(5000)) for schema in sources)), 0)
+    stored = written()
+    job.apply(job.prepare(*(rows(schema, range(4950, 5050)) for schema in sources)), 1)
+    assert stored >= 5000 and 100 <= written() - stored <= 150
+
+
+def test_a_running_stream_keeps_the_pieces_of_a_day_bounded(spark, awkward, awkward_dir, tmp_path):
+    for piece in range(5):
+        path = tmp_path / "in" / "delivery_feed.parquet" / f"{piece}.parquet"
+        write_parquet(path, FEED, awkward["delivery_feed"][piece::5])
+    job = LatestFigures(spark, str(tmp_path / "job"))
+    job.max_pieces = 2
+    job.run(Tables(spark, str(tmp_path / "in")).stream("delivery_feed", files_per_batch=1))
+
+    assert all(max(map(len, stored.current().days.values())) <= 2 for stored in job.tables())
+    assert_matches_sql(job.result(), streams_sql.STREAM_FEED_INGEST, awkward_dir)
