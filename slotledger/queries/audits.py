@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotledger.audits import feed, files, history, refresh, schedule
+from slotledger.audits import costs, feed, files, history, refresh, schedule
 from slotledger.plans.refresh import Inputs
 from slotledger.queries.common import REPLACE_DAYS, RUN_DATE, schedule_of, trial_outputs
 from slotledger.sources.csv_files import rejected_lines
@@ -124,6 +124,14 @@ def restatement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.restatement_bridge(tables.history, tables.adjustments, tables.schedule_current)
 
 
+def booked_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the cost that history holds departs from the booked cost, by project and month."""
+    tables = Tables(spark, data_dir)
+    return costs.booked_cost_reconciliation(
+        tables.history, tables.schedule_history, tables.schedule_current, tables.adjustments
+    )
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored lines of all input files, quarantine the bad ones and return them."""
     with workspace(spark) as keep:

@@ -255,3 +255,25 @@ SELECT file_path,
        places <> list_sort(places) AS reordered, data_lines
 FROM compared
 """
+
+BOOKED_COST_RECONCILIATION = f"""
+WITH keys AS (
+    SELECT {KEY} FROM delivery_history
+    UNION SELECT {KEY} FROM schedule_history UNION SELECT {KEY} FROM schedule_current),
+stored AS (
+    SELECT {KEY}, count(*) AS n, coalesce(sum(actual_cost), 0) AS cost
+    FROM delivery_history GROUP BY ALL),
+compared AS (
+    SELECT dt, project_id, n, coalesce(cost, 0) AS stored,
+           coalesce(if(a.planned_cost IS NULL, s.actual_cost, a.actual_cost), 0) AS booked
+    FROM {sql.complete("keys")} LEFT JOIN stored USING ({KEY})
+    LEFT JOIN {sql.first("adjustments", KEY)} a USING ({KEY})
+    LEFT JOIN {sql.first(SCHEDULE, KEY, "NOT is_current, seq")} s USING ({KEY})
+    WHERE dt <= {_LAST_DAY})
+SELECT project_id, {sql.MONTH} AS month_start,
+       CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated'
+            WHEN stored = booked THEN 'agreed' ELSE 'differs' END AS status,
+       count(*) AS key_count, {sql.money("booked")} AS booked_cost,
+       {sql.money("stored")} AS stored_cost, {sql.money("stored - booked")} AS difference
+FROM compared GROUP BY ALL
+"""

@@ -26,6 +26,7 @@ _READERS = {
     "double": float,
     "decimal": Decimal,
     "string": str,
+    "boolean": {"true": True, "false": False}.__getitem__,
 }
 _SPARK_TYPES = {
     "VARCHAR": "string",
