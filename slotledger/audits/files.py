@@ -1,9 +1,12 @@
-"""Checks on the headers of input files."""
+"""Checks on the columns of CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotledger.functions import quoted
+from slotledger.schema import HISTORY, KEY
 from slotledger.sources.csv_files import Formats, file_headers, in_folders, is_data_line, per_folder
+from slotledger.sources.exports import export_headers, read_csv_export
 
 
 def header_drift(lines: DataFrame, formats: Formats) -> DataFrame:
@@ -27,3 +30,15 @@ def header_drift(lines: DataFrame, formats: Formats) -> DataFrame:
         (in_file_order != in_expected_order).alias("reordered"),
         "data_lines",
     )
+
+
+def further_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The key, ``header`` and ``cell_text`` of each filled cell in an export's undeclared columns."""
+    rows = read_csv_export(spark, path)
+    cells = [
+        F.struct(F.lit(header), F.col(quoted(name)).cast("string"))
+        for name, header in zip(rows.columns, export_headers(spark, path), strict=True)
+        if name not in HISTORY.names
+    ]
+    typed = F.array(*cells).cast("array<struct<header: string, cell_text: string>>")
+    return rows.select(*KEY, F.inline(typed)).where(F.isnotnull("cell_text"))

@@ -22,6 +22,7 @@ from slotledger.plans.extract import complete_feed
 from slotledger.plans.refresh import Inputs, daily_refresh
 from slotledger.rules import FILL_FROM, RESET_FROM, RunOptions
 from slotledger.schema import COUNTS, KEY, METRICS, MONEY_TOTAL, PLACEMENT, PRICING
+from slotledger.sources.day_table import DayTable
 from slotledger.sources.tables import small_table
 
 _LOGGED = ("actual_cost", "impressions", "agency_impressions")
@@ -69,6 +70,17 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     return _log(copies, gained != 0, lambda name: gained * F.col(name))
 
 
+def version_change_log(table: DayTable, before: int, after: int) -> DataFrame:
+    """The `change_log` between two stored versions, in either order; `MissingInput` without one.
+
+    Days that both hold in the same files are not read.
+    """
+    old, new = table.version(before).days, table.version(after).days
+    days = {day for day in {*old, *new} if old.get(day) != new.get(day)}
+    numbers = F.lit(before).alias("from_version"), F.lit(after).alias("to_version")
+    return change_log(table.read(before, days), table.read(after, days)).select(*numbers, "*")
+
+
 def refresh_change_log(inputs: Inputs, run_date: date, options: RunOptions) -> DataFrame:
     """The `change_log` between history and what a daily run makes of it.
 

@@ -6,19 +6,28 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import signature
 
+from pyspark.sql import DataFrame
+
+from slotledger.audits.refresh import version_change_log
 from slotledger.errors import LedgerError
-from slotledger.jobs.daily import run_catch_up, run_daily
+from slotledger.jobs import maintenance
+from slotledger.jobs.daily import adopt_history, redo_corrections, run_catch_up, run_daily
 from slotledger.jobs.from_files import migrate_history, run_daily_from_files
 from slotledger.jobs.outputs import Outputs
-from slotledger.plans.layout import ExportLayout
+from slotledger.jobs.timeline import extend_timeline
+from slotledger.plans.layout import LayoutTables
 from slotledger.queries.catalog import catalog
 from slotledger.queries.common import schedule_of
 from slotledger.rules import OnGap, OnOverlap, RunOptions
-from slotledger.schema import HEADERS
 from slotledger.session import build_session
 from slotledger.sources.exports import write_table
 from slotledger.sources.files import Files
-from slotledger.sources.sheets import COLUMNS_SHEET, read_layout_sheets, read_project_sheet
+from slotledger.sources.sheets import (
+    COLUMNS_SHEET,
+    mistyped_projects,
+    read_layout_sheets,
+    read_project_sheet,
+)
 from slotledger.sources.tables import Tables
 from slotledger.sources.working_folder import FEED_NAME, WorkingFolder
 from slotledger.streaming import feed, measurements
@@ -58,15 +67,14 @@ def _tables(folder: str) -> Tables:
 
 
 def _options(args: Namespace) -> RunOptions:
-    return RunOptions(args.on_overlap, args.on_gap, args.strict)
+    return RunOptions(args.on_overlap, args.on_gap, args.strict, schedule_columns=(*args.attach,))
 
 
-def _layout(folder: str) -> ExportLayout:
+def _layout(folder: str) -> LayoutTables:
     tables = _tables(folder)
     if Files(tables.spark, folder).exists(f"{folder}/{COLUMNS_SHEET}"):
-        sheets = read_layout_sheets(tables.spark, folder)
-        return ExportLayout.from_tables(*sheets).under_headers(HEADERS)
-    return ExportLayout.from_tables(tables.rename_map, tables.export_columns)
+        return LayoutTables(*read_layout_sheets(tables.spark, folder), by_header=True)
+    return LayoutTables(tables.rename_map, tables.export_columns)
 
 
 def _outputs(args: Namespace) -> Outputs:
@@ -82,16 +90,73 @@ def _run(args: Namespace) -> None:
 
 def _catch_up(args: Namespace) -> None:
     """Apply all waiting pushes in date order."""
-    tables, options = _tables(args.inputs), RunOptions(OnOverlap.REPLACE, args.on_gap, args.strict)
-    run_catch_up(tables, Outputs(tables.spark, args.output), options, args.until)
+    run_catch_up(_tables(args.inputs), _outputs(args), _options(args), args.until)
 
 
 def _run_files(args: Namespace) -> None:
     """Apply one day's push from a working folder of GBK CSV files."""
     spark = build_session()
     folder = WorkingFolder(spark, args.folder, args.feed_name)
-    projects = read_project_sheet(spark, args.projects)
-    run_daily_from_files(folder, projects, _outputs(args), args.run_date, _options(args))
+    projects, outputs = read_project_sheet(spark, args.projects), _outputs(args)
+    keeping = {"keep_further_columns": args.keep_columns}
+    left_out = run_daily_from_files(folder, projects, outputs, args.run_date, _options(args), **keeping)
+    outputs.quarantine("projects", mistyped_projects(spark, args.projects), args.run_date)
+    for name, headers in left_out.items():
+        print(f"slotledger: columns of {name} left out: {', '.join(headers)}", file=sys.stderr)
+
+
+def _stored(args: Namespace) -> tuple[Tables, Outputs]:
+    tables = _tables(args.inputs)
+    outputs = Outputs(tables.spark, args.output)
+    adopt_history(tables, outputs)
+    return tables, outputs
+
+
+def _correct(args: Namespace) -> None:
+    """Redo cost corrections, third-party counts and the report, without a push."""
+    redo_corrections(*_stored(args), RunOptions(strict=args.strict))
+
+
+def _overlay(args: Namespace) -> None:
+    """Bring only the third-party counts up to date, and show the days that changed."""
+    tables, outputs = _stored(args)
+    _deliver(maintenance.overlay_changed_days(outputs.history, tables.third_party), None)
+
+
+def _append(args: Namespace) -> None:
+    """Append one push as it is, without enrichment."""
+    tables, outputs = _stored(args)
+    options = RunOptions(args.on_overlap, args.on_gap)
+    maintenance.append_push(outputs.history, tables.push(args.run_date), options)
+
+
+def _upsert(args: Namespace) -> None:
+    """Merge one push into history key by key, instead of replacing its days."""
+    tables, outputs = _stored(args)
+    maintenance.upsert_feed(outputs.history, tables.push(args.run_date))
+
+
+def _repair(args: Namespace) -> None:
+    """Backfill history rows that have no schedule attributes."""
+    tables, outputs = _stored(args)
+    maintenance.repair_history(outputs.history, outputs.history.read(), schedule_of(tables))
+
+
+def _deduplicate(args: Namespace) -> None:
+    """Leave one history row per key, and quarantine the others."""
+    maintenance.deduplicate_history(Outputs(build_session(), args.output))
+
+
+def _compare(args: Namespace) -> None:
+    """List the keys that differ between two versions of history."""
+    history = Outputs(build_session(), args.output).history
+    _deliver(version_change_log(history, args.before, args.after), args.save)
+
+
+def _timeline(args: Namespace) -> None:
+    """Fold the versions of history that are not yet in the timeline into it."""
+    outputs = Outputs(build_session(), args.output)
+    extend_timeline(outputs.timeline, outputs.history)
 
 
 def _migrate(args: Namespace) -> None:
@@ -105,20 +170,27 @@ def _stream(args: Namespace) -> None:
     tables = _tables(args.inputs)
     sources, set_up = _STREAMS[args.name]
     streams = [tables.stream(source, args.files_per_batch) for source in sources]
-    set_up(tables, args.output).run(*streams, interval=args.interval)
+    job = set_up(tables, args.output).run(*streams, interval=args.interval)
+    if args.compact:
+        job.compact()
+    if args.save:
+        write_table(job.result(), args.save)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        write_table(result, path)
+    else:
+        result.show(truncate=40)
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query, and show or store its result."""
     query = catalog()[args.name]
     dates = [args.date] if args.date else []
-    if dates and len(signature(query).parameters) < 3:
-        raise LedgerError(f"{args.name} takes no date")
-    result = query(build_session(), args.inputs, *dates)
-    if args.output:
-        write_table(result, args.output)
-    else:
-        result.show(truncate=40)
+    if len(signature(query).parameters) != 2 + len(dates):
+        raise LedgerError(f"{args.name} {'takes no' if dates else 'needs a'} --date")
+    _deliver(query(build_session(), args.inputs, *dates), args.output)
 
 
 def _list(args: Namespace) -> None:
@@ -150,26 +222,47 @@ def _parser() -> ArgumentParser:
 
     files = command("run-files", _run_files, "--folder", "--projects", "--output")
     files.add_argument("--feed-name", default=FEED_NAME, help="default: %(default)s")
-
-    for daily in (run, files):
-        daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-        daily.add_argument("--on-overlap", choices=list(map(str, OnOverlap)), default="cancel")
-        daily.add_argument("--layout", help="folder with rename_map and export_columns")
-        daily.add_argument("--skip-rows", type=int, default=0, help="leading feed rows to omit")
+    files.add_argument("--keep-columns", action="store_true", help="carry undeclared columns along")
 
     catch_up = command("catch-up", _catch_up, "--inputs", "--output")
     catch_up.add_argument("--until", type=date.fromisoformat, help="last run date to apply")
-
-    for job, on_gap in ((run, "cancel"), (files, "cancel"), (catch_up, "continue")):
+    catch_up.set_defaults(on_overlap=OnOverlap.REPLACE)
+
+    correct = command("correct", _correct, "--inputs", "--output")
+    append = command("append", _append, "--inputs", "--output")
+    upsert = command("upsert", _upsert, "--inputs", "--output")
+
+    for job in (run, files, append, upsert):
+        job.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    for job in (run, files, append):
+        job.add_argument("--on-overlap", choices=list(map(str, OnOverlap)), default="cancel")
+    for job in (run, files, append, catch_up):
+        on_gap = "continue" if job is catch_up else "cancel"
         job.add_argument("--on-gap", choices=list(map(str, OnGap)), default=on_gap)
+    for job in (run, files, catch_up):
+        job.add_argument("--layout", help="folder with rename_map and export_columns")
+        job.add_argument("--skip-rows", type=int, default=0, help="leading feed rows to omit")
+        job.add_argument("--attach", nargs="+", default=[], help="further schedule columns")
+    for job in (run, files, catch_up, correct):
         job.add_argument("--strict", action="store_true", help="stop on an unreadable estimate")
 
+    command("overlay", _overlay, "--inputs", "--output")
+    command("repair", _repair, "--inputs", "--output")
+    command("deduplicate", _deduplicate, "--output")
+    command("timeline", _timeline, "--output")
     command("migrate", _migrate, "--folder", "--output")
 
+    compare = command("compare", _compare, "--output")
+    compare.add_argument("before", type=int, help="version number")
+    compare.add_argument("after", type=int, help="version number")
+
     stream = command("stream", _stream, "--inputs", "--output")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--compact", action="store_true", help="then rewrite each day in one piece")
+    for job in (compare, stream):
+        job.add_argument("--save", help="store the result here as Parquet")
 
     query = command("query", _query, "--inputs")
     query.add_argument("name", choices=catalog(), metavar="name")

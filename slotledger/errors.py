@@ -23,3 +23,7 @@ class InvalidLayout(LedgerError):
 
 class WriteConflict(LedgerError):
     """An output cannot be published without clobbering something that another party wrote."""
+
+
+class UnreadableFiles(LedgerError):
+    """An input folder holds files that Spark would pass over or cannot open, for their names."""

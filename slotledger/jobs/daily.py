@@ -1,33 +1,36 @@
-"""The daily run over Parquet inputs, and working off a backlog of such runs.
+"""The daily run over Parquet inputs, a backlog of such runs, and their corrections alone.
 
-Both start from the current version under the output folder or, before there is one, from the input
+All start from the current version under the output folder or, before there is one, from the input
 table ``delivery_history``, which is never written to. Every version records the run date that made
-it, and the report records the version that it shows. A job that is started again reads these notes
-and does only what is left.
+it, and the report records the version and the projects that it shows. A job that is started again
+reads these notes and does only what is left.
 """
 
 from datetime import date
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.errors import MissingInput
+from slotledger.functions import day_literal, on_days
+from slotledger.jobs.maintenance import rewrite_days
 from slotledger.jobs.outputs import Outputs
-from slotledger.operators import conform_to_schema, distinct_days, distinct_keys
+from slotledger.operators import changed_rows, conform_to_schema, distinct_days, distinct_keys
 from slotledger.plans.backlog import Pushes, backlog_extracts, push_days
 from slotledger.plans.continuity import Continuity
 from slotledger.plans.corrections import apply_corrections
-from slotledger.plans.extract import set_aside
+from slotledger.plans.extract import daily_extract, set_aside
 from slotledger.plans.refresh import Inputs, Refresh, StoredDays, daily_refresh
-from slotledger.plans.report import active_report
+from slotledger.plans.report import active_checksum, active_report
 from slotledger.plans.settled import DayChecksums
 from slotledger.rules import OnGap, OnOverlap, RunOptions
-from slotledger.schema import KEY
+from slotledger.schema import COUNTS, KEY, PRICING
 from slotledger.session import together
 from slotledger.sources.day_table import DayTable, Draft
 from slotledger.sources.exports import export_note
-from slotledger.sources.scratch import Keep, workspace
+from slotledger.sources.scratch import Keep, materialize, workspace
 from slotledger.sources.tables import Tables
 
 
@@ -67,35 +70,57 @@ def run_catch_up(
     outputs: Outputs,
     options: RunOptions = RunOptions(OnOverlap.REPLACE, OnGap.CONTINUE),
     until: date | None = None,
-) -> None:
-    """Apply, in date order, every push after the last applied one, up to ``until`` if given.
+) -> DataFrame:
+    """Apply, in date order, every push that has not been applied, up to ``until`` if given.
+
+    If earlier runs skipped a push, the pushes after it are applied again, so that the newest figures
+    win; the extracts that they already have are left as they are.
 
-    Each push replaces the days that it holds and gets a history version of its own, which records
-    how the push related to the history before it. The report is written once, at the end; no
-    extracts are exported.
+    Each push replaces the days that it holds, has its extract exported, and then gets a history
+    version of its own, which records how the push related to the history before it. The report is
+    written once, at the end. Returns the rows that the pushes appended, by ``push_dt``.
     """
     if options.on_overlap is not OnOverlap.REPLACE:
         raise ValueError("a backlog can only be worked off by replacing overlapping days")
-    table = outputs.history
-    base = table.current_number()
-    waiting = tables.feed
-    if applied := applied_run_dates(table):
-        waiting = waiting.where(F.col("push_dt") > max(applied))
-    if until:
-        waiting = waiting.where(F.col("push_dt") <= until)
-
-    if pushes := push_days(waiting):
-        inputs = Inputs.from_tables(tables, waiting, current_history(tables, outputs))
-        stored_days = distinct_days(inputs.history)
-        first = Continuity.between(stored_days, pushes[min(pushes)])
-        inputs.check(first, options)
-        with workspace(tables.spark) as keep:
-            drafts = _draft_backlog(outputs, inputs, pushes, first, options, keep)
-        for (run_date, days), draft in zip(pushes.items(), drafts, strict=True):
-            continuity = Continuity.between(stored_days, days)
-            continuity.enforce(options)
-            version = table.commit(draft, base, _note(run_date, continuity))
-            base, stored_days = version.number, version.days
+    base, applied = outputs.history.current_number(), applied_run_dates(outputs.history)
+    pushes = push_days(tables.feed.where(F.col("push_dt") <= day_literal(until or date.max)))
+    start = min(pushes.keys() - applied, default=None)
+    waiting = {run_date: days for run_date, days in pushes.items() if start and run_date >= start}
+
+    history = current_history(tables, outputs)
+    inputs = Inputs.from_tables(tables, _of_push(tables.feed, *waiting), history, options)
+    if waiting:
+        extracts = _apply_backlog(outputs, inputs, waiting, options, base)
+    else:
+        extracts = daily_extract(inputs.feed.drop("seq"), inputs.schedule(options))
+    _publish_report(tables, outputs, options)
+    return extracts
+
+
+def redo_corrections(tables: Tables, outputs: Outputs, options: RunOptions = RunOptions()) -> None:
+    """Bring costs, third-party counts and the report up to date, without loading a push.
+
+    Only the days that change are rewritten. If none does, no version is published, and the report is
+    replaced only if the active projects have changed.
+    """
+    base = adopt_history(tables, outputs).current()
+    inputs = Inputs.from_tables(tables, None, outputs.history.read(base.number))
+    inputs.check(Continuity.between(base.days, ()), options)
+    settled = DayChecksums.of(inputs, options).still_settled(base.note.get("settled", {}))
+
+    def corrected(days: set[date | None], rows: DataFrame) -> DataFrame:
+        return apply_corrections(rows, inputs.corrections(days), options.reset_from)
+
+    doubtful = base.days.keys() - settled
+    stored = outputs.history.read(base.number, doubtful)
+    days, _ = together(
+        tables.spark,
+        lambda: distinct_days(changed_rows(stored, PRICING + COUNTS, partial(corrected, doubtful))),
+        lambda: outputs.quarantine("estimates", inputs.unreadable_estimates()),
+    )
+    if days:
+        rows = corrected(days, outputs.history.read(base.number, days))
+        rewrite_days(outputs.history, base.number, rows, days)
     _publish_report(tables, outputs, options)
 
 
@@ -104,14 +129,58 @@ def current_history(tables: Tables, outputs: Outputs) -> DataFrame:
     return outputs.history.read() if outputs.history.current_number() else tables.history
 
 
+def adopt_history(tables: Tables, outputs: Outputs) -> DayTable:
+    """The stored history; if there is none yet, the input table becomes its first version."""
+    if not outputs.history.current_number():
+        outputs.history.commit(outputs.history.draft(tables.history), 0)
+    return outputs.history
+
+
 def applied_run_dates(history: DayTable) -> set[date]:
-    """The run dates that have a published version."""
+    """The run dates that have a version, unless an older push has been applied over them since."""
+    applied: set[date] = set()
+    for run_date in _recorded_run_dates(history):
+        applied = {earlier for earlier in applied if earlier < run_date} | {run_date}
+    return applied
+
+
+def _recorded_run_dates(history: DayTable) -> list[date]:
     notes = (version.note for version in history.versions())
-    return {date.fromisoformat(note["run_date"]) for note in notes if "run_date" in note}
+    return [date.fromisoformat(note["run_date"]) for note in notes if "run_date" in note]
+
 
+def _note(run_date: date, continuity: Continuity, settled: dict[str, str]) -> dict[str, Any]:
+    return {"run_date": run_date.isoformat(), "continuity": continuity.status, "settled": settled}
 
-def _note(run_date: date, continuity: Continuity) -> dict[str, str]:
-    return {"run_date": run_date.isoformat(), "continuity": continuity.status}
+
+def _of_push(rows: DataFrame, *run_dates: date) -> DataFrame:
+    return rows.where(on_days(run_dates, "push_dt"))
+
+
+def _apply_backlog(
+    outputs: Outputs, inputs: Inputs, pushes: Pushes, options: RunOptions, base: int
+) -> DataFrame:
+    table, stored_days = outputs.history, distinct_days(inputs.history)
+    first = Continuity.between(stored_days, pushes[min(pushes)])
+    inputs.check(first, options)
+    with workspace(outputs.spark) as keep:
+        extracts = materialize(backlog_extracts(inputs, pushes, options, keep))
+        drafts, checksums = together(
+            outputs.spark,
+            lambda: _draft_backlog(outputs, inputs, pushes, extracts, first, options, keep),
+            lambda: DayChecksums.of(inputs, options),
+        )
+    exported = _recorded_run_dates(table)
+    for (run_date, days), draft in zip(pushes.items(), drafts, strict=True):
+        continuity = Continuity.between(stored_days, days)
+        continuity.enforce(options)
+        if run_date not in exported:
+            own = (_of_push(rows, run_date).drop("push_dt") for rows in (extracts, inputs.feed))
+            outputs.write_extract(*own, run_date)
+        settled = checksums.record(continuity.settled_days(run_date, options))
+        version = table.commit(draft, base, _note(run_date, continuity, settled))
+        base, stored_days = version.number, version.days
+    return extracts
 
 
 def _apply_push(
@@ -122,7 +191,7 @@ def _apply_push(
     if push.isEmpty():
         raise MissingInput(f"the feed has no push for {run_date}")
     base = table.current()
-    inputs = Inputs.from_tables(tables, push, current_history(tables, outputs))
+    inputs = Inputs.from_tables(tables, push, current_history(tables, outputs), options)
     checksums = cache(lambda: DayChecksums.of(inputs, options))
     stored = None
     if base:
@@ -136,11 +205,10 @@ def _apply_push(
         draft, settled, _ = together(
             tables.spark,
             lambda: _draft_history(table, run),
-            lambda: checksums().record(run.settled_days()),
+            lambda: checksums().record(run.continuity.settled_days(run_date, options)),
             lambda: outputs.write_batch(run),
         )
-    note = {**_note(run_date, run.continuity), "settled": settled}
-    table.commit(draft, base.number if base else 0, note)
+    table.commit(draft, base.number if base else 0, _note(run_date, run.continuity, settled))
 
 
 def _draft_history(table: DayTable, run: Refresh) -> Draft:
@@ -155,6 +223,7 @@ def _draft_backlog(
     outputs: Outputs,
     inputs: Inputs,
     pushes: Pushes,
+    extracts: DataFrame,
     first_continuity: Continuity,
     options: RunOptions,
     keep: Keep,
@@ -165,20 +234,19 @@ def _draft_backlog(
     """
     spark, table = outputs.spark, outputs.history
     first, *later = pushes
-    extracts = keep(backlog_extracts(inputs, pushes, options, keep))
 
     def draft_first() -> Draft:
-        extract = extracts.where(F.col("push_dt") == first)
+        extract = _of_push(extracts, first)
         return _draft_history(table, Refresh(inputs, first, options, first_continuity, extract))
 
     def draft_later() -> list[Draft]:
-        rows = extracts.where(F.col("push_dt") > first)
+        rows = _of_push(extracts, *later)
         corrections = inputs.corrections(distinct_days(rows))
         corrected = apply_corrections(rows, corrections, options.reset_from)
         corrected = keep(corrected.sortWithinPartitions("push_dt"))
 
         def draft(run_date: date) -> Draft:
-            own = corrected.where(F.col("push_dt") == run_date)
+            own = _of_push(corrected, run_date)
             return table.draft(conform_to_schema(own, inputs.history.schema), pushes[run_date])
 
         return together(spark, *(partial(draft, run_date) for run_date in later))
@@ -186,7 +254,7 @@ def _draft_backlog(
     def quarantine() -> None:
         unused = keep(set_aside(inputs.feed, distinct_keys(extracts, KEY)))
         for run_date in pushes:
-            outputs.quarantine("feed_rows", unused.where(F.col("push_dt") == run_date), run_date)
+            outputs.quarantine("feed_rows", _of_push(unused, run_date), run_date)
         outputs.quarantine("estimates", inputs.unreadable_estimates(), max(pushes))
 
     head, tail, _ = together(spark, draft_first, draft_later, quarantine)
@@ -194,7 +262,10 @@ def _draft_backlog(
 
 
 def _publish_report(tables: Tables, outputs: Outputs, options: RunOptions) -> None:
-    note = {"history_version": outputs.history.current_number()}
+    note = {
+        "history_version": outputs.history.current_number(),
+        "active_projects": active_checksum(tables.projects, options.active_statuses),
+    }
     if export_note(outputs.spark, outputs.report_path) != note:
         history = current_history(tables, outputs)
         outputs.write_report(active_report(history, tables.projects, options.active_statuses), note)

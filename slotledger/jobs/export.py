@@ -1,5 +1,6 @@
 """Exporting the extract in the layout that a recipient asked for, with control totals."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,9 @@ def export_extract(
     ``row_count``, ``filled_cells`` and for amounts their ``total``. A faulty layout writes nothing:
     all figures are then null, as is the source of each name that is missing or ambiguous.
     """
-    spark, layout = outputs.spark, outputs.layout
+    spark, layout = outputs.spark, outputs.layout.for_columns(extract.columns, outputs.headers)
     if layout.columns and not layout.problems(extract.columns):
-        path = outputs.write_extract(extract, push, run_date)
+        path = replace(outputs, layout=layout).write_extract(extract, push, run_date)
         written = read_csv_export(spark, path)
         figures = written.agg(F.array(*map(_figures, written.schema)).alias("columns"))
         figures = figures.select(F.inline("columns"))

@@ -1,18 +1,30 @@
 """Changes to a stored history outside the daily run. Each rewrites only the days it changes."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions import on_days, total
-from slotledger.operators import changed_rows, distinct_days, union_by_name
+from slotledger.functions import all_present, on_days, total
+from slotledger.jobs.outputs import Outputs
+from slotledger.operators import by_key, changed_rows, distinct_days, union_by_name
 from slotledger.plans.continuity import Continuity
 from slotledger.plans.corrections import reconcile_third_party
 from slotledger.plans.extract import delivered
-from slotledger.plans.merges import repair_attributes
+from slotledger.plans.merges import repair_attributes, settle_repeats, upsert_by_key
 from slotledger.rules import RunOptions
-from slotledger.schema import COUNTS
+from slotledger.schema import COUNTS, KEY
 from slotledger.sources.day_table import DayTable
-from slotledger.sources.scratch import materialize
+from slotledger.sources.scratch import materialize, workspace
+
+
+def rewrite_days(table: DayTable, base: int, rows: DataFrame, days: Collection[date | None]) -> None:
+    """Replace ``days`` of version ``base`` by ``rows``. The other days stay settled, if they were."""
+    names = {day.isoformat() for day in days if day}
+    settled = table.version(base).note.get("settled", {})
+    note = {"settled": {day: signature for day, signature in settled.items() if day not in names}}
+    table.replace_days(rows, days, note, base)
 
 
 def append_push(table: DayTable, push: DataFrame, options: RunOptions = RunOptions()) -> Continuity:
@@ -41,7 +53,7 @@ def overlay_changed_days(table: DayTable, third_party: DataFrame) -> DataFrame:
 
     if days := distinct_days(summary):
         overlaid = reconcile_third_party(table.read(base, days), third_party.where(on_days(days)))
-        table.replace_days(overlaid, days, base=base)
+        rewrite_days(table, base, overlaid, days)
     return summary
 
 
@@ -55,5 +67,31 @@ def repair_history(table: DayTable, history: DataFrame, schedule: DataFrame) ->
     if not base:
         table.commit(table.draft(union_by_name(others, repaired)), base)
     elif days := distinct_days(repaired):
-        table.replace_days(union_by_name(others.where(on_days(days)), repaired), days, base=base)
+        rewrite_days(table, base, union_by_name(others.where(on_days(days)), repaired), days)
     return repaired
+
+
+def upsert_feed(table: DayTable, feed: DataFrame) -> None:
+    """Merge feed rows into the table key by key, as `upsert_by_key` does."""
+    base = table.current_number()
+    if days := distinct_days(feed.where(all_present(KEY))):
+        rewrite_days(table, base, upsert_by_key(table.read(base, days), feed), days)
+
+
+def deduplicate_history(outputs: Outputs) -> DataFrame:
+    """Leave one row per complete key, as `settle_repeats` chooses; quarantine and return the others.
+
+    They are quarantined first, under the version that they come from, so no stop can lose them. A
+    history without repeated keys gets no new version.
+    """
+    table = outputs.history
+    base = table.current_number()
+    rows_per_key = by_key(table.read(base).where(all_present(KEY)), KEY).count()
+    days = distinct_days(rows_per_key.where("count > 1"))
+    with workspace(outputs.spark) as keep:
+        judged = keep(settle_repeats(table.read(base, days), keep))
+        stays = F.col("outcome").isin("kept", "unkeyed")
+        set_aside = outputs.quarantine(f"repeats_of_version_{base}", judged.where(~stays))
+        if days:
+            rewrite_days(table, base, judged.where(stays), days)
+    return set_aside

@@ -3,13 +3,14 @@
 ::
 
     history/                     every version of history (a `DayTable`)
+    timeline/                    those versions folded into rows with validity ranges, if asked for
     merge_<date>/                the day's extract, as GBK CSV
     report/                      the rows of active projects, as GBK CSV
     quarantine/<what>_<date>/    whatever a run could not use, as Parquet
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import Any
@@ -17,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.operators import skip_leading_rows
-from slotledger.plans.layout import ExportLayout
+from slotledger.plans.layout import ExportLayout, LayoutTables
 from slotledger.plans.refresh import Refresh
 from slotledger.schema import HEADERS, KEY
 from slotledger.session import together
@@ -35,17 +36,23 @@ class Outputs:
         layout: The extract's columns; by default all of them, under the usual Chinese headers.
         skip_rows: How many leading feed rows, such as a row of totals, to leave out of the extract.
             History is not affected.
+        headers: What the columns are called in exported files.
     """
 
     spark: SparkSession
     root: str
-    layout: ExportLayout | None = None
+    layout: ExportLayout | LayoutTables | None = None
     skip_rows: int = 0
+    headers: Mapping[str, str] = field(default_factory=HEADERS.copy)
 
     @cached_property
     def history(self) -> DayTable:
         return DayTable(self.spark, f"{self.root}/history")
 
+    @cached_property
+    def timeline(self) -> DayTable:
+        return DayTable(self.spark, f"{self.root}/timeline")
+
     @property
     def report_path(self) -> str:
         return f"{self.root}/report"
@@ -64,9 +71,10 @@ class Outputs:
     def write_extract(self, extract: DataFrame, feed: DataFrame, run_date: date) -> str:
         """Export the extract made from ``feed``, replacing an earlier export of the same date."""
         rows = skip_leading_rows(extract, self.skip_rows, source=feed, keys=KEY)
-        headers = HEADERS
+        headers = self.headers
         if self.layout:
-            rows, headers = self.layout.select(rows), self.layout.renames
+            layout = self.layout.for_columns(rows.columns, headers)
+            rows, headers = layout.select(rows), layout.renames
         return write_csv(rows, self.extract_path(run_date), headers=headers)
 
     def write_batch(self, run: Refresh) -> None:
@@ -80,4 +88,4 @@ class Outputs:
 
     def write_report(self, report: DataFrame, note: Mapping[str, Any] | None = None) -> str:
         """Export the report under Chinese headers, replacing the earlier one."""
-        return write_csv(report, self.report_path, headers=HEADERS, note=note)
+        return write_csv(report, self.report_path, headers=self.headers, note=note)

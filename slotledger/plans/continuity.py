@@ -78,6 +78,11 @@ class Continuity:
         """The days that the batch gives up."""
         return self.shared_days - self.replaced_days(options)
 
+    def settled_days(self, run_date: date, options: RunOptions) -> set[date]:
+        """The days that a run leaves filled in and corrected; a kept day is not filled in."""
+        days = (self.history_days | self.feed_days) - self.kept_days(options)
+        return {day for day in days if day < run_date}
+
     def admit(self, batch: DataFrame, options: RunOptions) -> DataFrame:
         """The rows of ``batch`` that may be appended. Days are kept or replaced as a whole."""
         self.enforce(options)

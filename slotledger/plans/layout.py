@@ -1,23 +1,43 @@
 """The names and order of the columns in the exported extract."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotledger.errors import InvalidLayout
 from slotledger.operators import select_columns
 
-# The width of a spreadsheet, which is where exports end up. A longer layout table is a mistake.
-_MAX_COLUMNS = 16_384
 
+@dataclass(frozen=True)
+class LayoutTables:
+    """A layout as a team keeps it: in two tables of any length.
+
+    They call columns by their names or, if ``by_header``, by their usual headers.
+    """
+
+    rename_map: DataFrame
+    export_columns: DataFrame
+    by_header: bool = False
+
+    def for_columns(self, available: Sequence[str], headers: Mapping[str, str]) -> "ExportLayout":
+        """Reduce the tables, in Spark, to what concerns the ``available`` columns.
+
+        If a source is mapped twice, the later row wins. The result is bounded by the number of
+        columns: of the names that make a layout faulty, it keeps only enough to show that.
+        """
+        known_as = {name: headers.get(name, name) if self.by_header else name for name in available}
+        sources = F.col("source_name").isin(*known_as.values())
+        mapped = self.rename_map.where(sources & F.isnotnull("export_name")).groupBy("source_name")
+        latest = dict(mapped.agg(F.max_by("export_name", "row_no")).collect())
+        renames = {name: latest.get(source, source) for name, source in known_as.items()}
 
-def _sheet(table: DataFrame, *columns: str) -> list[tuple]:
-    rows = table.select(*columns).dropna().take(_MAX_COLUMNS + 1)
-    if len(rows) > _MAX_COLUMNS:
-        raise InvalidLayout(f"a layout table may have at most {_MAX_COLUMNS} rows")
-    return sorted(map(tuple, rows))
+        name, entry = F.col("export_name"), F.struct("col_no", "export_name")
+        groups = self.export_columns.dropna().groupBy(F.when(name.isin(*renames.values()), name))
+        ends = {end for _, *both in groups.agg(F.min(entry), F.max(entry)).collect() for end in both}
+        return ExportLayout(renames, [name for _, name in sorted(ends)])
 
 
 @dataclass(frozen=True)
@@ -27,17 +47,9 @@ class ExportLayout:
     renames: Mapping[str, str]
     columns: Sequence[str]
 
-    @classmethod
-    def from_tables(cls, rename_map: DataFrame, export_columns: DataFrame) -> Self:
-        """Read the two layout tables. If a source is mapped twice, the later row wins."""
-        renames = _sheet(rename_map, "row_no", "source_name", "export_name")
-        columns = _sheet(export_columns, "col_no", "export_name")
-        return cls({source: name for _, source, name in renames}, [name for _, name in columns])
-
-    def under_headers(self, headers: Mapping[str, str]) -> Self:
-        """The layout for tables whose columns it calls by ``headers``, not by their own names."""
-        renames = {name: self.renames.get(header, header) for name, header in headers.items()}
-        return replace(self, renames={**self.renames, **renames})
+    def for_columns(self, available: Sequence[str], headers: Mapping[str, str]) -> Self:
+        """A layout that is given outright needs no reducing."""
+        return self
 
     def source_of(self, name: str, available: Sequence[str]) -> str | None:
         """The column that is called ``name`` after renaming; ``None`` if none is, or several."""

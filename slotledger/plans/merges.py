@@ -1,10 +1,11 @@
 """Ways to mend history other than by whole days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions import all_present, on_days, without_nan
+from slotledger.functions import all_present, on_days, quoted, without_nan
 from slotledger.operators import (
+    by_key,
     conform_to_schema,
     dedup_first,
     distinct_days,
@@ -19,7 +20,7 @@ from slotledger.operators import (
 )
 from slotledger.plans.extract import feed_metrics, newest_first
 from slotledger.plans.schedule import attach_schedule
-from slotledger.schema import ESTIMATES, KEY
+from slotledger.schema import ESTIMATES, KEY, METRICS
 from slotledger.sources.scratch import Keep, materialize
 
 
@@ -60,3 +61,34 @@ def repair_attributes(
     repaired, unknown = split_unmatched(keep(attach_schedule(bare, schedule)), "matched")
     others = union_by_name(history.where(~is_bare), unknown.select("_stored.*"))
     return conform_to_schema(repaired, history.schema), others
+
+
+def settle_repeats(history: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Give each row an ``outcome``, so that one row of every complete key is ``kept``.
+
+    That is the one recorded last, then the one with the most impressions, the most clicks, and the
+    largest value in each other column; null ranks lowest and NaN just above it. The key's other rows
+    are a ``copy`` of it or ``superseded``. Rows with an incomplete key are ``unkeyed``.
+    """
+
+    def ranks(name: str) -> list[Column]:
+        cell = F.col(quoted(name))
+        return [without_nan(cell), cell.isNotNull()] if name in ESTIMATES else [cell]
+
+    order = [name for name in dict.fromkeys(["stat_dt", *METRICS, *history.columns]) if name not in KEY]
+    cells = F.struct(*map(quoted, order))
+    # A stored number tells copies apart, without gathering a key's rows in one task.
+    rows = keep(history.withColumn("_row", F.monotonically_increasing_id()))
+    best = F.max_by(
+        F.struct("_row", cells.alias("cells")),
+        F.struct(*(rank for name in order for rank in ranks(name)), "_row"),
+    )
+    keys = by_key(rows.where(all_present(KEY)), KEY).agg(F.when(F.count("*") > 1, best).alias("_best"))
+    outcome = (
+        F.when(~all_present(KEY), "unkeyed")
+        .when(F.isnull("_best") | (F.col("_row") == F.col("_best._row")), "kept")
+        .when(cells == F.col("_best.cells"), "copy")
+        .otherwise("superseded")
+    )
+    judged = lookup(rows, keys.where(F.isnotnull("_best")), KEY, salt=True)
+    return judged.withColumn("outcome", outcome).drop("_row", "_best")

@@ -15,16 +15,16 @@ from slotledger.plans.estimates import require_readable, unreadable_estimates
 from slotledger.plans.extract import complete_feed, daily_extract, set_aside
 from slotledger.plans.schedule import full_schedule
 from slotledger.rules import RunOptions
-from slotledger.schema import COUNTS, PRICING
+from slotledger.schema import COUNTS, PRICING, SCHEDULE
 from slotledger.sources.scratch import Keep, materialize
 from slotledger.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a run reads. See `slotledger.schema` for the columns."""
+    """What a run reads. See `slotledger.schema` for the columns. Corrections need no ``feed``."""
 
-    feed: DataFrame
+    feed: DataFrame | None
     history: DataFrame
     schedule_history: DataFrame
     schedule_current: DataFrame
@@ -32,13 +32,20 @@ class Inputs:
     third_party: DataFrame
 
     @classmethod
-    def from_tables(cls, tables: Tables, feed: DataFrame, history: DataFrame) -> Self:
+    def from_tables(
+        cls,
+        tables: Tables,
+        feed: DataFrame | None,
+        history: DataFrame,
+        options: RunOptions = RunOptions(),
+    ) -> Self:
         """The given feed rows and history, with the other inputs taken whole from ``tables``."""
+        undeclared = not set(options.schedule_columns) <= set(SCHEDULE.names)
         return cls(
             feed,
             history,
-            tables.schedule_history,
-            tables.schedule_current,
+            tables.read("schedule_history", all_columns=undeclared),
+            tables.read("schedule_current", all_columns=undeclared),
             tables.adjustments,
             tables.third_party,
         )
@@ -123,12 +130,6 @@ class Refresh:
         days = distinct_days(union_by_name(corrected.select("dt"), appended.select("dt")))
         return days | self.continuity.replaced_days(self.options)
 
-    def settled_days(self) -> set[date]:
-        """The days that this run leaves filled in and corrected; a kept day is not filled in."""
-        continuity = self.continuity
-        days = (continuity.history_days | continuity.feed_days) - continuity.kept_days(self.options)
-        return {day for day in days if day < self.run_date}
-
     def _corrected(self, rows: DataFrame, days: Collection[date | None] | None) -> DataFrame:
         if days is not None:
             rows = rows.where(on_days(days))

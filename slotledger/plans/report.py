@@ -20,6 +20,11 @@ def active_projects(projects: DataFrame, statuses: Sequence[float] = ACTIVE_STAT
     return distinct_keys(projects.where(running & not_stopped), ["project_id"])
 
 
+def active_checksum(projects: DataFrame, statuses: Sequence[float] = ACTIVE_STATUSES) -> int | None:
+    """A number that changes whenever the set of `active_projects` does. Runs a job."""
+    return active_projects(projects, statuses).agg(F.bit_xor(F.xxhash64("project_id"))).first()[0]
+
+
 def active_report(
     history: DataFrame, projects: DataFrame, statuses: Sequence[float] = ACTIVE_STATUSES
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A run leaves every past day filled in and corrected. The next run can change such a day only if its
 push has rows there, or if the bookings, adjustments or measurements behind the day have changed. So
 each run records a checksum of those per day, and the next skips the days whose checksum still
-holds. That costs a scan of the corrections, and spares shuffling them and history.
+holds. That costs a shuffle of one hash per booking, and spares reading and shuffling history.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,19 +12,25 @@ from datetime import date
 from hashlib import blake2b
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.operators import union_by_name
+from slotledger.functions import all_present
+from slotledger.operators import by_key, union_by_name
 from slotledger.plans.refresh import Inputs
 from slotledger.rules import RunOptions
-from slotledger.schema import COUNTS, PLACEMENT, PRICING
+from slotledger.schema import COUNTS, KEY, PLACEMENT, PRICING
 
 
-def _row_hashes(rows: DataFrame, source: str, *columns: str) -> DataFrame:
+def _digest(source: str, *columns: str) -> Column:
     # The hash passes over nulls, so it has to be told where they are.
-    digest = F.xxhash64(F.lit(source), *columns, *map(F.isnull, columns))
-    return rows.select("dt", digest.cast("decimal(20,0)").alias("hash"))
+    return F.xxhash64(F.lit(source), *PLACEMENT, *columns, *map(F.isnull, columns))
+
+
+def _first_row_hashes(rows: DataFrame, source: str) -> DataFrame:
+    """Only each key's first row counts, and not its ``seq``, which every new export renumbers."""
+    first = F.min_by(_digest(source, *PRICING), "seq").alias("hash")
+    return by_key(rows.where(all_present(KEY)), KEY).agg(first).select("dt", "hash")
 
 
 @dataclass(frozen=True)
@@ -37,13 +43,14 @@ class DayChecksums:
     @classmethod
     def of(cls, inputs: Inputs, options: RunOptions) -> Self:
         """Runs a job, whose result the calendar bounds."""
+        measured = inputs.third_party.where(all_present(KEY))
         hashes = union_by_name(
-            _row_hashes(inputs.adjustments, "adjustments", *PLACEMENT, "seq", *PRICING),
-            _row_hashes(inputs.schedule_current, "bookings", *PLACEMENT, "seq", *PRICING),
-            _row_hashes(inputs.third_party, "measurements", *PLACEMENT, *COUNTS),
+            _first_row_hashes(inputs.adjustments, "adjustments"),
+            _first_row_hashes(inputs.schedule_current, "bookings"),
+            measured.select("dt", _digest("measurements", *COUNTS).alias("hash")),
         )
-        sums = hashes.groupBy("dt").sum("hash").collect()
-        return cls({day.toordinal(): int(checksum) for day, checksum in sums if day}, options)
+        sums = hashes.groupBy("dt").agg(F.sum(F.col("hash").cast("decimal(20,0)"))).collect()
+        return cls({day.toordinal(): int(checksum) for day, checksum in sums}, options)
 
     def record(self, days: Iterable[date]) -> dict[str, str]:
         """What to store with a history in which ``days`` are filled in and corrected."""

@@ -4,13 +4,17 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotledger.functions import day_literal
+from slotledger.jobs.daily import run_daily
 from slotledger.jobs.outputs import Outputs
 from slotledger.plans.schedule import full_schedule
 from slotledger.rules import OnGap, OnOverlap, RunOptions
 from slotledger.sources.scratch import scratch_path
 from slotledger.sources.tables import Tables
 
+# The dates that suit the sample tables. The command line takes no such default.
 RUN_DATE = date(2018, 3, 5)
 FORECAST_START = date(2018, 2, 18)
 
@@ -26,3 +30,11 @@ def schedule_of(tables: Tables) -> DataFrame:
 def trial_outputs(spark: SparkSession, **settings: Any) -> Outputs:
     """An output folder of its own for one query."""
     return Outputs(spark, scratch_path(spark, "outputs"), **settings)
+
+
+def run_two_days(tables: Tables, outputs: Outputs, run_date: date) -> None:
+    """Do the daily run of ``run_date``, and then that of the next push, if there is one."""
+    run_daily(tables, outputs, run_date, REPLACE_DAYS)
+    later = tables.feed.where(F.col("push_dt") > day_literal(run_date))
+    if following := later.agg(F.min("push_dt")).first()[0]:
+        run_daily(tables, outputs, following, REPLACE_DAYS)

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.functions import totals
+from slotledger.jobs import daily
 from slotledger.jobs.daily import current_history, run_catch_up, run_daily
 from slotledger.jobs.export import export_extract
 from slotledger.jobs.outputs import Outputs
-from slotledger.operators import union_by_name
+from slotledger.operators import select_columns, union_by_name
 from slotledger.plans import corrections, estimates, extract, report, schedule
-from slotledger.plans.layout import ExportLayout
-from slotledger.queries.common import KEEP_DAYS, REPLACE_DAYS, RUN_DATE, schedule_of, trial_outputs
+from slotledger.plans.layout import LayoutTables
+from slotledger.queries.common import (
+    KEEP_DAYS,
+    REPLACE_DAYS,
+    RUN_DATE,
+    run_two_days,
+    schedule_of,
+    trial_outputs,
+)
 from slotledger.sources.exports import read_csv_export
 from slotledger.sources.scratch import materialize, workspace
 from slotledger.sources.tables import Tables
@@ -56,11 +64,8 @@ def daily_refresh_restart(
 
 def next_day_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Do one daily run and then the next, which rewrites only the days that it changes."""
-    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
-    run_daily(tables, outputs, run_date, REPLACE_DAYS)
-    (following,) = tables.feed.where(F.col("push_dt") > run_date).agg(F.min("push_dt")).first()
-    if following:
-        run_daily(tables, outputs, following, REPLACE_DAYS)
+    outputs = trial_outputs(spark)
+    run_two_days(Tables(spark, data_dir), outputs, run_date)
     return outputs.history.read()
 
 
@@ -71,6 +76,22 @@ def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_history(tables, outputs)
 
 
+def catch_up_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every push of the feed in date order, and return the extracts that were exported."""
+    extracts = run_catch_up(Tables(spark, data_dir), trial_outputs(spark))
+    return select_columns(extracts, list(dict.fromkeys(["push_dt", *extracts.columns])))
+
+
+def redo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history and correct it without any push; return the new history and the report."""
+    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
+    daily.redo_corrections(tables, outputs)
+    history = outputs.history.read()
+    published = {"history": history, "report": report.active_report(history, tables.projects)}
+    named = (df.select(F.lit(name).alias("output_name"), "*") for name, df in published.items())
+    return union_by_name(*named)
+
+
 def _completed(tables: Tables, run_date: date) -> DataFrame:
     push = tables.push(run_date)
     return extract.complete_feed(push, tables.schedule_current, tables.history, run_date)
@@ -95,12 +116,12 @@ def daily_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def extract_export(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Export the extract, less the feed's first row, in the stored layout; describe each column."""
     tables = Tables(spark, data_dir)
-    layout = ExportLayout.from_tables(tables.rename_map, tables.export_columns)
+    layout = LayoutTables(tables.rename_map, tables.export_columns)
     outputs = trial_outputs(spark, layout=layout, skip_rows=1)
     with workspace(spark) as keep:
         rows = extract.daily_extract(keep(_completed(tables, run_date)), schedule_of(tables))
         described = export_extract(rows, tables.push(run_date), outputs, run_date)
-    return tables.export_columns.join(described, "export_name").select(
+    return tables.export_columns.join(described, "export_name", "left").select(
         "col_no", "export_name", "source_column", "row_count", "filled_cells", "total"
     )
 
@@ -138,7 +159,7 @@ def reconcile_third_party(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history rows of active projects, and return them."""
     tables = Tables(spark, data_dir)
-    rows = report.active_report(tables.history, tables.projects)
+    rows = materialize(report.active_report(tables.history, tables.projects))
     trial_outputs(spark).write_report(rows)
     return rows
 

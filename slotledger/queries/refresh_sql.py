@@ -84,3 +84,9 @@ UNREADABLE_ESTIMATES = " UNION ALL ".join(
     for table in ("schedule_history", "schedule_current", "adjustments")
     for name in ("est_impressions", "est_clicks")
 )
+
+REDO_CORRECTIONS = f"""
+WITH corrected AS {sql.overlaid(sql.restated("delivery_history"))}
+SELECT 'history' AS output_name, * FROM corrected
+UNION ALL SELECT 'report', * FROM {sql.report("corrected")}
+"""

@@ -10,24 +10,28 @@ from slotledger import functions, operators
 from slotledger.functions.cells import split_cells
 from slotledger.plans import continuity, corrections, report, schedule
 from slotledger.plans.extract import delivered
-from slotledger.plans.layout import ExportLayout
+from slotledger.plans.layout import ExportLayout, LayoutTables
 from slotledger.queries.common import KEEP_DAYS, RUN_DATE, schedule_of
 from slotledger.rules import FILL_FROM, RESET_FROM
-from slotledger.schema import COSTS, COUNTS, ESTIMATES, KEY, METRICS, PLACEMENT, PRICING
+from slotledger.schema import COSTS, COUNTS, ESTIMATES, HEADERS, KEY, METRICS, PLACEMENT, PRICING
 from slotledger.sources.tables import Tables
 
 
+def _history_layout(tables: Tables) -> ExportLayout:
+    layout = LayoutTables(tables.rename_map, tables.export_columns)
+    return layout.for_columns(tables.history.columns, HEADERS)
+
+
 def history_in_export_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """History cut to the columns that the export layout lists, in its order."""
     tables = Tables(spark, data_dir)
-    return ExportLayout.from_tables(tables.rename_map, tables.export_columns).select(tables.history)
+    return _history_layout(tables).select(tables.history)
 
 
 def history_under_export_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with its columns renamed as the export layout says."""
     tables = Tables(spark, data_dir)
-    layout = ExportLayout.from_tables(tables.rename_map, tables.export_columns)
-    return operators.rename_by_mapping(tables.history, layout.renames)
+    return operators.rename_by_mapping(tables.history, _history_layout(tables).renames)
 
 
 def feed_in_history_columns(spark: SparkSession, data_dir: str) -> DataFrame:

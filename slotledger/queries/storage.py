@@ -5,13 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.functions import totals
+from slotledger.audits import refresh
+from slotledger.functions import all_present, day_literal, totals
 from slotledger.jobs import maintenance
+from slotledger.jobs.daily import adopt_history, run_catch_up
+from slotledger.jobs.timeline import extend_timeline
 from slotledger.operators import union_by_name
 from slotledger.plans.corrections import reconcile_third_party
 from slotledger.plans.merges import upsert_by_key
-from slotledger.queries.common import REPLACE_DAYS, RUN_DATE, schedule_of, trial_outputs
-from slotledger.schema import COUNTS, HEADERS
+from slotledger.queries.common import (
+    REPLACE_DAYS,
+    RUN_DATE,
+    run_two_days,
+    schedule_of,
+    trial_outputs,
+)
+from slotledger.schema import COUNTS, HEADERS, KEY
 from slotledger.sources.day_table import write_snapshot
 from slotledger.sources.exports import read_csv_export, write_csv
 from slotledger.sources.scratch import scratch_path
@@ -52,7 +61,7 @@ def overlay_changed_days(
     """Store history with the counts known before ``run_date``, then catch up on the later ones."""
     tables = Tables(spark, data_dir)
     arrival_day = F.col("received_at").cast("date")
-    known = tables.third_party.where(arrival_day.isNull() | (arrival_day < run_date))
+    known = tables.third_party.where(arrival_day.isNull() | (arrival_day < day_literal(run_date)))
     stored = reconcile_third_party(tables.history, known)
     table = write_snapshot(stored, scratch_path(spark, "history"))
     return maintenance.overlay_changed_days(table, tables.third_party)
@@ -65,6 +74,32 @@ def repair_history_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_history(table, tables.history, schedule_of(tables))
 
 
+def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history and mend its repeated keys; return every row with what became of it."""
+    outputs = trial_outputs(spark)
+    table = adopt_history(Tables(spark, data_dir), outputs)
+    set_aside = maintenance.deduplicate_history(outputs)
+    outcome = F.when(all_present(KEY), "kept").otherwise("unkeyed")
+    return union_by_name(table.read().withColumn("outcome", outcome), set_aside)
+
+
+def version_change_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store history and do two daily runs; list what both changed, and what undoing one would."""
+    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
+    table = adopt_history(tables, outputs)
+    run_two_days(tables, outputs, run_date)
+    return union_by_name(*(refresh.version_change_log(table, *pair) for pair in ((1, 3), (3, 2))))
+
+
+def history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history, apply every push, and fold all versions into rows with validity ranges."""
+    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
+    table = adopt_history(tables, outputs)
+    run_catch_up(tables, outputs)
+    extend_timeline(outputs.timeline, table)
+    return outputs.timeline.read()
+
+
 def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save history as a version partitioned by day, and read it back."""
     return write_snapshot(Tables(spark, data_dir).history, scratch_path(spark, "history")).read()

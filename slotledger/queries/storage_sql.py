@@ -62,3 +62,19 @@ SELECT * REPLACE (
     {sql.each("if(isnan({c}), NULL, {c}) AS {c}", "est_impressions", "est_clicks")})
 FROM delivery_history
 """
+
+_BEST_FIRST = sql.each(
+    "{c} DESC NULLS LAST",
+    *("stat_dt", "impressions", "clicks", "media_type", "device_type", "resource_attr"),
+    *("planned_cost", "actual_cost"),
+    *(f"if(isnan({name}), CAST('-inf' AS DOUBLE), {name})" for name in sql.ESTIMATES),
+    *COUNTS,
+)
+
+DEDUPLICATE_HISTORY = f"""
+SELECT *, CASE WHEN NOT ({sql.COMPLETE}) THEN 'unkeyed'
+               WHEN row_number() OVER ranking = 1 THEN 'kept'
+               WHEN h IS NOT DISTINCT FROM first_value(h) OVER ranking THEN 'copy'
+               ELSE 'superseded' END AS outcome
+FROM delivery_history h WINDOW ranking AS (PARTITION BY {KEY} ORDER BY {_BEST_FIRST})
+"""

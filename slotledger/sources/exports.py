@@ -2,11 +2,12 @@
 
 An export is a folder of part files. It is written under a hidden name and renamed into place when
 it is complete, so nobody sees half of one. The export that it replaces is not deleted but kept
-under ``_earlier`` beside it.
+under ``_earlier`` beside it. That takes a second rename, and between the two there is no export; a
+job that dies just then writes it when it is started again.
 """
 
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from posixpath import split
 from typing import Any
@@ -20,7 +21,6 @@ from slotledger.errors import MissingInput, WriteConflict
 from slotledger.functions import plain_decimal, quoted
 from slotledger.functions.cells import single_line
 from slotledger.operators import select_columns
-from slotledger.session import setting
 from slotledger.sources.charsets import GBK, allow_all_charsets
 from slotledger.sources.files import Files, literal_path
 
@@ -39,9 +39,12 @@ def export_note(spark: SparkSession, path: str) -> Mapping[str, Any] | None:
     return label["note"] if label else None
 
 
-def _publish(
-    df: DataFrame, path: str, write: Callable[[str], None], note: Mapping[str, Any] | None = None
-) -> None:
+def export_headers(spark: SparkSession, path: str) -> list[str]:
+    """The headers of the CSV export at ``path``, in the order of its columns."""
+    return _label(spark, path)["headers"]
+
+
+def _publish(df: DataFrame, path: str, write: Callable[[str], None], **label: Any) -> None:
     files = Files(df.sparkSession, path)
     if files.exists(path) and _label(df.sparkSession, path) is None:
         raise WriteConflict(f"{path} exists and is not an earlier export")
@@ -49,7 +52,7 @@ def _publish(
     edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     draft = f"{parent or '.'}/_drafts/{edition}"
     write(draft)
-    files.write_json(f"{draft}/{_LABEL}", {"note": note or {}, "schema": df.schema.jsonValue()})
+    files.write_json(f"{draft}/{_LABEL}", {"note": {}, "schema": df.schema.jsonValue(), **label})
     if files.exists(path):
         files.move(path, f"{parent or '.'}/_earlier/{edition}")
     files.move(draft, path)
@@ -67,6 +70,24 @@ def _as_cell(field: StructField) -> Column | str:
     return single_line(F.col(name)) if isinstance(field.dataType, StringType) else name
 
 
+@contextmanager
+def _under_exact_names(df: DataFrame, names: list[str]) -> Iterator[DataFrame]:
+    """Names that differ only by case need a session of their own, or other steps would notice."""
+    if len({name.lower() for name in names}) == len(names):
+        yield df.toDF(*names)
+        return
+    spark, view = df.sparkSession, f"export_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.caseSensitive": "true"}).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    df.toDF(*(f"cell_{n}" for n in range(len(names)))).createGlobalTempView(view)
+    try:
+        yield own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*names)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -84,20 +105,18 @@ def write_csv(
     spark = df.sparkSession
     allow_all_charsets(spark)
     names = [(headers or {}).get(name, name) for name in df.columns]
-    cells = df.select(*map(_as_cell, df.schema)).toDF(*names)
-    writer = cells.write.options(
-        header=True,
-        encoding=encoding,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        # A lone null cell would otherwise be an empty line, which is not a record.
-        quoteAll=len(names) == 1,
-    )
     target = dated(path, run_date) if run_date else path
-    differ_by_case = len({name.lower() for name in names}) < len(names)
-    with setting(spark, "spark.sql.caseSensitive", "true") if differ_by_case else nullcontext():
-        _publish(df, target, writer.csv, note)
+    with _under_exact_names(df.select(*map(_as_cell, df.schema)), names) as cells:
+        writer = cells.write.options(
+            header=True,
+            encoding=encoding,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            # A lone null cell would otherwise be an empty line, which is not a record.
+            quoteAll=len(names) == 1,
+        )
+        _publish(df, target, writer.csv, note=note or {}, headers=names)
     return target
 
 

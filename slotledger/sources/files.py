@@ -6,10 +6,16 @@ and small JSON notes pass through here, never table data.
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What Spark, Hadoop, exports and file managers leave beside data.
+_MARKER = re.compile(r"_SUCCESS|_export\.json|\.DS_Store|\..*\.crc")
+# Spark passes over the first two kinds of name without a word, and Hadoop cannot open the third.
+_UNREADABLE = re.compile(r"\A[._]|\._COPYING_\Z|:")
+
 
 def literal_path(path: str) -> str:
     """Escape a path, so that Spark's readers do not take a name like ``feed[1].csv`` for a glob."""
@@ -40,6 +46,18 @@ class Files:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def unreadable(self, path: str) -> Iterator[str]:
+        """The files and folders at or below ``path`` that Spark cannot read, markers aside."""
+        name = path.rpartition("/")[2]
+        if _UNREADABLE.search(name):
+            if not _MARKER.fullmatch(name):
+                yield path
+        elif self._fs.isDirectory(self._path(path)):
+            for entry in self._fs.listStatus(self._path(path)):
+                name = entry.getPath().getName()
+                if _UNREADABLE.search(name) or entry.isDirectory():
+                    yield from self.unreadable(f"{path}/{name}")
+
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:

@@ -20,11 +20,7 @@ RENAME_SHEET = "rename_map.csv"
 COLUMNS_SHEET = "export_columns.csv"
 
 
-def read_project_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The ``project_id``, ``stop_mark`` and ``status`` of each row that has a numeric id.
-
-    That leaves out headings and notes, wherever they stand. A status that is no number is null.
-    """
+def _project_rows(spark: SparkSession, path: str) -> DataFrame:
     allow_all_charsets(spark)
     letters = ", ".join(f"{letter} string" for letter in "ABCDEFGH")
     reader = spark.read.options(encoding=GBK, escape='"', multiLine=True)
@@ -32,7 +28,22 @@ def read_project_sheet(spark: SparkSession, path: str) -> DataFrame:
         *(F.col(letter).alias(name) for letter, name in _PROJECT_COLUMNS.items())
     )
     types = {name: PROJECTS[name].dataType for name in ("project_id", "status")}
-    return cast_numeric(cells, types, strict=False).dropna(subset=["project_id"])
+    return cast_numeric(cells.withColumn("id_text", F.col("project_id")), types, strict=False)
+
+
+def read_project_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The ``project_id``, ``stop_mark`` and ``status`` of each row that has a numeric id.
+
+    That leaves out headings and notes, wherever they stand. A status that is no number is null. A
+    cell may span lines, so one task reads a sheet; ``path`` may be a folder of several.
+    """
+    return _project_rows(spark, path).dropna(subset=["project_id"]).drop("id_text")
+
+
+def mistyped_projects(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `read_project_sheet` leaves out although they have a status, with ``id_text``."""
+    rows = _project_rows(spark, path).where("project_id IS NULL AND status IS NOT NULL")
+    return rows.select("id_text", "stop_mark", "status")
 
 
 def read_layout_sheets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -31,16 +31,17 @@ def _firsts(rows: list[dict], start: int = 0) -> dict[tuple, dict]:
     return {_key(row)[start:]: row for row in reversed(rows) if None not in _key(row)[start:]}
 
 
-def daily_run(
+def before_corrections(
     tables: dict, history: list[dict], run_date: date, replace: bool = True
-) -> list[dict]:
+) -> tuple[list[dict], list[dict]]:
+    """The stored rows that a run leaves, and the extract that it appends."""
     push = [row for row in _in_order(tables["delivery_feed"]) if row["push_dt"] == run_date]
     current = _in_order(tables["schedule_current"])
     schedule = _in_order(tables["schedule_history"]) + current
 
     shared = ({row["dt"] for row in push} & {row["dt"] for row in history}) - {None}
-    result = [dict(row) for row in history if not (replace and row["dt"] in shared)]
-    stored, batch = set(map(_key, result)), _firsts(push)
+    staying = [dict(row) for row in history if not (replace and row["dt"] in shared)]
+    stored, batch, extract = set(map(_key, staying)), _firsts(push), []
     for day, *placement in _firsts(current):
         for key in ((day, *placement), (day + timedelta(1), *placement)):
             if date(2018, 1, 1) <= key[0] < run_date and key not in stored:
@@ -56,9 +57,16 @@ def daily_run(
             terms |= dict.fromkeys(ESTIMATES, 0.0)
         terms["device_type"] = "M" if (terms["media_type"] or "").startswith("无线端") else "PC"
         terms |= dict(zip(KEY, key)) | {name: figures.get(name) or 0 for name in METRICS + COUNTS}
-        result.append({name: terms.get(name) for name in HISTORY.names})
+        extract.append({name: terms.get(name) for name in HISTORY.names})
+    return staying, extract
+
 
-    overrides = _firsts(_in_order(tables["adjustments"]) + current)
+def daily_run(
+    tables: dict, history: list[dict], run_date: date, replace: bool = True
+) -> list[dict]:
+    staying, extract = before_corrections(tables, history, run_date, replace)
+    result = staying + extract
+    overrides = _firsts(_in_order(tables["adjustments"]) + _in_order(tables["schedule_current"]))
     measured = {key: [] for key in _firsts(tables["third_party"])}
     for row in tables["third_party"]:
         measured.get(_key(row), []).append(row)

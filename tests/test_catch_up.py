@@ -1,14 +1,17 @@
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from slotledger.errors import AppendCancelled
-from slotledger.jobs.daily import applied_run_dates, run_catch_up
+from slotledger.jobs.daily import applied_run_dates, run_catch_up, run_daily
 from slotledger.jobs.outputs import Outputs
 from slotledger.plans.report import active_report
-from slotledger.queries.refresh import catch_up_refresh, next_day_refresh
+from slotledger.queries.common import REPLACE_DAYS
+from slotledger.queries.refresh import catch_up_extracts, catch_up_refresh, next_day_refresh
 from slotledger.rules import RunOptions
+from slotledger.schema import HISTORY
 from slotledger.sources.exports import read_csv_export
 from slotledger.sources.tables import SCHEMAS, Tables
 from tests import by_hand, example
@@ -72,3 +75,53 @@ def test_each_push_records_its_continuity_and_a_gap_can_stop_the_backlog(spark,
 def test_without_any_push_history_stays_as_it_is(spark, tmp_path):
     folder = write_tables(tmp_path, example.TABLES | {"delivery_feed": []})
     assert_records(catch_up_refresh(spark, folder), example.TABLES["delivery_history"])
+    extracts = catch_up_extracts(spark, folder)
+    assert (extracts.columns, extracts.count()) == (["push_dt", *HISTORY.names[:-1]], 0)
+
+
+def test_each_extract_is_what_its_own_run_would_have_appended(spark, awkward, awkward_dir):
+    run_dates = sorted({row["push_dt"] for row in awkward["delivery_feed"]})
+    histories = [awkward["delivery_history"], *history_after_each_push(awkward)]
+    expected = [
+        row | {"push_dt": run_date}
+        for run_date, history in zip(run_dates, histories)
+        for row in by_hand.before_corrections(awkward, history, run_date)[1]
+    ]
+    assert_records(catch_up_extracts(spark, awkward_dir), expected)
+
+
+def test_a_skipped_push_is_applied_and_newer_figures_still_win(spark, tmp_path):
+    feed = example.TABLES["delivery_feed"]
+    later = [
+        feed[3] | {"seq": 10 * push + day, "push_dt": march(push), "dt": march(day), "clicks": push}
+        for push in (6, 7)
+        for day in (push - 2, push - 1)
+    ]
+    rows = example.TABLES | {"delivery_feed": feed + later}
+    tables = Tables(spark, write_tables(tmp_path / "in", rows))
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    for day in (5, 7):
+        run_daily(tables, outputs, march(day), REPLACE_DAYS)
+    exported = files_under(outputs.extract_path(march(7)))
+
+    run_catch_up(tables, outputs, until=march(6))
+    assert applied_run_dates(outputs.history) == {march(5), march(6)}
+    run_catch_up(tables, outputs)
+    assert_records(outputs.history.read(), history_after_each_push(rows)[-1])
+    _, skipped = by_hand.before_corrections(rows, example.NEW_HISTORY, march(6))
+    assert_records(read_csv_export(spark, outputs.extract_path(march(6))), skipped)
+    assert files_under(outputs.extract_path(march(7))) == exported
+
+
+def test_a_run_after_a_catch_up_does_not_read_settled_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Outputs, "write_report", lambda *args: None)
+    tables = Tables(spark, write_tables(tmp_path / "in", example.TABLES))
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    run_catch_up(tables, outputs)
+    assert_records(read_csv_export(spark, outputs.extract_path(march(5))), example.EXTRACT)
+    (stored,) = Path(outputs.root).glob("history/data/*/dt=2018-03-01/*.parquet")
+    # Made-up damage, on which any read of that day would fail.
+    stored.write_bytes(b"?" * stored.stat().st_size)
+
+    run_daily(tables, outputs, march(5), REPLACE_DAYS, again=True)
+    assert outputs.history.current_number() == 2

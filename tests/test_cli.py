@@ -51,6 +51,23 @@ def test_a_stream_picks_up_where_it_left_off(spark, tmp_path, folders):
         assert main(["stream", "matched-measurements", *folders]) == 0
     table = DayTable(spark, str(tmp_path / "out" / "table"))
     assert (table.current_number(), table.read().count()) == (1, 6)
+    saved = str(tmp_path / "matches")
+    assert main(["stream", "matched-measurements", *folders, "--compact", "--save", saved]) == 0
+    assert spark.read.parquet(saved).where("status = 'matched'").count() == 1
+
+
+def test_history_is_maintained_and_compared_without_a_daily_run(spark, tmp_path, folders):
+    push, output = [*folders, "--run-date", "2018-03-05"], folders[2:]
+    assert main(["append", *push]) == 1
+    steps = [["overlay", *folders], ["upsert", *push], ["repair", *folders], ["correct", *folders]]
+    for step in (*steps, ["deduplicate", *output], ["timeline", *output]):
+        assert main(step) == 0
+    assert DayTable(spark, str(tmp_path / "out" / "timeline")).current().note["through"] == 5
+
+    assert main(["compare", *output, "2", "3", "--save", str(tmp_path / "log")]) == 0
+    log = spark.read.parquet(str(tmp_path / "log"))
+    assert dict(log.groupBy("change_type").count().collect()) == {"updated": 1, "inserted": 3}
+    assert main(["compare", *output, "1", "9"]) == 1
 
 
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, folders, capsys):
@@ -59,3 +76,5 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, folders, capsys):
     assert main(["query", "expected_deliveries", *folders, "--date", "2018-03-03"]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
     assert main(["query", "third_party_totals", *folders, "--date", "2018-03-03"]) == 1
+    assert main(["query", "expected_deliveries", *folders]) == 1
+    assert "needs a --date" in capsys.readouterr().err

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from slotledger.audits.files import header_drift
 from slotledger.errors import InvalidLayout, MissingInput
-from slotledger.plans.layout import ExportLayout
+from slotledger.plans.layout import LayoutTables
 from slotledger.schema import HEADERS, LINES
 from slotledger.session import setting
 from slotledger.sources.csv_files import scan_csv
-from slotledger.sources.sheets import read_layout_sheets, read_project_sheet
+from slotledger.sources.sheets import mistyped_projects, read_layout_sheets, read_project_sheet
 from slotledger.sources.tables import small_table
 from slotledger.sources.text_lines import read_lines
 from slotledger.sources.working_folder import FORMATS, WorkingFolder, scan_dated_feed
@@ -28,7 +28,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         lines = read_lines(spark, str(tmp_path), list(files))
     expected = [(path, n, f"第{n}行") for path in sorted(files) for n in range(1, files[path] + 1)]
-    assert_rows(lines, [(*line, seq) for seq, line in enumerate(expected, start=1)])
+    assert lines.orderBy("seq").drop("seq").collect() == expected
 
 
 def test_columns_go_by_header_and_bad_lines_are_rejected_with_their_first_fault(spark, tmp_path):
@@ -99,22 +99,31 @@ def test_headers_are_reported_as_they_would_read_from_disk(spark):
 
 
 def test_the_project_sheet_is_read_by_position(spark, tmp_path):
-    rows = ['1001,"two\nlines",,,,,,1.4,more', "1002.0,,,,,,x,暂停", "合计", "1003"]
+    rows = ['1001,"two\nlines",,,,,,1.4,more', "1002.0,,,,,,x,暂停", "合计", "1003", "1OO4,,,,,,,2"]
     write_gbk(tmp_path / "projects.csv", "编号,名称,,,,,停止,阶段", *rows)
     assert_rows(
         read_project_sheet(spark, str(tmp_path / "projects.csv")),
         [(1001, None, Decimal("1.4")), (1002, "x", None), (1003, None, None)],
     )
+    assert_rows(mistyped_projects(spark, str(tmp_path / "projects.csv")), [("1OO4", None, Decimal(2))])
 
 
 def test_layout_sheets_call_columns_by_their_headers(spark, tmp_path):
     write_gbk(tmp_path / "export_columns.csv", "点击数,日期,访问量")
     write_gbk(tmp_path / "rename_map.csv", "原名,说明,导出", "点击,,点击数", "日期,,", "pv,,访问量")
-    layout = ExportLayout.from_tables(*read_layout_sheets(spark, str(tmp_path)))
-    layout = layout.under_headers(HEADERS)
+    sheets = LayoutTables(*read_layout_sheets(spark, str(tmp_path)), by_header=True)
+    layout = sheets.for_columns(["dt", "clicks", "pv"], HEADERS)
     sources = [layout.source_of(name, ["dt", "clicks", "pv"]) for name in layout.columns]
     assert sources == ["clicks", "dt", "pv"]
 
     write_gbk(tmp_path / "rename_map.csv", "原名,新名")
     with pytest.raises(InvalidLayout):
         read_layout_sheets(spark, str(tmp_path))
+
+
+def test_only_line_1_is_a_header_even_where_a_repeat_of_it_parses(spark, tmp_path):
+    write_gbk(tmp_path / "in" / "notes.csv", "备注", "改期", "备注")
+    write_gbk(tmp_path / "in" / "ids.csv", "项目ID", "", "项目ID")
+    scan = scan_csv(spark, str(tmp_path / "in"), FORMATS["adjustments"].schema)
+    assert scan.rows().orderBy("seq").select("remark").collect() == [("改期",), ("备注",)]
+    assert_rows(scan.rejected(), [("in/ids.csv", 3, "项目ID", "bad_number", "project_id")])

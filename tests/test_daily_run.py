@@ -4,19 +4,29 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotledger import schema
 from slotledger.errors import AppendCancelled, MissingInput, UnreadableEstimates
-from slotledger.jobs.daily import current_history, run_daily
+from slotledger.jobs.daily import current_history, redo_corrections, run_daily
 from slotledger.jobs.outputs import Outputs
 from slotledger.plans.refresh import Inputs, daily_refresh
 from slotledger.plans.settled import DayChecksums
 from slotledger.rules import RunOptions
 from slotledger.sources.day_table import DayTable
 from slotledger.sources.exports import read_csv_export
+from slotledger.sources.files import Files
 from slotledger.sources.tables import Tables
 from tests import by_hand, example
-from tests.support import assert_records, assert_rows, files_under, march, read_gbk, write_tables
+from tests.support import (
+    assert_records,
+    assert_rows,
+    files_under,
+    march,
+    read_gbk,
+    write_parquet,
+    write_tables,
+)
 
 REPLACE = RunOptions("replace", "continue")
 
@@ -173,3 +183,69 @@ def test_a_settled_day_is_not_even_read(spark, tables, outputs, monkeypatch):
 
     run_daily(tables, outputs, march(5), REPLACE, again=True)
     assert outputs.history.current_number() == 2
+
+
+def test_renumbering_the_schedule_unsettles_only_days_whose_winner_changes(spark, tables):
+    def signatures(bookings) -> dict[str, str]:
+        inputs = replace(Inputs.from_tables(tables, None, tables.history), schedule_current=bookings)
+        return DayChecksums.of(inputs, REPLACE).record(map(march, range(1, 6)))
+
+    rival = {"seq": F.lit(9), "actual_cost": F.lit(1).cast(schema.MONEY)}
+    bookings = tables.schedule_current.union(tables.schedule_current.where("seq = 1").withColumns(rival))
+    recorded = signatures(bookings)
+    assert signatures(bookings.withColumn("seq", F.col("seq") + 1)) == recorded
+    swapped = signatures(bookings.withColumn("seq", -F.col("seq")))
+    assert [day for day in recorded if swapped[day] != recorded[day]] == ["2018-03-02", "2018-03-03"]
+
+
+def test_further_schedule_columns_are_read_from_their_files(spark, tables, outputs):
+    wider = StructType([*schema.SCHEDULE]).add("slot_name", "string")
+    for name in ("schedule_history", "schedule_current"):
+        rows = [row | {"slot_name": name} for row in example.TABLES[name]]
+        write_parquet(Path(tables.folder, f"{name}.parquet"), wider, rows)
+    run_daily(tables, outputs, march(5), replace(REPLACE, schedule_columns=("slot_name",)))
+    names = sorted(row["slot_name"] for row in read_gbk(outputs.extract_path(march(5))))
+    assert names == ["schedule_current"] * 4 + ["schedule_history"]
+
+
+def test_a_changed_project_sheet_refreshes_the_report_even_after_a_crash(
+    spark, tables, outputs, tmp_path, monkeypatch
+):
+    run_daily(tables, outputs, march(5), REPLACE)
+    only_one = example.TABLES | {"projects": example.TABLES["projects"][2:]}
+    changed, move = Tables(spark, write_tables(tmp_path / "changed", only_one)), Files.move
+
+    def die_between_the_renames(files, source, target):
+        if target == outputs.report_path:
+            raise ConnectionError("made-up failure")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Files, "move", die_between_the_renames)
+        run_daily(changed, outputs, march(5), REPLACE)
+    (earlier,) = Path(outputs.root, "_earlier").iterdir()
+    assert len(read_gbk(earlier)) == len(example.REPORT) and not Path(outputs.report_path).exists()
+
+    run_daily(changed, outputs, march(5), REPLACE)
+    assert_records(read_csv_export(spark, outputs.report_path), example.REPORT[-1:])
+    assert outputs.history.current_number() == 1
+
+
+def test_corrections_are_redone_without_a_feed_and_only_where_they_change(
+    spark, tables, outputs, tmp_path
+):
+    run_daily(tables, outputs, march(5), REPLACE)
+    late = {"dt": march(1), "project_id": 1003, "slot_id": 41, "media_clicks": 3}
+    updated = example.TABLES | {"third_party": [*example.TABLES["third_party"], late]}
+    folder = write_tables(tmp_path / "updated", updated | {"delivery_feed": []})
+    redo_corrections(Tables(spark, folder), outputs)
+
+    first, *others = example.NEW_HISTORY
+    assert_records(outputs.history.read(), [first | late, *others])
+    old, new = outputs.history.versions()
+    assert {day for day in new.days if new.days[day] != old.days[day]} == {march(1)}
+    assert list(new.note["settled"]) == [str(march(day)) for day in (2, 3, 4)]
+
+    published = files_under(outputs.history.root), files_under(outputs.report_path)
+    redo_corrections(Tables(spark, folder), outputs)
+    assert (files_under(outputs.history.root), files_under(outputs.report_path)) == published

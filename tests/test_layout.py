@@ -6,7 +6,7 @@ from slotledger import schema
 from slotledger.errors import InvalidLayout
 from slotledger.jobs.export import export_extract
 from slotledger.jobs.outputs import Outputs
-from slotledger.plans.layout import ExportLayout
+from slotledger.plans.layout import ExportLayout, LayoutTables
 from slotledger.queries.steps import history_in_export_order, history_under_export_names
 from tests import example
 from tests.support import assert_records, assert_rows, march, read_gbk, table
@@ -58,3 +58,15 @@ def test_layout_tables_ignore_null_names_and_let_the_last_entry_win(spark, awkwa
     picked = history_in_export_order(spark, awkward_dir)
     assert picked.columns == [*schema.KEY, *schema.ATTRIBUTES, "clicks"][::-1]
     assert_records(picked, awkward["delivery_history"])
+
+
+def test_layout_tables_of_any_length_are_reduced_to_the_columns_at_hand(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "n")
+    name = "concat('c', n) AS export_name"
+    renames = rows.selectExpr("n AS row_no", "if(n % 2 = 1, 'dt', string(n)) AS source_name", name)
+    listed = rows.selectExpr("n AS col_no", name)
+
+    layout = LayoutTables(renames, listed.where("col_no = 19999")).for_columns(["dt", "x"], {})
+    assert layout == ExportLayout({"dt": "c19999", "x": "x"}, ["c19999"])
+    faulty = LayoutTables(renames, listed).for_columns(["dt"], {})
+    assert len(faulty.columns) == 3 and "'c0'" in faulty.problems(["dt"])[0]

@@ -2,7 +2,14 @@ import pytest
 
 from slotledger.audits.refresh import change_log, control_totals
 from slotledger.errors import AppendCancelled
-from slotledger.jobs.maintenance import append_push, overlay_changed_days, repair_history
+from slotledger.jobs.maintenance import (
+    append_push,
+    deduplicate_history,
+    overlay_changed_days,
+    repair_history,
+    upsert_feed,
+)
+from slotledger.jobs.outputs import Outputs
 from slotledger.operators import distinct_days
 from slotledger.plans.corrections import reconcile_third_party, restate_costs
 from slotledger.plans.merges import upsert_by_key
@@ -84,3 +91,17 @@ def test_control_totals_add_up_to_the_new_history(tables, awkward):
     history = by_hand.daily_run(awkward, awkward["delivery_history"], march(5))
     assert sum(row.row_count for row in counted) == len(history)
     assert sum(row.clicks for row in counted) == sum(row["clicks"] or 0 for row in history)
+
+
+def test_an_upsert_into_a_stored_table_rewrites_only_the_pushs_days(tables, stored):
+    push = tables.push(march(5))
+    upsert_feed(stored, push)
+    assert_rows(stored.read(), upsert_by_key(tables.history, push).drop("outcome").collect())
+    assert rewritten_days(stored) <= distinct_days(push) - {None}
+
+
+def test_mending_a_mended_history_sets_nothing_aside(spark, tables, stored, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    set_aside = deduplicate_history(outputs).drop("outcome")
+    assert deduplicate_history(outputs).isEmpty() and stored.current_number() == 2
+    assert_rows(stored.read().unionByName(set_aside), stored.read(1).collect())

@@ -7,6 +7,7 @@ from importlib import import_module
 import pytest
 
 from slotledger.queries.catalog import catalog
+from tests.awkward import with_far_dates
 from tests.support import assert_matches_sql, write_tables
 
 SQL = {
@@ -19,21 +20,29 @@ ON_EMPTY_TABLES = [
     *("booking_conflict_groups", "slot_project_click_effects", "append_replace_days"),
     *(name for name in SQL if name.startswith("stream_")),
 ]
+# These turn days that they find in the data into filters or folder names.
+ON_FAR_DATES = [
+    *("history_key_upsert", "overlap_days", "refresh_control_totals", "history_without_feed_days"),
+    *("daily_refresh_restart", "redo_corrections", "overlay_changed_days", "deduplicate_history"),
+    *(name for name in SQL if name.startswith("stream_")),
+]
 CASES = [
     *((name, data) for data in ("sample", "awkward") for name in SQL if SQL[name]),
     *((name, "empty") for name in ON_EMPTY_TABLES),
+    *((name, "far") for name in ON_FAR_DATES),
 ]
 
 
 @pytest.fixture(scope="module")
 def comparisons(
-    request, spark, data_root, awkward_dir, tmp_path_factory
+    request, spark, data_root, awkward, awkward_dir, tmp_path_factory
 ) -> Iterator[dict[tuple, Future]]:
     """Start all selected comparisons, a few at a time, since each alone leaves most cores idle."""
     folders = {
         "sample": str(data_root / "sf0.001"),
         "awkward": awkward_dir,
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+        "far": write_tables(tmp_path_factory.mktemp("far"), with_far_dates(awkward)),
     }
 
     def compare(name: str, data: str) -> None:
@@ -56,6 +65,9 @@ def test_queries_without_sql_are_those_tested_by_other_means():
     assert {name for name in SQL if not SQL[name]} == {
         "next_day_refresh",
         "catch_up_refresh",
+        "catch_up_extracts",
+        "version_change_log",
+        "history_timeline",
         "approx_inventory_reach",
         "approx_cpm_quantiles",
         "predict_scheduled_impressions",
