@@ -82,7 +82,7 @@ def _occurrences(corpus: DataFrame, prefixes: DataFrame, window_words: int) -> D
     return (
         corpus.join(F.broadcast(prefixes), "shingle")
         .where(F.when(in_bounds, contained >= F.col("needed")))
-        .select("key", F.struct(start.alias("start"), length.alias("length")).alias("at"), "item_ids")
+        .select("key", F.struct(start.alias("start"), length.alias("n")).alias("at"), "item_ids")
     )
 
 
@@ -91,7 +91,7 @@ def _hits(
 ) -> DataFrame:
     """For each contaminated document's ``key``: the sorted places of ``hit`` words, and items."""
     if window_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("a window needs a word, and containment lies above 0 and up to 100 percent")
+        raise ValueError("a window needs a word, and containment lies from 1 to 100 percent")
     shingles = keep(_window_shingles(benchmark, window_words))
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("window")
     width = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
@@ -104,7 +104,7 @@ def _hits(
         return _occurrences(corpus, keep(_prefixes(own, corpus, min_percent)), window_words)
 
     def places(at: Column) -> Column:
-        return F.sequence(at["start"], at["start"] + at["length"] - 1)
+        return F.sequence(at["start"], at["start"] + at["n"] - 1)
 
     hit = F.array_distinct(F.flatten(F.transform(F.collect_set("at"), places)))
     return (
@@ -139,7 +139,8 @@ def find_contamination(
         hits = materialize(_hits(docs, benchmark, window_words, min_percent, keep))
     n_words = F.size(plain_words("text")).cast("long").alias("n_words")
     hit = F.coalesce("hit", F.array())
-    return lookup(docs.select("doc_id", n_words, document_key().alias("key")), hits, ["key"]).select(
+    keyed = docs.select("doc_id", n_words, document_key().alias("key"))
+    return lookup(keyed, hits, ["key"]).select(
         "doc_id",
         "n_words",
         F.size(hit).cast("long").alias("n_hit"),

@@ -94,7 +94,7 @@ _CLAUSES = {
         "with no invariant sections (with )?no front cover texts",
     ],
     "gpl-2.0": [f"{_GPL} {_FSF} 2"],
-    "gpl-3.0": [f"{_GPL} {_FSF} 3", "is a free copyleft license for software and other kinds of works"],
+    "gpl-3.0": [f"{_GPL} {_FSF} 3", "free copyleft license for software and other kinds of works"],
     "hpnd": ["not be used in advertising or publicity pertaining to distribution of the software"],
     "isc": ["distribute this software for any purpose with or without fee is hereby granted"],
     "json": ["the software shall be used for good not evil"],
@@ -102,7 +102,7 @@ _CLAUSES = {
     "lgpl-2.1": [f"{_LGPL} {_FSF} 2 1"],
     "lgpl-3.0": [f"{_LGPL} {_FSF} 3"],
     "mit": [
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "hereby granted free of charge to any person obtaining a copy of this software",
         "shall be included in all copies or substantial portions of the software",
     ],
     "mpl-2.0": [

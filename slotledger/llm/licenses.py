@@ -116,8 +116,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule]) -> DataFrame:
     """Return ``doc_id``, ``n_words`` and all ``detections`` in the whole text, by start.
 
     A detection has its words (``start`` from 0, ``end`` exclusive) and its rule's ``label``,
-    ``evidence`` and ``priority``. It is ``suppressed`` if it overlaps a standing detection of higher
-    priority, or lies within one of equal priority; of two with equal words, the earlier rule stands.
+    ``evidence`` and ``priority``. It is ``suppressed`` if it overlaps a standing detection of
+    higher priority, or lies within one of equal priority; of two with equal words, the earlier rule
+    stands.
     """
     scanner = LicenseScanner(rules)
     return annotate(docs.select("doc_id", "text"), "text", lambda: scanner, _FIELDS)

@@ -90,7 +90,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _covered_words(starts: Column) -> Column:
     """How many words the windows at these sorted places cover between them."""
-    steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    whole = F.lit(REPEAT_WINDOW)
+    steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole))
     return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
 

@@ -50,7 +50,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     is the highest priority among these, from 0 to 1.
     """
     base = F.filter("detections", lambda found: found["evidence"] == "phrase")
-    standing = F.filter("detections", lambda found: ~found["suppressed"] & found["label"].isNotNull())
+    labelled = F.filter("detections", lambda found: found["label"].isNotNull())
+    standing = F.filter(labelled, lambda found: ~found["suppressed"])
     return scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_RULES).select(
         "doc_id",
         "n_words",

@@ -37,7 +37,7 @@ class _Line:
     blocks: Sequence[tuple[int, int, int]]
 
     def marked(self, marks: Sequence[int], reach: int = 0) -> DataFrame:
-        """Add the sorted ``marks`` within ``reach`` of a cell's block, and how many lie ``before``."""
+        """Add the sorted ``marks`` in ``reach`` of a cell's block, and the count ``before``."""
         rows = []
         for block, start, end in self.blocks:
             first = bisect_left(marks, start - reach)
@@ -47,7 +47,8 @@ class _Line:
 
     def groups_near(self, marks: Sequence[int]) -> dict[int, int]:
         """The end of each group near a mark, by its start."""
-        near = F.exists("marks", lambda at: at.between(F.col("start") - _REACH, F.col("end") + _REACH))
+        low, high = F.col("start") - _REACH, F.col("end") + _REACH
+        near = F.exists("marks", lambda mark: mark.between(low, high))
         groups = self.marked(marks, _REACH).where(F.col("leads") & near)
         return dict(groups.select("start", "end").collect())
 
@@ -156,11 +157,12 @@ def _plan(rows: DataFrame, shards: int) -> DataFrame:
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard) to each row.
 
-    A row's size is the UTF-8 bytes of its text, none if null, plus `ROW_OVERHEAD`. Equal texts share
-    a shard, and so do null texts. A group that alone fills a shard's share gets a shard to itself,
-    so that it does not loosen the capacity for all others. A shard is empty only if there are fewer
-    groups than shards. Repeated rows get a slot each. All columns are kept, but those with one of
-    the three new names are replaced. The result does not depend on how ``docs`` is partitioned.
+    A row's size is the UTF-8 bytes of its text, none if null, plus `ROW_OVERHEAD`. Equal texts
+    share a shard, and so do null texts. A group that alone fills a shard's share gets a shard to
+    itself, so that it does not loosen the capacity for all others. A shard is empty only if there
+    are fewer groups than shards. Repeated rows get a slot each. All columns are kept, but those
+    with one of the three new names are replaced. The result does not depend on how ``docs`` is
+    partitioned.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -3,7 +3,7 @@
 import random
 import re
 import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,7 +71,7 @@ def write_corpus(folder: Path, extra: Sequence[str] = (), **tables: Iterable[Seq
     """Write all four tables from rows of their leading columns, with ``extra`` text columns."""
     for name, fields in SCHEMAS.items():
         schema = StructType.fromDDL(fields)
-        further: Mapping[str, str] = {column: "extra" for column in extra if column not in schema.names}
+        further = {column: "extra" for column in extra if column not in schema.names}
         rows = [dict(zip(schema.names, row)) | further for row in tables.get(name, ())]
         for column in further:
             schema.add(column, "string")

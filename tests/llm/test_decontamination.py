@@ -54,7 +54,7 @@ def test_hits_are_those_of_trying_every_window_everywhere(spark, monkeypatch, pe
 
 
 def test_each_row_is_judged_by_its_own_text_whatever_its_id(spark):
-    rows = [(1, _LONG), (1, _LONG), (None, _LONG), (1, "fine"), (None, "fine"), (2, None), (2, None)]
+    rows = [(1, _LONG), (1, _LONG), (None, _LONG), (1, "ok"), (None, "ok"), (2, None), (2, None)]
     docs = small_table(spark, rows, "doc_id long, text string")
     assert_rows(drop_contaminated(docs, small_table(spark, ITEMS, SCHEMAS["benchmark"])), rows[3:])
     assert_rows(drop_contaminated(docs, small_table(spark, [], SCHEMAS["benchmark"])), rows)

@@ -108,7 +108,8 @@ def test_links_that_need_many_tasks_give_the_same_groups(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(random.Random(seed), 100) for seed in range(3))
-    rows = [(None, a, "x"), (7, a, "x"), (-2, f"{a} more", "x"), (3, b, "y"), (3, b, "x"), (3, c, "")]
+    rows = [(None, a, "x"), (7, a, "x"), (-2, f"{a} more", "x")]
+    rows += [(3, b, "y"), (3, b, "x"), (3, c, "")]
     rows += [(4, None, None), (4, None, None), (5, None, None), (None, "alone", "x")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string, key string"))
     assert_rows(kept, [rows[i] for i in (2, 4, 5, 6, 8, 9)])

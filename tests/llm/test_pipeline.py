@@ -17,7 +17,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         "decontamination": [f"{prose(rng, 50)} {question.title()} {prose(rng, 50)}"],
     }
     planted["quality"] += [prose(rng, 100).replace(" ", " | ") for _ in range(10)]
-    fates = [(text, None) for text in clean] + [(t, name) for name in planted for t in planted[name]]
+    fates = [(text, stage) for stage, texts in {None: clean, **planted}.items() for text in texts]
     sources = ["web", "web", "web", "books", "news"]
     folder = write_corpus(
         tmp_path,

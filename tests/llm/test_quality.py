@@ -36,7 +36,8 @@ def test_measures_are_those_of_plain_loops_and_decide_alone_without_trusted_text
 
 def ngrams(text: str) -> list[int]:
     """The bucket of each unigram and bigram, hashed as Spark does it."""
-    single = [xxh64_intdigest(token, 42) for token in re.findall(rb"[a-z]+|[|$]+", text.lower().encode())]
+    tokens = re.findall(rb"[a-z]+|[|$]+", text.lower().encode())
+    single = [xxh64_intdigest(token, 42) for token in tokens]
     pairs = [xxh64_intdigest(first.to_bytes(8, "little"), 42) for first in single]
     pairs[:-1] = [xxh64_intdigest(b.to_bytes(8, "little"), a) for a, b in zip(pairs, single[1:])]
     return [value % 16_384 for value in single + pairs]
@@ -45,7 +46,8 @@ def ngrams(text: str) -> list[int]:
 def test_the_score_is_the_mean_log_ratio_and_decides_what_stays(spark):
     rng = random.Random(1)
     good = [prose(rng, 12) for _ in range(6)]
-    texts = good * 10 + [text.upper().replace(" ", mark) for text in good for mark in (" | ", "$$ ")]
+    junk = [text.upper().replace(" ", mark) for text in good for mark in (" | ", "$$ ")]
+    texts = good * 10 + junk
     raw, trusted = (Counter(g for text in own for g in ngrams(text)) for own in (texts, good * 8))
     share = trusted.total() / raw.total()
     ratio = {g: math.log((trusted[g] + 10) / (share * count + 10)) for g, count in raw.items()}

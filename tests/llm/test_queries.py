@@ -25,8 +25,9 @@ ONE_ROW_EACH = [
 QUERIES = [*ONE_ROW_EACH, queries.source_mix, corpus_pipeline.run]
 # Names that the operators use themselves, and some that are awkward anywhere.
 CLASHING = """
-    key ROW Size shard slot group cell order block node label digest words window position count rank
-    weight epoch n_tokens n_words kept score value host path rule verdict subject draw a.b""".split()
+    key ROW Size shard slot group cell order block node label digest words window position count
+    rank weight epoch n_tokens n_words kept score value host path rule verdict subject draw a.b
+    """.split()
 
 
 def odd_tables() -> dict[str, list[tuple]]:

@@ -52,7 +52,8 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     }
     held = [(case, owner) for case, owners in holders.items() for owner in owners]
     rows = [(doc_id, f"é token={case[3]}", owner) for doc_id, (case, owner) in enumerate(held)]
-    found = scan_secrets(small_table(spark, rows * 2, OWNED)).selectExpr("doc_id", "inline(findings)")
+    docs = small_table(spark, rows * 2, OWNED)
+    found = scan_secrets(docs).selectExpr("doc_id", "inline(findings)")
     assert_rows(
         found.select("doc_id", "verdict", "n_repositories", "n_owners", "start", "value_start"),
         [(doc_id, *case[:3], 2, 8) for doc_id, (case, _) in enumerate(held)] * 2,

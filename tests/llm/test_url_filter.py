@@ -15,7 +15,7 @@ from tests.support import assert_rows
 JUDGED = {
     None: ("", "", None, "allow"),
     "example.org/es/": ("", "", None, "allow"),
-    "http://Blog.EXAMPLE.org/es/1?a=/b#c": ("blog.example.org", "/es/1", "example.org/es/", "block"),
+    "http://M.EXAMPLE.org/es/1?a=/b#c": ("m.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/ES/1": ("example.org", "/ES/1", "org/", "allow"),
     "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
     "http://myexample.org/en/17": ("myexample.org", "/en/17", "org/", "allow"),
