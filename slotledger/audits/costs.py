@@ -21,8 +21,8 @@ def booked_cost_reconciliation(
 
     A key's booked cost is its first adjustment's if that applies, else its first current booking's,
     else its first archived one's. A key that is booked or stored is ``missing`` from history,
-    ``repeated`` there, or stored once at a cost that is ``agreed`` or ``differs``. Null costs count 0.
-    All four tables meet in one aggregate, without a join.
+    ``repeated`` there, or stored once at a cost that is ``agreed`` or ``differs``. Null costs count
+    0. All four tables meet in one aggregate, without a join.
     """
     source, cost = F.col("source"), F.zeroifnull("actual_cost")
     rows = union_by_name(

@@ -33,7 +33,7 @@ def header_drift(lines: DataFrame, formats: Formats) -> DataFrame:
 
 
 def further_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The key, ``header`` and ``cell_text`` of each filled cell in an export's undeclared columns."""
+    """The key, ``header`` and ``cell_text`` of each filled cell in an export's further columns."""
     rows = read_csv_export(spark, path)
     cells = [
         F.struct(F.lit(header), F.col(quoted(name)).cast("string"))

@@ -98,8 +98,14 @@ def _run_files(args: Namespace) -> None:
     spark = build_session()
     folder = WorkingFolder(spark, args.folder, args.feed_name)
     projects, outputs = read_project_sheet(spark, args.projects), _outputs(args)
-    keeping = {"keep_further_columns": args.keep_columns}
-    left_out = run_daily_from_files(folder, projects, outputs, args.run_date, _options(args), **keeping)
+    left_out = run_daily_from_files(
+        folder,
+        projects,
+        outputs,
+        args.run_date,
+        _options(args),
+        keep_further_columns=args.keep_columns,
+    )
     outputs.quarantine("projects", mistyped_projects(spark, args.projects), args.run_date)
     for name, headers in left_out.items():
         print(f"slotledger: columns of {name} left out: {', '.join(headers)}", file=sys.stderr)

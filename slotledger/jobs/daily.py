@@ -73,8 +73,8 @@ def run_catch_up(
 ) -> DataFrame:
     """Apply, in date order, every push that has not been applied, up to ``until`` if given.
 
-    If earlier runs skipped a push, the pushes after it are applied again, so that the newest figures
-    win; the extracts that they already have are left as they are.
+    If earlier runs skipped a push, the pushes after it are applied again, so that the newest
+    figures win; the extracts that they already have are left as they are.
 
     Each push replaces the days that it holds, has its extract exported, and then gets a history
     version of its own, which records how the push related to the history before it. The report is
@@ -100,8 +100,8 @@ def run_catch_up(
 def redo_corrections(tables: Tables, outputs: Outputs, options: RunOptions = RunOptions()) -> None:
     """Bring costs, third-party counts and the report up to date, without loading a push.
 
-    Only the days that change are rewritten. If none does, no version is published, and the report is
-    replaced only if the active projects have changed.
+    Only the days that change are rewritten. If none does, no version is published, and the report
+    is replaced only if the active projects have changed.
     """
     base = adopt_history(tables, outputs).current()
     inputs = Inputs.from_tables(tables, None, outputs.history.read(base.number))

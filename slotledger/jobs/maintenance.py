@@ -19,8 +19,10 @@ from slotledger.sources.day_table import DayTable
 from slotledger.sources.scratch import materialize, workspace
 
 
-def rewrite_days(table: DayTable, base: int, rows: DataFrame, days: Collection[date | None]) -> None:
-    """Replace ``days`` of version ``base`` by ``rows``. The other days stay settled, if they were."""
+def rewrite_days(
+    table: DayTable, base: int, rows: DataFrame, days: Collection[date | None]
+) -> None:
+    """Replace ``days`` of version ``base`` by ``rows``. Other days that were settled stay so."""
     names = {day.isoformat() for day in days if day}
     settled = table.version(base).note.get("settled", {})
     note = {"settled": {day: signature for day, signature in settled.items() if day not in names}}
@@ -79,7 +81,7 @@ def upsert_feed(table: DayTable, feed: DataFrame) -> None:
 
 
 def deduplicate_history(outputs: Outputs) -> DataFrame:
-    """Leave one row per complete key, as `settle_repeats` chooses; quarantine and return the others.
+    """Leave the rows that `settle_repeats` keeps; quarantine and return the others.
 
     They are quarantined first, under the version that they come from, so no stop can lose them. A
     history without repeated keys gets no new version.

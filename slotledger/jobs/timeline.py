@@ -1,8 +1,8 @@
 """All versions of a history as one table of rows with validity ranges.
 
 A timeline has one row for each distinct history row and each longest run of versions that hold it
-the same number of times: ``copies``, from ``first_version`` to ``last_version``, which is null if the
-run reaches the latest version. Once a version is in the timeline, its own files are not needed.
+the same number of times: ``copies``, from ``first_version`` to ``last_version``, which is null if
+the run reaches the latest version. Once a version is in the timeline, its own files are not needed.
 """
 
 from collections.abc import Sequence
@@ -40,7 +40,7 @@ def _changes(before: dict[str, list[str]], versions: Sequence[Version]) -> _Chan
 
 def _last_unchanged(changes: _Changes, since: int) -> Column:
     """The last version before a row's day next changes; null if it does not."""
-    later = (F.when(on_days(days), number - 1) for number, days in changes.items() if number > since)
+    later = (F.when(on_days(days), n - 1) for n, days in changes.items() if n > since)
     return F.coalesce(*later, F.lit(None).cast("int"))
 
 
@@ -71,7 +71,7 @@ def _joined(spans: DataFrame) -> DataFrame:
 
 
 def extend_timeline(timeline: DayTable, history: DayTable) -> None:
-    """Add the versions of ``history`` that the timeline lacks, reading only the days they change."""
+    """Add the versions of ``history`` that the timeline lacks, reading only their changed days."""
     latest = history.current_number()
     while True:
         base = timeline.current()

@@ -17,7 +17,7 @@ _MAX_HOT_KEYS = 100
 
 def _bytes(size: str) -> float:
     """Read a size as Spark writes it in plans and settings: ``1.5 MiB``, ``256k`` or ``-1``."""
-    number, unit = re.match(r"(-?[0-9.]+(?:e\+[0-9]+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    number, unit = re.search(r"(-?[0-9.]+(?:e\+[0-9]+)?) ?([kmgtpe]?)", size.lower()).groups()
     return float(number) * 1024 ** " kmgtpe".index(unit or " ")
 
 

@@ -36,7 +36,8 @@ class LayoutTables:
 
         name, entry = F.col("export_name"), F.struct("col_no", "export_name")
         groups = self.export_columns.dropna().groupBy(F.when(name.isin(*renames.values()), name))
-        ends = {end for _, *both in groups.agg(F.min(entry), F.max(entry)).collect() for end in both}
+        extremes = groups.agg(F.min(entry), F.max(entry)).collect()
+        ends = {end for _, *both in extremes for end in both}
         return ExportLayout(renames, [name for _, name in sorted(ends)])
 
 

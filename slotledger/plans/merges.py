@@ -67,15 +67,16 @@ def settle_repeats(history: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Give each row an ``outcome``, so that one row of every complete key is ``kept``.
 
     That is the one recorded last, then the one with the most impressions, the most clicks, and the
-    largest value in each other column; null ranks lowest and NaN just above it. The key's other rows
-    are a ``copy`` of it or ``superseded``. Rows with an incomplete key are ``unkeyed``.
+    largest value in each other column; null ranks lowest and NaN just above it. The key's other
+    rows are a ``copy`` of it or ``superseded``. Rows with an incomplete key are ``unkeyed``.
     """
 
     def ranks(name: str) -> list[Column]:
         cell = F.col(quoted(name))
         return [without_nan(cell), cell.isNotNull()] if name in ESTIMATES else [cell]
 
-    order = [name for name in dict.fromkeys(["stat_dt", *METRICS, *history.columns]) if name not in KEY]
+    leading = ["stat_dt", *METRICS]
+    order = leading + [name for name in history.columns if name not in (*KEY, *leading)]
     cells = F.struct(*map(quoted, order))
     # A stored number tells copies apart, without gathering a key's rows in one task.
     rows = keep(history.withColumn("_row", F.monotonically_increasing_id()))
@@ -83,7 +84,8 @@ def settle_repeats(history: DataFrame, keep: Keep = materialize) -> DataFrame:
         F.struct("_row", cells.alias("cells")),
         F.struct(*(rank for name in order for rank in ranks(name)), "_row"),
     )
-    keys = by_key(rows.where(all_present(KEY)), KEY).agg(F.when(F.count("*") > 1, best).alias("_best"))
+    contested = F.when(F.count("*") > 1, best).alias("_best")
+    keys = by_key(rows.where(all_present(KEY)), KEY).agg(contested)
     outcome = (
         F.when(~all_present(KEY), "unkeyed")
         .when(F.isnull("_best") | (F.col("_row") == F.col("_best._row")), "kept")

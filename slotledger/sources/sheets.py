@@ -41,7 +41,7 @@ def read_project_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mistyped_projects(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that `read_project_sheet` leaves out although they have a status, with ``id_text``."""
+    """The rows that `read_project_sheet` leaves out although they have a status."""
     rows = _project_rows(spark, path).where("project_id IS NULL AND status IS NOT NULL")
     return rows.select("id_text", "stop_mark", "status")
 

@@ -105,7 +105,8 @@ def test_the_project_sheet_is_read_by_position(spark, tmp_path):
         read_project_sheet(spark, str(tmp_path / "projects.csv")),
         [(1001, None, Decimal("1.4")), (1002, "x", None), (1003, None, None)],
     )
-    assert_rows(mistyped_projects(spark, str(tmp_path / "projects.csv")), [("1OO4", None, Decimal(2))])
+    mistyped = mistyped_projects(spark, str(tmp_path / "projects.csv"))
+    assert_rows(mistyped, [("1OO4", None, Decimal(2))])
 
 
 def test_layout_sheets_call_columns_by_their_headers(spark, tmp_path):

@@ -187,15 +187,17 @@ def test_a_settled_day_is_not_even_read(spark, tables, outputs, monkeypatch):
 
 def test_renumbering_the_schedule_unsettles_only_days_whose_winner_changes(spark, tables):
     def signatures(bookings) -> dict[str, str]:
-        inputs = replace(Inputs.from_tables(tables, None, tables.history), schedule_current=bookings)
+        inputs = Inputs.from_tables(tables, None, tables.history)
+        inputs = replace(inputs, schedule_current=bookings)
         return DayChecksums.of(inputs, REPLACE).record(map(march, range(1, 6)))
 
     rival = {"seq": F.lit(9), "actual_cost": F.lit(1).cast(schema.MONEY)}
-    bookings = tables.schedule_current.union(tables.schedule_current.where("seq = 1").withColumns(rival))
+    bookings = tables.schedule_current
+    bookings = bookings.union(bookings.where("seq = 1").withColumns(rival))
     recorded = signatures(bookings)
     assert signatures(bookings.withColumn("seq", F.col("seq") + 1)) == recorded
     swapped = signatures(bookings.withColumn("seq", -F.col("seq")))
-    assert [day for day in recorded if swapped[day] != recorded[day]] == ["2018-03-02", "2018-03-03"]
+    assert [int(day[-2:]) for day in recorded if swapped[day] != recorded[day]] == [2, 3]
 
 
 def test_further_schedule_columns_are_read_from_their_files(spark, tables, outputs):

@@ -70,7 +70,7 @@ def test_the_timeline_has_the_longest_runs_of_every_row(spark, awkward, awkward_
     assert_rows(storage.history_timeline(spark, awkward_dir), expected)
 
 
-def test_a_timeline_grows_without_earlier_versions_and_gives_each_back(spark, tmp_path, monkeypatch):
+def test_a_timeline_grows_without_earlier_versions_and_restores_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(timeline, "_VERSIONS_AT_ONCE", 2)
     monkeypatch.setattr(timeline, "_COPIES_PER_TASK", 2)
     history, folded = (DayTable(spark, str(tmp_path / name)) for name in ("history", "timeline"))
@@ -86,7 +86,8 @@ def test_a_timeline_grows_without_earlier_versions_and_gives_each_back(spark, tm
         history.replace_days(small_table(spark, rows, "v string, dt date"), {march(1)})
     extend_timeline(folded, history)
 
-    spans = [(*a, 1, 1, 1), (*a, 1, 3, 3), (*a, 5, 4, None), (*b, 1, 1, None), (*undated, 1, 1, None)]
+    spans = [(*a, 1, 1, 1), (*a, 1, 3, 3), (*a, 5, 4, None)]
+    spans += [(*b, 1, 1, None), (*undated, 1, 1, None)]
     assert_rows(folded.read(), spans)
     for number, rows in enumerate(versions, start=1):
         assert_rows(history_as_of(folded, number), [*rows, undated])

@@ -33,7 +33,8 @@ def check(run):
 
     def compare(name: str, expected: str, **tables: str) -> None:
         result = run(name, **tables)
-        assert_records(result, records(result.schema, spelled_out(f"{','.join(result.columns)} {expected}")))
+        header = ",".join(result.columns)
+        assert_records(result, records(result.schema, spelled_out(f"{header} {expected}")))
 
     return compare
 
@@ -149,7 +150,8 @@ def test_schedule_conflicts(check):
         "schedule_conflicts",
         "3/1,1,1,3,1,3,2,5,",
         schedule_history=f"{columns} 9,3/1,1,1,a,,1 8,3/2,1,1,a,1,1",
-        schedule_current=f"{columns} 1,3/1,1,1,a,2,1 2,3/1,1,1,a,2,7 3,3/1,1,1,A,5,1 4,3/2,1,1,a,1,2",
+        schedule_current=f"""{columns}
+            1,3/1,1,1,a,2,1  2,3/1,1,1,a,2,7  3,3/1,1,1,A,5,1  4,3/2,1,1,a,1,2""",
     )
 
 
@@ -165,7 +167,8 @@ def test_stale_fallbacks(check):
 
 
 SHARED = """seq,KEY,actual_cost
-    1,3/1,3,1,0  2,3/1,3,1,9  3,3/1,2,1,4  4,3/2,3,1,  5,3/2,5,1,1  6,3/1,4,2,1  7,3/1,4,2,1  8,,6,1,1"""
+    1,3/1,3,1,0  2,3/1,3,1,9  3,3/1,2,1,4  4,3/2,3,1,
+    5,3/2,5,1,1  6,3/1,4,2,1  7,3/1,4,2,1  8,,6,1,1"""
 
 
 def test_shared_slot_days(run):
@@ -177,7 +180,8 @@ def test_booking_conflict_groups(check):
     check("booking_conflict_groups", "2,2,3,1 3,2,3,2 5,2,3,1 4,4,1,0", schedule_current=SHARED)
 
 
-DELIVERY = """KEY,media_type,device_type,resource_attr,actual_cost,est_impressions,impressions,clicks
+DELIVERY = """
+    KEY,media_type,device_type,resource_attr,actual_cost,est_impressions,impressions,clicks
     3/1,1,1,无线端-APP,M,paid,3,400,100,1    3/1,1,2,无线端,M,余量,1,nan,300,3
     3/7,1,1,web,m,paid,2,,50,               3/8,1,,web,,,,100,50,0
     3/1,2,1,web,PC,paid,5,0,0,0"""
@@ -240,7 +244,9 @@ def test_agency_count_calibration(check):
     check(
         "agency_count_calibration",
         "web,10,2,2,3,1500  ,10,1,,,",
-        delivery_history=lines("media_type,impressions,agency_impressions", on_a_curve + too_few + others),
+        delivery_history=lines(
+            "media_type,impressions,agency_impressions", on_a_curve + too_few + others
+        ),
     )
 
 
