@@ -104,20 +104,22 @@ def _repeated_starts(ordered: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words stand in a window that the text holds more than once."""
+    """How many words stand in a window that the text holds more than once.
 
-    def count(windows: Column) -> Column:
-        def entry(window: Column, i: Column) -> Column:
-            return F.struct(F.xxhash64(window), window.alias("window"), i.alias("start"))
+    Windows are compared by 64-bit hashes. Those that the end cuts short differ from all others.
+    """
 
-        # Most texts repeat nothing, which distinct hashes prove without a sort.
-        hashes = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
-        starts = let(F.sort_array(F.transform(windows, entry)), _repeated_starts)
-        return F.when(F.size(hashes) < F.size(windows), let(starts, _covered_words))
+    def window(first: Column, i: Column) -> Column:
+        return F.xxhash64(first, *(F.get(words, i + n) for n in range(1, REPEAT_WINDOW)))
+
+    def count(windows: Column) -> Column:
+        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+        starts = let(F.sort_array(entries), _repeated_starts)
+        # Most texts repeat nothing, and are spared the sort.
+        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(repeats, let(starts, _covered_words)).otherwise(0)
 
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    shifted = (F.slice(words, i + 1, n_windows).alias(f"word{i}") for i in range(REPEAT_WINDOW))
-    return F.coalesce(F.when(n_windows > 1, let(F.arrays_zip(*shifted), count)), F.lit(0))
+    return let(F.transform(words, window), count)
 
 
 def _repeated_lines(text: Column) -> Column:
