@@ -177,3 +177,17 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+QUERIES = (
+    near_duplicate_groups,
+    license_labels,
+    benchmark_contamination,
+    url_verdicts,
+    language_predictions,
+    secret_findings,
+    source_mix,
+    token_counts,
+    quality_verdicts,
+    shard_assignment,
+)

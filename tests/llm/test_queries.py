@@ -8,21 +8,12 @@ import pytest
 
 import corpus_pipeline
 from slotledger.llm import queries, queries_sql
+from slotledger.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 from tests.support import assert_rows
 
-ONE_ROW_EACH = [
-    queries.near_duplicate_groups,
-    queries.license_labels,
-    queries.benchmark_contamination,
-    queries.url_verdicts,
-    queries.language_predictions,
-    queries.secret_findings,
-    queries.token_counts,
-    queries.quality_verdicts,
-    queries.shard_assignment,
-]
-QUERIES = [*ONE_ROW_EACH, queries.source_mix, corpus_pipeline.run]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
+ONE_ROW_EACH = set(queries.QUERIES) - {queries.source_mix}
 # Names that the operators use themselves, and some that are awkward anywhere.
 CLASHING = """
     key ROW Size shard slot group cell order block node label digest words window position count
@@ -73,3 +64,9 @@ def test_query_matches_its_sql(spark, data_root, query):
         result = query(spark, str(folder))
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    inputs, output = write_corpus(tmp_path, documents=[(1, "MIT License")]), str(tmp_path / "out")
+    main(["license_labels", "--inputs", inputs, "--output", output])
+    assert_rows(spark.read.parquet(output).select("doc_id", "labels"), [(1, "mit")])

@@ -1,4 +1,5 @@
 import os
+import struct
 from pathlib import Path
 
 import pytest
@@ -48,3 +49,15 @@ def test_counts_are_those_of_tokenizing_whole_texts(spark, data_root, vocabulary
     expected = [len(whole.tokenize(normalise(text or ""))) for text in texts]
     counted = count_tokens(documents(spark, texts), Vocabulary(scores, True, vocabulary.model))
     assert_rows(counted, enumerate(expected))
+
+
+def test_counts_are_those_of_sentencepieces_unigram_encoder(spark, data_root, vocabulary, tmp_path):
+    # The same pieces, declared a unigram model. The score that marks runs of spaces as unwanted is
+    # made ordinary, since the encoder's single-precision sums lose every other score beside it.
+    as_unigram, unwanted, ordinary = b"\x12\x02\x18\x01", -1e9, -32_000.0
+    model = vocabulary.model.replace(struct.pack("<f", unwanted), struct.pack("<f", ordinary))
+    (path := tmp_path / "unigram.model").write_bytes(model + as_unigram)
+
+    texts = sample_texts(data_root)
+    expected = map(len, SentencePieceProcessor(model_file=str(path)).encode(texts))
+    assert_rows(count_tokens(documents(spark, texts), Vocabulary.load(path)), enumerate(expected))
