@@ -5,6 +5,8 @@ All but the last return the columns that they were given. What a stage does with
 rows and empty tables is stated by the operator that it calls.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.llm.decontamination import drop_contaminated
@@ -12,8 +14,9 @@ from slotledger.llm.mixing import TemperatureMix, mix_sources
 from slotledger.llm.near_duplicates import drop_near_duplicates
 from slotledger.llm.quality import drop_low_quality, fit_likelihood_ratio, trusted_documents
 from slotledger.llm.queries import SHARDS, read_table
-from slotledger.llm.sharding import assign_shards
+from slotledger.llm.sharding import assign_shards, write_shards
 from slotledger.llm.tables import packed, unpacked
+from slotledger.session import build_session
 from slotledger.sources.scratch import materialize, workspace
 
 # Large sources are thinned and nothing is repeated: copies would end up side by side in one shard.
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("inputs", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.inputs), args.output)
