@@ -61,19 +61,25 @@ def tightest_cuts(groups: Mapping[int, int], start: int, end: int, shards: int)
     """The greedy cuts of a byte range at the smallest capacity that lets ``shards`` cover it.
 
     A cut may fall anywhere but inside one of ``groups``, which maps their starts to their ends.
+    What follows the last shard that needs the full capacity is searched again, for a smaller one;
+    otherwise all slack would gather in the final shard.
     """
-    starts = sorted(groups)
+    starts, bounds = sorted(groups), [start]
 
-    def shard_ends(capacity: int) -> list[int]:
-        ends = [start]
-        for _ in range(shards):
+    def filled(capacity: int) -> list[int]:
+        ends = bounds[-1:]
+        for _ in range(shards + 1 - len(bounds)):
             limit = min(ends[-1] + capacity, end)
             at = bisect_right(starts, limit) - 1
             ends.append(starts[at] if at >= 0 and limit < groups[starts[at]] else limit)
-        return ends[1:]
-
-    capacity = bisect_left(range(end - start), True, key=lambda size: shard_ends(size)[-1] == end)
-    return shard_ends(capacity)[:-1]
+        return ends
+
+    while len(bounds) <= shards:
+        capacity = bisect_left(range(end - bounds[-1]), end, key=lambda size: filled(size)[-1])
+        ends = filled(capacity)
+        last_full = max(n for n in range(1, len(ends)) if ends[n] - ends[n - 1] == capacity)
+        bounds += ends[1 : last_full + 1]
+    return bounds[1:-1]
 
 
 def _minimax_cuts(line: _Line, start: int, end: int, shards: int) -> list[int]:
