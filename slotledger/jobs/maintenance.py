@@ -20,13 +20,13 @@ from slotledger.sources.scratch import materialize, workspace
 
 
 def rewrite_days(
-    table: DayTable, base: int, rows: DataFrame, days: Collection[date | None]
+    table: DayTable, base: int, rows: DataFrame, days: Collection[date | None], **note: str
 ) -> None:
     """Replace ``days`` of version ``base`` by ``rows``. Other days that were settled stay so."""
     names = {day.isoformat() for day in days if day}
-    settled = table.version(base).note.get("settled", {})
-    note = {"settled": {day: signature for day, signature in settled.items() if day not in names}}
-    table.replace_days(rows, days, note, base)
+    settled = table.version(base).note.get("settled", {}) if base else {}
+    untouched = {day: signature for day, signature in settled.items() if day not in names}
+    table.replace_days(rows, days, {**note, "settled": untouched}, base)
 
 
 def append_push(table: DayTable, push: DataFrame, options: RunOptions = RunOptions()) -> Continuity:
@@ -37,8 +37,9 @@ def append_push(table: DayTable, push: DataFrame, options: RunOptions = RunOptio
     """
     base = table.current_number()
     continuity = Continuity.between(table.days(), distinct_days(push))
-    batch, note = continuity.admit(delivered(push), options), {"continuity": continuity.status}
-    table.replace_days(batch, continuity.replaced_days(options), note, base)
+    batch = continuity.admit(delivered(push), options)
+    days = continuity.feed_days - continuity.kept_days(options)
+    rewrite_days(table, base, batch, days, continuity=continuity.status)
     return continuity
 
 

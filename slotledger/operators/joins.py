@@ -62,23 +62,19 @@ def join_first_match(
     return lookup(facts, dedup_first(schedule, keys, order).drop(*order), keys, salt=salt)
 
 
-def _with_keys_of(facts: DataFrame, schedule: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(schedule, distinct_keys(facts, keys), keys, "left_semi", salt=True)
+def _cut_to(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt: bool = True) -> DataFrame:
+    return lookup(rows, distinct_keys(other, keys), keys, "left_semi", salt=salt)
 
 
 def join_exact(
-    facts: DataFrame,
-    schedule: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    salt: bool = True,
+    facts: DataFrame, schedule: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Like `join_first_match`, for a schedule that is nearly unique on ``keys`` and much larger.
 
     Reducing such a schedule would sort all of it to no gain, so it is first cut to the keys that
     ``facts`` has. ``facts`` is read more than once.
     """
-    return join_first_match(facts, _with_keys_of(facts, schedule, keys), keys, order, salt)
+    return join_first_match(facts, _cut_to(schedule, facts, keys), keys, order)
 
 
 def enrich_with_fallback(
@@ -101,11 +97,13 @@ def enrich_with_fallback(
     fallback = {name: f"_fallback_{name}" for name in names}
     kept = [F.col(name).alias(fallback[name]) for name in names if name not in defaults]
 
-    joined = join_exact(facts, rename_by_mapping(schedule, exact), keys, order, salt)
+    few_facts = fits_broadcast(facts.select(*keys))
+    exact_rows = _cut_to(rename_by_mapping(schedule, exact), facts, keys, salt=not few_facts)
     fallback_rows = schedule.select(*fallback_keys, *order, *kept, F.lit(True).alias("matched"))
-    if fits_broadcast(facts.select(*fallback_keys)):
-        # Without a broadcast, cutting the schedule would shuffle more of it than reducing it does.
-        fallback_rows = _with_keys_of(facts, fallback_rows, fallback_keys)
+    if few_facts:
+        # Without a broadcast, cutting these would shuffle more of them than reducing them does.
+        fallback_rows = _cut_to(fallback_rows, facts, fallback_keys, salt=False)
+    joined = join_first_match(facts, exact_rows, keys, order, salt)
     joined = join_first_match(joined, fallback_rows, fallback_keys, order, salt).withColumns(
         {fallback[name]: F.when(F.col("matched"), value) for name, value in defaults.items()}
     )
@@ -117,4 +115,4 @@ def enrich_with_fallback(
 
 def keep_projects(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep the rows whose ``project_id`` is among ``ids``, however often it is listed there."""
-    return _with_keys_of(ids, history, ["project_id"])
+    return _cut_to(history, ids, ["project_id"])
