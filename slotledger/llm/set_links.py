@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,19 +86,18 @@ def _tiles(sets: DataFrame) -> DataFrame:
 
 def _tile_links(tile: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
     """The pairs of labels that a set of the low block and one of the high block link."""
-    sets = tile["shingles"].combine_chunks()
+    low, high = (tile.filter(pc.field("block") == pc.field(side)) for side in ("low", "high"))
+    sets = high["shingles"].combine_chunks()
     distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
-    in_high = blocks == tile["high"][0].as_py()
-    for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
-        held = np.zeros(len(distinct), np.int32)
-        held[shingles[starts[one] : starts[one] + sizes[one]]] = 1
-        common = np.add.reduceat(held[shingles], starts, dtype=np.int64)
-        linked = in_high & ((100 + percent) * common >= percent * (sizes + sizes[one]))
-        own = int(labels[one])
-        yield from ((own, other) for other in set(labels[linked].tolist()) - {own})
+    starts, labels = np.cumsum(sizes) - sizes, high["label"].to_numpy()
+    for label, own in zip(low["label"].to_pylist(), low["shingles"].to_numpy()):
+        places = np.searchsorted(distinct[:-1], own)
+        held = np.zeros(len(distinct), np.int64)
+        held[places[distinct[places] == own]] = 1
+        common = np.add.reduceat(held[shingles], starts)
+        linked = (100 + percent) * common >= percent * (sizes + len(own))
+        yield from ((label, other) for other in set(labels[linked].tolist()) - {label})
 
 
 def settle(sets: DataFrame, labels: DataFrame, percent: int, keep: Keep) -> DataFrame:
