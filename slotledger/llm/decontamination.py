@@ -134,6 +134,10 @@ def find_contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``spans`` (runs of hit words, counted from 0, end
     exclusive) and the sorted, distinct ``item_ids``. An item with a null id hits but is not listed.
+
+    A null text has no words, and a long one is searched whole. Repeated rows and null ids are
+    judged by their own text, and repeated items count once. No documents give no rows, no items
+    give no hits, and no other column is read.
     """
     with workspace(docs.sparkSession) as keep:
         hits = materialize(_hits(docs, benchmark, window_words, min_percent, keep))

@@ -1,6 +1,6 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Each step is a round of one-versus-one linear support vector machines over hashed byte n-grams. A
+Each step is a league of one-versus-one linear support vector machines over hashed byte n-grams. A
 machine for two related languages is trained on those two alone, so it spends its weights on what
 tells them apart. Every machine is trained by a task of its own, on a bounded sample.
 """
@@ -61,7 +61,7 @@ def _features(text: str) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Round:
+class _League:
     """Contestants, and a row of weights for each pair of them that is positive for the first."""
 
     names: Sequence[str]
@@ -81,8 +81,8 @@ class _Round:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    families: _Round
-    languages: Mapping[str, _Round]
+    families: _League
+    languages: Mapping[str, _League]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text or "")):
@@ -160,11 +160,11 @@ def fit_language_model(
         for (lang,) in sorted(vectors.select("lang").distinct().collect()):
             learned[family_of.get(lang, f"only {lang}")].append(lang)
 
-        # Each round maps its contestants to their languages.
-        rounds = [learned, *({lang: [lang] for lang in members} for members in learned.values())]
+        # Each league maps its contestants to their languages.
+        leagues = [learned, *({lang: [lang] for lang in members} for members in learned.values())]
         entries = [
             (number, pair, lang, side)
-            for number, contestants in enumerate(rounds)
+            for number, contestants in enumerate(leagues)
             for pair, names in enumerate(combinations(contestants, 2))
             for name, side in zip(names, (1, -1))
             for lang in contestants[name]
@@ -173,16 +173,16 @@ def fit_language_model(
         def trained(key: tuple, samples: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame([(*key, _train(samples, cost))])
 
-        contests = literal_table(spark, entries, "round int, pair int, lang string, side int")
-        grouped = vectors.join(contests, "lang").groupBy("round", "pair")
-        machines = grouped.applyInPandas(trained, "round int, pair int, weights array<float>")
+        contests = literal_table(spark, entries, "league int, pair int, lang string, side int")
+        grouped = vectors.join(contests, "lang").groupBy("league", "pair")
+        machines = grouped.applyInPandas(trained, "league int, pair int, weights array<float>")
         weights = defaultdict(list)
         for number, _, row in sorted(machines.collect()):
             weights[number].append(row)
 
     first, *others = (
-        _Round(list(contestants), np.array(weights[number], np.float32))
-        for number, contestants in enumerate(rounds)
+        _League(list(contestants), np.array(weights[number], np.float32))
+        for number, contestants in enumerate(leagues)
     )
     return LanguageModel(first, dict(zip(learned, others)))
 
@@ -191,7 +191,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from the whole text alone.
 
     A null text, one without a letter, and any text if the model has learned nothing, gets
-    `UNDETERMINED` and 0. A tie goes to the language that sorts first.
+    `UNDETERMINED` and 0. A tie goes to the language that sorts first. Long texts are counted in
+    chunks, to their end. Every row gets a result of its own, repeated rows and null ids too; no
+    rows give no rows; and no other column is read.
     """
     fields = "lang_pred string, score double"
     return annotate(docs.select("doc_id", "text"), "text", lambda: model.predict, fields)

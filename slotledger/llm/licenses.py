@@ -119,6 +119,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule]) -> DataFrame:
     ``evidence`` and ``priority``. It is ``suppressed`` if it overlaps a standing detection of
     higher priority, or lies within one of equal priority; of two with equal words, the earlier rule
     stands.
+
+    A null text has no words. Every row gets a result of its own, repeated rows and null ids too; no
+    rows give no rows; and no other column is read.
     """
     scanner = LicenseScanner(rules)
     return annotate(docs.select("doc_id", "text"), "text", lambda: scanner, _FIELDS)

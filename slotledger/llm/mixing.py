@@ -100,7 +100,8 @@ def mix_sources(
 
     ``tokens`` names a column of token counts; by default words between white space are counted. A
     null ``source`` is a source of its own. Rows without tokens, such as null texts, have nothing to
-    add to a budget and are never drawn. Rows with one ``doc_id`` all count, and share a block.
+    add to a budget and are never drawn. Rows with one ``doc_id`` all count, and share a block, as
+    do those without one. A long text is drawn whole or not at all, and no rows give no rows.
     """
     count = F.size(spaced_words("text")) if tokens is None else F.col(tokens)
     rows = packed(

@@ -145,7 +145,9 @@ def find_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
     The component is the smallest id that links lead to, the row's own included, and the document
     with that id is kept. A text without words, or null, is linked with nothing. A null id counts as
-    the largest. Of different texts under one id in one component, only one is kept.
+    the largest. Of different texts under one id in one component, only one is kept; repeated rows
+    all get the same result. Sets exactly at the threshold are linked, and texts of any length are
+    shingled whole. No rows give no rows, and no other column is read.
     """
     with workspace(docs.sparkSession) as keep:
         return materialize(_grouped(docs, rule, keep).drop("key"))

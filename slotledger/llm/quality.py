@@ -152,6 +152,9 @@ def judge_quality(
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in a
     five-word window that occurs twice or more), ``base_failed`` (too short or too repetitive, as
     null and empty texts are), ``kept`` and ``log_ratio``. A text exactly at the threshold is kept.
+
+    Texts of any length are read whole. Repeated rows and null ids are judged like any other row, no
+    rows give no rows, and no other column is read.
     """
     text, counts = or_empty("text"), F.col("counts")
     measured = docs.select(

@@ -123,7 +123,9 @@ def scan_secrets(
     - ``shared``: it looks real and has several owners, like a leak that has been copied;
     - ``live``: it looks real and has one owner.
 
-    Repeated rows count once towards ownership, and each gets the same findings.
+    Repeated rows count once towards ownership, and each gets the same findings. Null and empty
+    texts have none, and a long one is searched whole. A null id or owner is a value like any other.
+    No rows give no rows, and no other column is read.
     """
     text, value = or_empty("text"), F.col("value")
     matches = F.concat(*(_matches(text, each, rank) for rank, each in enumerate(detectors)))

@@ -166,9 +166,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     A row's size is the UTF-8 bytes of its text, none if null, plus `ROW_OVERHEAD`. Equal texts
     share a shard, and so do null texts. A group that alone fills a shard's share gets a shard to
     itself, so that it does not loosen the capacity for all others. A shard is empty only if there
-    are fewer groups than shards. Repeated rows get a slot each. All columns are kept, but those
-    with one of the three new names are replaced. The result does not depend on how ``docs`` is
-    partitioned.
+    are fewer groups than shards. Repeated rows and null ids get a slot each, and no rows give no
+    rows. All columns are kept, but those with one of the three new names are replaced. The result
+    does not depend on how ``docs`` is partitioned.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

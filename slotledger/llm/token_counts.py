@@ -104,7 +104,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Return ``doc_id`` and ``n_tokens`` of the whole text, without start or end tokens.
 
     Null and empty texts have none. Unless some piece reaches across a space, each word is counted
-    by itself, and a task counts a frequent word only once.
+    by itself, and a task counts a frequent word only once. `PieceCounts` says how ties are settled.
+    Every row gets a result of its own, repeated rows and null ids too; no rows give no rows; and no
+    other column is read.
     """
     by_word = not any(_SPACE in piece.lstrip(_SPACE) for piece in vocabulary.scores)
 

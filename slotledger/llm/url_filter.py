@@ -103,6 +103,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
     The host follows the first ``://`` of ``url``, up to ``/``, ``?`` or ``#``, with A to Z in lower
     case; the path goes on from there up to ``?`` or ``#``. Both are empty if the URL is null or has
     no ``://``. Where no rule fits, rule and category are null and the verdict is ``default``.
+    `UrlRule` says how ties are settled. Every row gets a result of its own, repeated rows and null
+    ids too; no rows give no rows; and no other column is read.
     """
 
     def part(group: int) -> Column:

@@ -1,4 +1,4 @@
-"""What all corpus queries and pipeline stages have in common."""
+"""What all corpus queries and pipeline stages have in common. All rows here are made up."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
