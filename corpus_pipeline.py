@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. What a stage does with nulls, repeated
-rows and empty tables is stated by the operator that it calls.
+All but the last return the columns that they were given, further ones included, whatever their
+names. Every stage reads whole texts, and turns no rows into no rows.
 """
 
 from argparse import ArgumentParser
@@ -24,29 +24,44 @@ MIX = TemperatureMix(budget=0.8, max_epochs=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike those labelled good."""
+    """Drop documents that are too short, too repetitive or unlike those labelled good.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, fit_likelihood_ratio(docs, trusted))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that 80% of five-word shingles link."""
+    """Keep the smallest id of each group that 80% of five-word shingles link.
+
+    One of repeated rows stays. A text without words is linked with nothing, and a null id is last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw `MIX`'s share of the words, as evenly from the sources as it allows."""
+    """Draw `MIX`'s share of the words, as evenly from the sources as it allows.
+
+    A null source is a source. Texts without words go, and repeated rows stay or go together.
+    """
     rows = packed(docs, doc_id=docs["doc_id"], text=docs["text"], source=docs["source"])
     return unpacked(mix_sources(rows, MIX))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``size``, ``shard`` and ``slot``."""
+    """Add each document's ``size``, ``shard`` and ``slot``, in place of any such columns.
+
+    Equal texts share a shard, as do null texts. Repeated rows get a slot each.
+    """
     return assign_shards(docs, SHARDS)
 
 
