@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions import quoted
@@ -85,12 +85,16 @@ def enrich_with_fallback(
     order: Sequence[str],
     defaults: Mapping[str, Any],
     salt: bool = True,
+    within: Column | None = None,
 ) -> DataFrame:
     """Fill each schedule column, cell by cell, from the best source that has a value.
 
     The sources are the fact's own cell, if it has that column; the first schedule row with its
     ``keys``; and the first with its ``fallback_keys``, whose cells ``defaults`` replace. The added
     column ``matched`` is true, or null for a fact that has no fallback row.
+
+    ``within`` is a condition on the keys that every fact meets. It spares reading and shuffling the
+    rest of the schedule in search of exact rows.
     """
     names = [name for name in schedule.columns if name not in (*keys, *order)]
     exact = {name: f"_exact_{name}" for name in names}
@@ -98,7 +102,8 @@ def enrich_with_fallback(
     kept = [F.col(name).alias(fallback[name]) for name in names if name not in defaults]
 
     few_facts = fits_broadcast(facts.select(*keys))
-    exact_rows = _cut_to(rename_by_mapping(schedule, exact), facts, keys, salt=not few_facts)
+    nearby = schedule if within is None else schedule.where(within)
+    exact_rows = _cut_to(rename_by_mapping(nearby, exact), facts, keys, salt=not few_facts)
     fallback_rows = schedule.select(*fallback_keys, *order, *kept, F.lit(True).alias("matched"))
     if few_facts:
         # Without a broadcast, cutting these would shuffle more of them than reducing them does.

@@ -27,7 +27,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit < 0:
         return False
-    ((plan,),) = spark.sql("EXPLAIN COST TABLE {table}", table=table).collect()
+    # This goes through a temporary view, and dropping one of the very table would uncache it.
+    ((plan,),) = spark.sql("EXPLAIN COST TABLE {rows}", rows=table.where("true")).collect()
     return _bytes(plan.partition("Statistics(sizeInBytes=")[2][:20]) <= limit
 
 

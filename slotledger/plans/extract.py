@@ -1,6 +1,7 @@
 """From one push of the delivery feed to the day's extract."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +65,20 @@ def complete_feed(
     return select_columns(fill_missing(completed, metrics), [*KEY, *metrics, "origin"])
 
 
-def daily_extract(completed: DataFrame, schedule: DataFrame) -> DataFrame:
+def batch_days(feed_days: Collection[date], run_date: date, fill_from: date) -> set[date]:
+    """The days on which `complete_feed` can have rows."""
+    return {*feed_days, *(fill_from + timedelta(n) for n in range((run_date - fill_from).days))}
+
+
+def daily_extract(
+    completed: DataFrame, schedule: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
     """Enrich a completed feed from a `full_schedule`, leaving out placements that it does not know.
 
-    All of the feed's metrics are carried along, and third-party counts start at 0.
+    All of the feed's metrics are carried along, and third-party counts start at 0. See
+    `attach_schedule` for ``days``.
     """
-    attached = attach_schedule(completed.drop("origin"), schedule, salt=False)
+    attached = attach_schedule(completed.drop("origin"), schedule, salt=False, days=days)
     scheduled, _ = split_unmatched(attached, "matched")
     rows = with_constants(scheduled, {name: 0 for name in COUNTS if name not in completed.columns})
     return select_columns(rows, list(dict.fromkeys([*KEY, *ATTRIBUTES, *rows.columns])))

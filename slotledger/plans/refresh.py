@@ -12,7 +12,7 @@ from slotledger.operators import changed_rows, distinct_days, drop_dates, union_
 from slotledger.plans.continuity import Continuity, append_with_policy, compare_days
 from slotledger.plans.corrections import all_corrections, apply_corrections
 from slotledger.plans.estimates import require_readable, unreadable_estimates
-from slotledger.plans.extract import complete_feed, daily_extract, set_aside
+from slotledger.plans.extract import batch_days, complete_feed, daily_extract, set_aside
 from slotledger.plans.schedule import full_schedule
 from slotledger.rules import RunOptions
 from slotledger.schema import COUNTS, PRICING, SCHEDULE
@@ -160,5 +160,7 @@ def daily_refresh(
     completed = complete_feed(
         inputs.feed, inputs.schedule_current, staying, run_date, options.fill_from
     )
-    extract = keep(daily_extract(keep(drop_dates(completed, skipped)), inputs.schedule(options)))
+    days = batch_days(continuity.feed_days, run_date, options.fill_from) - skipped
+    batch = keep(drop_dates(completed, skipped))
+    extract = keep(daily_extract(batch, inputs.schedule(options), days))
     return Refresh(inputs, run_date, options, continuity, extract, skipped)

@@ -1,12 +1,12 @@
 """The media schedule: what was booked, and which deliveries it leads one to expect."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions import all_present, device_type, parse_estimate
+from slotledger.functions import all_present, device_type, on_days, parse_estimate
 from slotledger.operators import (
     dedup_first,
     enrich_with_fallback,
@@ -91,16 +91,23 @@ def expected_keys(schedule: DataFrame, run_date: date, fill_from: date = FILL_FR
     return filter_date_range(days, start=fill_from, before=run_date)
 
 
-def attach_schedule(deliveries: DataFrame, schedule: DataFrame, salt: bool = True) -> DataFrame:
+def attach_schedule(
+    deliveries: DataFrame,
+    schedule: DataFrame,
+    salt: bool = True,
+    days: Collection[date] | None = None,
+) -> DataFrame:
     """Give delivery rows their channel, device, kind of inventory, costs and estimates.
 
     Each comes from the day's own booking or, failing that, from the placement's first one, taken as
     free residual traffic. Residual traffic has no estimates. ``matched`` is null for a placement
     that ``schedule``, a `full_schedule`, does not know. Deliveries with one row per key and push
-    need no ``salt``: the calendar bounds the rows of a placement.
+    need no ``salt``: the calendar bounds the rows of a placement. If they all fall on ``days``,
+    only those are searched for a day's own booking.
     """
+    within = None if days is None else on_days(days)
     enriched = enrich_with_fallback(
-        deliveries, schedule, KEY, PLACEMENT, SCHEDULE_ORDER, UNBOOKED, salt
+        deliveries, schedule, KEY, PLACEMENT, SCHEDULE_ORDER, UNBOOKED, salt, within
     )
     enriched = zero_where(enriched, F.col("resource_attr") == RESIDUAL, ESTIMATES)
     return enriched.withColumn("device_type", device_type(F.col("media_type")))
