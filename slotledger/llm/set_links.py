@@ -22,13 +22,23 @@ BLOCK_SHINGLES = 100_000
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a ``node`` and a ``hub`` that are linked. One hub may be in most of them."""
-    own = lookup(pairs.select("node", "hub"), sets.select("node", "shingles"), ["node"])
-    hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("theirs"))
-    both = lookup(own, hubs, ["hub"], hot=hot_keys(pairs, ["hub"]))
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("theirs")
-    return both.where((100 + percent) * common >= percent * sizes).select("node", "hub")
+    """The pairs of a ``node`` and a ``hub`` that are linked. One hub may be in most of them.
+
+    Pairs whose sizes rule out a link go before a set is sent to its hub. Both ends read the sets
+    through the same plan, so that Spark shuffles those only once.
+    """
+
+    def of(end: str, column: str) -> DataFrame:
+        return sets.select("node", column).toDF(end, f"{end}_{column}")
+
+    hot = hot_keys(pairs, ["hub"])
+    sized = lookup(pairs.select("node", "hub"), of("hub", "size"), ["hub"], "inner", hot=hot)
+    own = lookup(sized, of("node", "shingles"), ["node"], "inner")
+    sizes = F.size("node_shingles"), F.col("hub_size")
+    possible = own.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    both = lookup(possible, of("hub", "shingles"), ["hub"], "inner", hot=hot)
+    common = F.size(F.array_intersect("node_shingles", "hub_shingles")).cast("long")
+    return both.where((100 + percent) * common >= percent * sum(sizes)).select("node", "hub")
 
 
 def _prefix_stars(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
