@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from slotledger.audits.refresh import version_change_log
 from slotledger.errors import LedgerError
 from slotledger.jobs import maintenance
-from slotledger.jobs.daily import adopt_history, redo_corrections, run_catch_up, run_daily
+from slotledger.jobs.daily import (
+    adopt_history,
+    redo_corrections,
+    roll_back,
+    run_catch_up,
+    run_daily,
+)
 from slotledger.jobs.from_files import migrate_history, run_daily_from_files
 from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline
@@ -153,6 +159,19 @@ def _deduplicate(args: Namespace) -> None:
     maintenance.deduplicate_history(Outputs(build_session(), args.output))
 
 
+def _roll_back(args: Namespace) -> None:
+    """Make an earlier version of history the current one again, and refresh the report."""
+    tables = _tables(args.inputs)
+    roll_back(tables, Outputs(tables.spark, args.output), args.version)
+
+
+def _versions(args: Namespace) -> None:
+    """List the versions of history, with the run that made each or the version that it restores."""
+    for version in Outputs(build_session(), args.output).history.versions():
+        facts = (f"{name}={value}" for name, value in version.note.items() if name != "settled")
+        print(version.number, f"days={len(version.days)}", *facts)
+
+
 def _compare(args: Namespace) -> None:
     """List the keys that differ between two versions of history."""
     history = Outputs(build_session(), args.output).history
@@ -255,9 +274,13 @@ def _parser() -> ArgumentParser:
     command("overlay", _overlay, "--inputs", "--output")
     command("repair", _repair, "--inputs", "--output")
     command("deduplicate", _deduplicate, "--output")
+    command("versions", _versions, "--output")
     command("timeline", _timeline, "--output")
     command("migrate", _migrate, "--folder", "--output")
 
+    restore = command("roll-back", _roll_back, "--inputs", "--output")
+    restore.add_argument("version", type=int, help="the version number to return to")
+
     compare = command("compare", _compare, "--output")
     compare.add_argument("before", type=int, help="version number")
     compare.add_argument("after", type=int, help="version number")

@@ -1,4 +1,4 @@
-"""The daily run over Parquet inputs, a backlog of such runs, and their corrections alone.
+"""The daily run over Parquet inputs, a backlog of such runs, their corrections, and their undoing.
 
 All start from the current version under the output folder or, before there is one, from the input
 table ``delivery_history``, which is never written to. Every version records the run date that made
@@ -17,6 +17,7 @@ from slotledger.errors import MissingInput
 from slotledger.functions import day_literal, on_days
 from slotledger.jobs.maintenance import rewrite_days
 from slotledger.jobs.outputs import Outputs
+from slotledger.jobs.timeline import history_as_of
 from slotledger.operators import changed_rows, conform_to_schema, distinct_days, distinct_keys
 from slotledger.plans.backlog import Pushes, backlog_extracts, push_days
 from slotledger.plans.continuity import Continuity
@@ -124,6 +125,28 @@ def redo_corrections(tables: Tables, outputs: Outputs, options: RunOptions = Run
     _publish_report(tables, outputs, options)
 
 
+def roll_back(
+    tables: Tables, outputs: Outputs, number: int, options: RunOptions = RunOptions()
+) -> None:
+    """Publish version ``number`` of history again, and its report, undoing all changes since.
+
+    The pushes since then count as unapplied, so that a run or a catch-up takes them, once mended,
+    and exports their extracts anew. The undone versions stay readable, and can be restored in turn.
+
+    The new version shares the files of the old. Only days whose files have expired are written,
+    from the timeline; if that lacks the version, `MissingInput` is raised and nothing changes.
+    """
+    table = outputs.history
+    target, base = table.version(number), table.current()
+    if number not in (base.number, base.note.get("restores")):
+        lost = table.lost_days(number)
+        source = history_as_of(outputs.timeline, number) if lost else table.read(number, lost)
+        draft = table.draft(conform_to_schema(source.where(on_days(lost)), target.schema), lost)
+        note = {"restores": number, "settled": target.note.get("settled", {})}
+        table.commit(draft, base.number, note, onto=number)
+    _publish_report(tables, outputs, options)
+
+
 def current_history(tables: Tables, outputs: Outputs) -> DataFrame:
     """The latest published history or, before the first run, the input table."""
     return outputs.history.read() if outputs.history.current_number() else tables.history
@@ -145,8 +168,12 @@ def applied_run_dates(history: DayTable) -> set[date]:
 
 
 def _recorded_run_dates(history: DayTable) -> list[date]:
-    notes = (version.note for version in history.versions())
-    return [date.fromisoformat(note["run_date"]) for note in notes if "run_date" in note]
+    """The runs that led to the current version, oldest first, less those rolled back."""
+    notes, number = [], history.current_number()
+    while number:
+        notes.append(history.version(number).note)
+        number = notes[-1].get("restores", number - 1)
+    return [date.fromisoformat(note["run_date"]) for note in reversed(notes) if "run_date" in note]
 
 
 def _note(run_date: date, continuity: Continuity, settled: dict[str, str]) -> dict[str, Any]:

@@ -69,6 +69,14 @@ def next_day_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return outputs.history.read()
 
 
+def roll_back_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Do one daily run and the next, undo the second, and return the history that is left."""
+    tables, outputs = Tables(spark, data_dir), trial_outputs(spark)
+    run_two_days(tables, outputs, run_date)
+    daily.roll_back(tables, outputs, 1)
+    return outputs.history.read()
+
+
 def catch_up_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every push of the feed in date order, and return the history that the last one left."""
     tables, outputs = Tables(spark, data_dir), trial_outputs(spark)

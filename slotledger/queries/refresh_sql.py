@@ -5,6 +5,8 @@ from slotledger.queries.common_sql import KEY, PUSH
 
 DAILY_REFRESH = f"FROM {sql.NEW_HISTORY}"
 
+ROLL_BACK_REFRESH = DAILY_REFRESH
+
 _SHARED_DAYS = f"(SELECT dt FROM delivery_history INTERSECT SELECT dt FROM {PUSH})"
 _EXTRACT = sql.extract("delivery_history")
 

@@ -158,11 +158,16 @@ class DayTable:
         days = [_named_day(name.partition("=")[2]) for name in self._files.names(folder)]
         return Draft(write_id, rows.schema, days, replaces)
 
-    def commit(self, draft: Draft, base: int, note: Mapping[str, Any] | None = None) -> Version:
-        """Publish a draft as the version after ``base``, unless another job has done so first."""
+    def commit(
+        self, draft: Draft, base: int, note: Mapping[str, Any] | None = None, onto: int = 0
+    ) -> Version:
+        """Publish a draft as the version after ``base``, unless another job has done so first.
+
+        The days that it does not replace are those of ``base``, or of the earlier version ``onto``.
+        """
         days = {}
         if base and draft.replaces is not None:
-            stored = self.version(base).days
+            stored = self.version(onto or base).days
             days = {day: writes for day, writes in stored.items() if day not in draft.replaces}
         for day in draft.days:
             days[day] = [*days.get(day, ()), draft.write_id]
@@ -189,6 +194,12 @@ class DayTable:
         folders = [set(self._folders(version, version.days)) for version in self.versions()]
         return sorted(set().union(*folders).difference(*folders[-keep_versions:]))
 
+    def lost_days(self, number: int) -> set[date | None]:
+        """The days of a version that can no longer be read, because a folder has been removed."""
+        version = self.version(number)
+        folders = {day: self._folders(version, [day]) for day in version.days}
+        return {day for day, own in folders.items() if not all(map(self._files.exists, own))}
+
     def _version_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:08d}.json"
 
