@@ -70,7 +70,10 @@ def fit_likelihood_ratio(
     """
 
     def counted(texts: DataFrame, is_trusted: bool) -> DataFrame:
-        ngrams = texts.select(F.explode(_ngram_hashes("text")).alias("ngram"))
+        # Exploding a finished column runs in generated code, and as an outer explode it draws no
+        # filter on the array's size, for which Spark would hash each text again.
+        hashed = texts.select(_ngram_hashes("text").alias("ngrams"))
+        ngrams = hashed.select(F.explode_outer("ngrams").alias("ngram")).dropna()
         counts = ngrams.groupBy(F.pmod("ngram", buckets)).count()
         return counts.withColumn("trusted", F.lit(is_trusted))
 
