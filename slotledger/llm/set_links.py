@@ -5,6 +5,7 @@ intersection is at least ``percent`` of their union.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from slotledger.sources.scratch import Keep
 
 # A task compares two blocks of sets with about this many shingles each.
 BLOCK_SHINGLES = 100_000
+# Each sweep over an area compares this many times as many blocks as the one before.
+_WIDENING = 4
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -71,11 +74,13 @@ def _prefix_stars(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     return possible.where("node <> hub").select("node", "hub").distinct()
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Deal each ``area`` into blocks, and copy a block to each pair ``low``, ``high`` it is in.
+def _layout(sets: DataFrame, sweep: int) -> DataFrame:
+    """How to tile each ``area`` that has several labels, in the sweep of this number, from 0.
 
-    The sets of an area's largest label are one group already. They get the last blocks, which are
-    not paired with each other.
+    The sets of its largest label, ``major``, fill ``n_major`` blocks and all others ``n_minor``.
+    Blocks meet only if their numbers differ by a multiple of ``stride``. That is chosen so that the
+    average set is copied under `_WIDENING` times in the first sweep, and under that many times as
+    often in each later one. A stride of 1 finishes the area.
     """
     weights = sets.groupBy("area", "label").agg(F.sum("size").alias("weight"))
     areas = weights.groupBy("area").agg(
@@ -83,12 +88,25 @@ def _tiles(sets: DataFrame) -> DataFrame:
         F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("n_major"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("n_minor"),
     )
-    n_major, n_minor, dealt = F.col("n_major"), F.col("n_minor"), F.xxhash64("node")
-    is_major = F.col("label") == F.col("major")
+    n_major, n_minor = F.col("n_major"), F.col("n_minor")
+    copies = n_minor * (n_minor + 2 * n_major) / (n_minor + n_major)
+    sweeps_left = F.greatest(F.floor(F.log(float(_WIDENING), copies)) - sweep, F.lit(0))
+    return areas.where(n_minor > 0).withColumn("stride", F.pow(_WIDENING, sweeps_left).cast("long"))
+
+
+def _tiles(sets: DataFrame, layout: DataFrame, sweep: int) -> DataFrame:
+    """Deal each ``area`` into blocks, and copy a block to each pair ``low``, ``high`` it is in.
+
+    The sets of an area's largest label are one group already. They get the last blocks, which are
+    not paired with each other.
+    """
+    n_major, n_minor, stride = F.col("n_major"), F.col("n_minor"), F.col("stride")
+    is_major, dealt = F.col("label") == F.col("major"), F.xxhash64("node", F.lit(sweep))
     block = F.when(is_major, n_minor + F.pmod(dealt, n_major)).otherwise(F.pmod(dealt, n_minor))
-    partners = F.when(is_major, n_minor).otherwise(n_minor + n_major)
-    paired = lookup(sets, areas.where(n_minor > 0), ["area"], "inner").withColumns(
-        {"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))}
+    first, last = block % stride, F.when(is_major, n_minor).otherwise(n_minor + n_major) - 1
+    partners = F.when(first <= last, F.sequence(first, last, stride))
+    paired = lookup(sets, layout, ["area"], "inner").withColumns(
+        {"block": block, "partner": F.explode(partners)}
     )
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return paired.select("area", low.alias("low"), high.alias("high"), "block", "label", "shingles")
@@ -114,18 +132,28 @@ def settle(sets: DataFrame, labels: DataFrame, percent: int, keep: Keep) -> Data
     """Merge the groups of ``labels`` along every link between ``sets``, which carry their label.
 
     A prefix filter clears the sets that cannot be linked, and leaves areas of sets that may be.
-    Their hubs join most of these up. Whatever is still apart is compared with its whole area, block
+    Their hubs join most of these up. Whatever is still apart is compared with its area, block
     against block, and only the links that merge two groups leave a task.
+
+    One link is enough to join a group, so a large area is searched in ever wider sweeps. Only the
+    sets that stay outside its largest group to the last are compared with all of it.
     """
-    stars = keep(_prefix_stars(sets, percent, keep))
-    if stars.isEmpty():
-        return labels
-    labels = group_links(labels.union(verified(stars, sets, percent)), keep)
-    areas = labelled(group_links(stars, keep).toDF("node", "area"), labels)
-    tiles = _tiles(keep(lookup(sets.drop("label"), areas, ["node"], "inner")))
 
     def merges(tile: pa.Table) -> pa.Table:
         return forest(_tile_links(tile, percent))
 
-    found = tiles.groupBy("area", "low", "high").applyInArrow(merges, LABELS)
-    return group_links(labels.union(found), keep)
+    stars = keep(_prefix_stars(sets, percent, keep))
+    if stars.isEmpty():
+        return labels
+    labels = group_links(labels.union(verified(stars, sets, percent)), keep)
+    members = group_links(stars, keep).toDF("node", "area")
+    for sweep in count():
+        placed = labelled(members, labels)
+        sets = keep(lookup(sets.drop("label", "area"), placed, ["node"], "inner"))
+        layout = keep(_layout(sets, sweep))
+        tiles = _tiles(sets, layout, sweep).groupBy("area", "low", "high")
+        labels = group_links(labels.union(tiles.applyInArrow(merges, LABELS)), keep)
+        unfinished = layout.where("stride > 1")
+        if unfinished.isEmpty():
+            return labels
+        members = lookup(sets.select("node", "area"), unfinished, ["area"], "left_semi")

@@ -32,6 +32,17 @@ def groups(labels: dict[int, int]) -> set[frozenset[int]]:
     return {frozenset(n for n in labels if labels[n] == label) for label in labels.values()}
 
 
+def linked_groups(sets: list[set]) -> set[frozenset[int]]:
+    return {group for group in groups(dict(enumerate(components(sets)))) if len(group) > 1}
+
+
+def settled_groups(spark, sets: list[set]) -> set[frozenset[int]]:
+    rows = [(node, node, len(own), list(own)) for node, own in enumerate(sets)]
+    table = small_table(spark, rows, "node long, label long, size long, shingles array<long>")
+    found = set_links.settle(table, small_table(spark, [], union_find.LABELS), 80, materialize)
+    return groups(dict(found.collect()))
+
+
 def signature_by_the_book(hashes: np.ndarray, slots: int) -> list[int]:
     """One element after another, each through all of its ranks."""
     best = [2**64 - 1] * slots
@@ -82,17 +93,33 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert_rows(find_near_duplicates(documents(spark, texts)), expected)
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_settling_alone_finds_every_link(spark, monkeypatch, seed):
-    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 300)
+@pytest.mark.parametrize(("seed", "block"), [(0, 300), (1, 300), (2, 40)])
+def test_settling_alone_finds_every_link(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", block)
     rng = random.Random(seed)
     sets = [set(rng.sample(range(18), rng.randrange(7, 13))) for _ in range(200)]
-    rows = [(node, node, len(own), list(own)) for node, own in enumerate(sets)]
-    table = small_table(spark, rows, "node long, label long, size long, shingles array<long>")
-    found = set_links.settle(table, small_table(spark, [], union_find.LABELS), 80, materialize)
-    expected = {group for group in groups(dict(enumerate(components(sets)))) if len(group) > 1}
+    expected = linked_groups(sets)
     assert len(expected) > 5
-    assert groups(dict(found.collect())) == expected
+    assert settled_groups(spark, sets) == expected
+
+
+def test_a_crowd_with_few_links_each_is_not_compared_in_full(spark, monkeypatch):
+    # Each set lacks two of 24 stretches, and is linked to those that lack one of the same.
+    lacking = list(combinations(range(24), 2)) * 2
+    sets = [
+        {n for n in range(72) if n // 3 not in gaps} | {1000 * (node + 1) + n for n in range(4)}
+        for node, gaps in enumerate(lacking)
+    ]
+    copies, deal = [], set_links._tiles
+
+    def counted(*arguments):
+        copies.append(deal(*arguments).count())
+        return deal(*arguments)
+
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 700)
+    monkeypatch.setattr(set_links, "_tiles", counted)
+    assert settled_groups(spark, sets) == linked_groups(sets)
+    assert sum(copies) < 20 * len(sets)
 
 
 def test_links_that_need_many_tasks_give_the_same_groups(spark, monkeypatch):
