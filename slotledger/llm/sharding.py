@@ -23,8 +23,10 @@ ROW_OVERHEAD = 8
 
 # Running totals are taken within 2 ** 12 blocks of hashes side by side.
 _BLOCK_BITS = 12
-# The rows of a group are numbered in this many cells, so that no task has to number them all.
-_CELLS_PER_GROUP = 256
+# The rows of a group are numbered in cells, so that no task has to number them all. There are
+# enough for a cell to have about this many rows even if one group holds the whole table.
+_ROWS_PER_CELL = 200_000
+_LEAST_CELLS = 256
 # The search fetches the groups within this many bytes of a cut.
 _REACH = 1 << 18
 
@@ -177,7 +179,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     rows = packed(
         docs,
         group=F.xxhash64("text"),
-        cell=F.pmod(order, _CELLS_PER_GROUP),
+        cell=F.pmod(order, max(docs.count() // _ROWS_PER_CELL, _LEAST_CELLS)),
         order=order,
         size=F.octet_length(or_empty("text")).cast("long") + ROW_OVERHEAD,
     )
