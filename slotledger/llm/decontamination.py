@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotledger.llm.tables import document_key, packed, side_table, unpacked
+from slotledger.llm.listing import Listing
+from slotledger.llm.tables import document_key, packed, unpacked
 from slotledger.llm.text import let, plain_words
 from slotledger.operators.joins import lookup
 from slotledger.sources.scratch import Keep, materialize, workspace
@@ -158,5 +159,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with all their columns."""
     with workspace(docs.sparkSession) as keep:
-        keys = side_table(_hits(docs, benchmark, window_words, min_percent, keep).select("key"))
-    return unpacked(packed(docs, key=document_key()).join(keys, "key", "left_anti"))
+        hits = _hits(docs, benchmark, window_words, min_percent, keep)
+        contaminated = Listing(hits.select("key"), "key")
+    return unpacked(contaminated.unlisted(packed(docs, key=document_key())))

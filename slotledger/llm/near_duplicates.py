@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from slotledger.llm.listing import Listing
 from slotledger.llm.set_links import settle, verified
 from slotledger.llm.superminhash import ShingleSets, chunks
-from slotledger.llm.tables import document_key, packed, side_table, unpacked
+from slotledger.llm.tables import document_key, packed, unpacked
 from slotledger.llm.union_find import group_links, labelled
 from slotledger.operators.joins import lookup
 from slotledger.sources.scratch import Keep, materialize, workspace
@@ -71,7 +72,7 @@ def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
     return rows.mapInArrow(sketched, fields).withColumn("digest", digest)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: Listing, rule: Resemblance) -> DataFrame:
     """Shingle the texts of the ``wanted`` nodes again, which costs less than storing all sets."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +81,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Resemblance) -> DataFra
             columns = [chunk["node"], pa.array(sets.sizes), pa.array(sets.each(), _LONGS)]
             yield pa.record_batch(columns, names=["node", "size", "shingles"])
 
-    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
+    texts = wanted.listed(docs.select(document_key().alias("key"), "text"), "inner")
     once = texts.select("node", "text").dropDuplicates(["node"])
     return once.mapInArrow(shingled, "node long, size long, shingles array<long>")
 
@@ -105,10 +106,10 @@ def _labels(docs: DataFrame, nodes: DataFrame, rule: Resemblance, keep: Keep) ->
     spokes = keep(_spokes(nodes))
     pairs = keep(spokes.select("node", "hub").distinct())
     paired = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = side_table(nodes.select("node", "key").join(paired, "node", "left_semi"), keep)
+    wanted = Listing(nodes.select("node", "key").join(paired, "node", "left_semi"), "key", keep)
     sets = keep(_full_sets(docs, wanted, rule))
     labels = group_links(verified(pairs, sets, rule.percent), keep)
-    unsettled = keep(sets.join(side_table(_unsettled(spokes, labels), keep), "node"))
+    unsettled = keep(Listing(_unsettled(spokes, labels), "node", keep).listed(sets, "inner"))
     return settle(unsettled, labels, rule.percent, keep)
 
 
@@ -157,11 +158,11 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """One row of each document that `find_near_duplicates` keeps, with all its columns."""
     with workspace(docs.sparkSession) as keep:
         verdicts = _grouped(docs, rule, keep).groupBy("key", "kept").count()
-        exceptions = side_table(verdicts.where("NOT kept OR count > 1").drop("count"))
+        exceptions = Listing(verdicts.where("NOT kept OR count > 1").drop("count"), "key")
     rows = packed(docs, key=document_key())
-    staying = rows.join(exceptions, "key", "left_anti").select("row")
-    if not (repeated := exceptions.where("kept")).isEmpty():
+    staying = exceptions.unlisted(rows).select("row")
+    if not (repeated := exceptions.table.where("kept")).isEmpty():
         first = F.min_by("row", F.col("row").cast("string")).alias("row")
-        once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(first)
+        once = Listing(repeated, "key").listed(rows).groupBy("key").agg(first)
         staying = staying.union(once.select("row"))
     return unpacked(staying)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.llm.tables import side_table
+from slotledger.llm.listing import Listing
 from slotledger.llm.text import let, or_empty, spaced_words, spelled_out
 
 MIN_WORDS = 10
@@ -88,7 +88,8 @@ def fit_likelihood_ratio(
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` call good (``quality`` 1) and do not call ``toxic``."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return docs.join(side_table(good.select("doc_id")), "doc_id", "left_semi")
+    ids = good.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    return Listing(ids, "doc_id").listed(docs)
 
 
 def _covered_words(starts: Column) -> Column:

@@ -2,13 +2,14 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from slotledger.llm import tables
 from slotledger.llm.queries import read_table
 from slotledger.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, write_corpus
 from tests.support import assert_rows
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, monkeypatch):
     rng = random.Random(0)
     clean, question = [prose(rng, 100) for _ in range(300)], prose(rng, 15)
     planted = {
@@ -41,6 +42,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert mixed.dtypes == columns and set(drawn) < set(left) and len(set(drawn)) == len(drawn)
     assert Counter(row.source for row in drawn) == {"web": 120, "books": 60, "news": 60}
 
+    # The same again, as if every list of decisions were too long to broadcast.
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     result = corpus_pipeline.run(spark, folder)
     assert_rows(result, shard(spark, mixed, folder).collect())
     assert_rows(result.select("shard").distinct(), zip(range(24)))
