@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.llm.decontamination import drop_contaminated
 from slotledger.llm.mixing import TemperatureMix, mix_sources
 from slotledger.llm.near_duplicates import drop_near_duplicates
-from slotledger.llm.quality import drop_low_quality, fit_likelihood_ratio, trusted_documents
+from slotledger.llm.quality import drop_low_quality, fit_to_labels
 from slotledger.llm.queries import SHARDS, read_table
 from slotledger.llm.sharding import assign_shards, write_shards
 from slotledger.llm.tables import packed, unpacked
@@ -28,8 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts are too short. Repeated rows stay or go together.
     """
-    trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, fit_likelihood_ratio(docs, trusted))
+    return drop_low_quality(docs, fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both are modelled as multinomials over hashed word unigrams and bigrams, after Xie et al., "Data
 selection for language models via importance resampling" (2023). Fitting is one aggregate with a
-fixed number of groups, and judging a text is a column expression, so no text is ever shuffled.
+fixed number of groups, and judging a text is a column expression, so neither shuffles a text.
 """
 
 import math
@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.llm.listing import Listing
+from slotledger.llm.tables import document_key
 from slotledger.llm.text import let, or_empty, spaced_words, spelled_out
+from slotledger.operators.joins import lookup
+from slotledger.sources.scratch import Keep, materialize, workspace
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -85,11 +88,31 @@ def fit_likelihood_ratio(
     return LikelihoodRatio(tuple(round(math.log(ratio) / _UNIT) for ratio in ratios))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def trusted_documents(docs: DataFrame, labels: DataFrame, keep: Keep = materialize) -> DataFrame:
     """The documents that ``labels`` call good (``quality`` 1) and do not call ``toxic``."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     ids = good.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"))
-    return Listing(ids, "doc_id").listed(docs)
+    return Listing(ids, "doc_id", keep).listed(docs)
+
+
+def _originals(docs: DataFrame, keep: Keep) -> DataFrame:
+    """The ``doc_id`` and ``text`` of one document for each distinct text."""
+    keyed = docs.select(document_key().alias("key"), "doc_id", "text")
+    hashes = keep(keyed.select("key", F.xxhash64("text").alias("hash")))
+    groups = hashes.groupBy("hash").agg(F.min("key").alias("original"), F.count("*").alias("n"))
+    copied = lookup(hashes, keep(groups.where("n > 1")), ["hash"], "inner", salt=True)
+    return Listing(copied.where("key <> original").select("key"), "key", keep).unlisted(keyed)
+
+
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
+    """Compare the `trusted_documents` with the whole corpus, counting every distinct text once.
+
+    Counted with its copies, a clean text that fills much of the corpus would look like junk, and
+    make all junk look better. Only rows that repeat both id and text each count.
+    """
+    with workspace(docs.sparkSession) as keep:
+        trusted = trusted_documents(docs, labels, keep)
+        return fit_likelihood_ratio(_originals(docs, keep), _originals(trusted, keep))
 
 
 def _covered_words(starts: Column) -> Column:

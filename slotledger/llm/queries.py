@@ -16,7 +16,7 @@ from slotledger.llm.license_rules import LICENSE_RULES
 from slotledger.llm.licenses import scan_licenses
 from slotledger.llm.mixing import mix_sources
 from slotledger.llm.near_duplicates import Resemblance, find_near_duplicates
-from slotledger.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
+from slotledger.llm.quality import fit_to_labels, judge_quality
 from slotledger.llm.secret_scan import GENERIC_DETECTORS, scan_secrets
 from slotledger.llm.sharding import assign_shards
 from slotledger.llm.text import or_empty
@@ -157,8 +157,7 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with the documents labelled good as trusted text."""
     docs = read_table(spark, data_dir, "documents")
-    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
-    return judge_quality(docs, fit_likelihood_ratio(docs, trusted))
+    return judge_quality(docs, fit_to_labels(docs, read_table(spark, data_dir, "labels")))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

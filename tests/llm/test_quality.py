@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from slotledger.llm.quality import drop_low_quality, fit_likelihood_ratio, judge_quality
 from slotledger.llm.queries import quality_verdicts, read_table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, spaced_words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, spaced_words, write_corpus
 from tests.support import assert_rows
 
 
@@ -61,6 +61,16 @@ def test_the_score_is_the_mean_log_ratio_and_decides_what_stays(spark):
     assert_rows(drop_low_quality(docs, model), enumerate(texts[:60]))
 
 
+def test_a_clean_text_stays_though_its_copies_fill_a_third_of_the_corpus(spark, tmp_path):
+    rng = random.Random(2)
+    clean = [prose(rng, 100) for _ in range(200)]
+    junk = [prose(rng, 100).replace(" ", " | ") for _ in range(10)]
+    texts = [*clean, *clean[-1:] * 100, *junk]
+    labels = [(n, 1, 0) for n in range(80)]
+    folder = write_corpus(tmp_path, documents=enumerate(texts), labels=labels)
+    assert_rows(quality_verdicts(spark, folder).where("kept").select("doc_id"), zip(range(300)))
+
+
 def test_documents_labelled_bad_go_and_good_ones_stay(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
