@@ -155,7 +155,7 @@ def current_history(tables: Tables, outputs: Outputs) -> DataFrame:
 def adopt_history(tables: Tables, outputs: Outputs) -> DayTable:
     """The stored history; if there is none yet, the input table becomes its first version."""
     if not outputs.history.current_number():
-        outputs.history.commit(outputs.history.draft(tables.history), 0)
+        outputs.history.commit(outputs.history.draft_copy(tables.history), 0)
     return outputs.history
 
 

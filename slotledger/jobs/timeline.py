@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from slotledger.errors import MissingInput
 from slotledger.functions import on_days, quoted
-from slotledger.operators import union_by_name
+from slotledger.operators import Dealer, union_by_name
+from slotledger.schema import PLACEMENT
 from slotledger.sources.day_table import DayTable, Version
 
 _SPAN = ("copies", "first_version", "last_version")
@@ -47,9 +48,12 @@ def _last_unchanged(changes: _Changes, since: int) -> Column:
 def _joined(spans: DataFrame) -> DataFrame:
     """Add up the spans of each row, and join those that meet with equal copies.
 
-    Spans become steps in the number of copies, which are summed before the shuffle. A window then
-    sees at most one step per version.
+    Spans become steps in the number of copies, which are summed, so that a window sees at most one
+    step per version. The spans are dealt out first, and then stay in place until they are written.
     """
+    values = [name for name in spans.columns if name not in _SPAN]
+    keys = [name for name in PLACEMENT if name in values] or values
+    spans = Dealer.of(spans, keys=keys, days=1).deal(spans)
     cells = [quoted(name) for name in spans.columns if name not in _SPAN]
     steps = F.expr(
         "stack(2, first_version, copies, last_version + 1, -copies) AS (first_version, copies)"

@@ -4,6 +4,7 @@ Each is safe when one key holds a large share of all rows: grouping is done with
 reduce before the shuffle, and joins go through `lookup`.
 """
 
+from slotledger.operators.dealing import Dealer, task_of
 from slotledger.operators.filters import (
     drop_dates,
     filter_date_range,
@@ -41,6 +42,7 @@ from slotledger.operators.shaping import (
 from slotledger.operators.updates import changed_rows, overlay_cells, override_rows, update_from
 
 __all__ = [
+    "Dealer",
     "by_key",
     "cast_numeric",
     "changed_rows",
@@ -67,6 +69,7 @@ __all__ = [
     "skip_leading_rows",
     "split_unmatched",
     "sum_by_key",
+    "task_of",
     "union_by_name",
     "update_from",
     "with_constants",
