@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from slotledger.functions import all_present, month_start, on_days, total, totals
 from slotledger.operators import (
+    Dealer,
     by_key,
     conform_to_schema,
     distinct_days,
     distinct_keys,
     drop_dates,
     lookup,
+    task_of,
     union_by_name,
     with_constants,
 )
@@ -41,7 +43,7 @@ def _log(parts: DataFrame, differs: Column, change: Callable[[str], Column]) ->
     """Sum, per key, parts that each stand for ``rows_before`` old and ``rows_after`` new rows."""
     changes = {f"{name}_change": total(change(name)) for name in _LOGGED}
     changes["actual_cost_change"] = changes["actual_cost_change"].cast(MONEY_TOTAL)
-    keys = by_key(parts, KEY).agg(
+    keys = by_key(parts, [*task_of(parts), *KEY]).agg(
         F.bool_or(differs).alias("differs"),
         *totals("rows_before", "rows_after"),
         *(value.alias(name) for name, value in changes.items()),
@@ -59,10 +61,13 @@ def _log(parts: DataFrame, differs: Column, change: Callable[[str], Column]) ->
 def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     """The keys whose rows differ between any two histories, and by how much.
 
-    Rows are compared on all columns and with their multiplicities; null keys form groups too.
+    Rows are compared on all columns and with their multiplicities; null keys form groups too. They
+    are dealt out once, both for counting their copies and for summing their keys.
     """
-    columns = [*(name for name in before.columns if name not in KEY), *KEY]
-    copies = by_key(union_by_name(before, after, rank="_side"), columns).agg(
+    both = union_by_name(before, after, rank="_side")
+    both = Dealer.of(both, days=1).deal(both)
+    columns = [*task_of(both), *(name for name in before.columns if name not in KEY), *KEY]
+    copies = by_key(both, columns).agg(
         F.count_if(F.col("_side") == 0).alias("rows_before"),
         F.count_if(F.col("_side") == 1).alias("rows_after"),
     )

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from slotledger.audits.refresh import change_log
 from slotledger.jobs.daily import adopt_history
 from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
+from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.queries.common import REPLACE_DAYS
 from slotledger.schema import HISTORY
 from slotledger.sources.tables import Tables
 from tests.support import assert_rows, march, write_parquet, write_tables
@@ -83,3 +86,25 @@ def test_adopting_shuffles_only_the_rows_outside_long_runs_of_a_day(cluster, out
     assert shuffled(cluster, lambda: adopt_history(tables, outputs)) < 100
     assert_rows(outputs.history.read(), tables.history.collect())
     assert len(outputs.history.read().inputFiles()) == 4
+
+
+def test_a_change_log_shuffles_each_history_once(cluster, tables):
+    after, log = tables.history.withColumn("impressions", F.col("impressions") + 1), []
+    moved = shuffled(cluster, lambda: log.extend(change_log(tables.history, after).collect()))
+    assert moved < 2.5 * ROWS
+    assert [row[3:] for row in log] == [("updated", 1, 1, 0, 1, 0)] * ROWS
+
+
+def test_days_that_plainly_change_are_found_without_shuffling_them(cluster, tables):
+    inputs, days = Inputs.from_tables(tables, tables.feed, tables.history), set()
+    run = daily_refresh(inputs, march(5), REPLACE_DAYS)
+    assert shuffled(cluster, lambda: days.update(run.changed_days())) < ROWS / 4
+    assert days == {*DAYS, march(4)}
+
+
+def test_a_day_with_a_single_changed_row_is_found_too(tables):
+    stale = F.col("impressions").isin(3, 5 + len(DAYS))
+    cost = F.when(~stale, F.col("slot_id")).cast(HISTORY["planned_cost"].dataType)
+    history = tables.history.withColumn("planned_cost", cost)
+    run = daily_refresh(Inputs.from_tables(tables, tables.feed, history), march(5), REPLACE_DAYS)
+    assert run.changed_days() == {DAYS[3], DAYS[5], march(4)}
