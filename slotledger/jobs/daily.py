@@ -241,9 +241,9 @@ def _apply_push(
 def _draft_history(table: DayTable, run: Refresh) -> Draft:
     """Write the new history or, if the table holds the old one, only the days that change."""
     if not table.current_number():
-        return table.draft(run.history())
+        return table.draft(run.history_to_store())
     days = run.changed_days()
-    return table.draft(run.history(days), days)
+    return table.draft(run.history_to_store(days), days)
 
 
 def _draft_backlog(

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.audits.refresh import change_log
-from slotledger.jobs.daily import adopt_history
+from slotledger.jobs.daily import adopt_history, run_catch_up
 from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
 from slotledger.plans.refresh import Inputs, daily_refresh
@@ -108,3 +108,13 @@ def test_a_day_with_a_single_changed_row_is_found_too(tables):
     history = tables.history.withColumn("planned_cost", cost)
     run = daily_refresh(Inputs.from_tables(tables, tables.feed, history), march(5), REPLACE_DAYS)
     assert run.changed_days() == {DAYS[3], DAYS[5], march(4)}
+
+
+def test_a_catch_up_shuffles_history_once(cluster, tables, outputs, tmp_path):
+    moved = shuffled(cluster, lambda: run_catch_up(tables, outputs))
+    assert outputs.history.read(days=DAYS).where("planned_cost = slot_id").count() == ROWS
+
+    tables.history = tables.history.union(tables.history)
+    doubled = Outputs(cluster, str(tmp_path / "doubled"))
+    # The further rows move once for their corrections, and once for the report.
+    assert shuffled(cluster, lambda: run_catch_up(tables, doubled)) - moved < 2.5 * ROWS
