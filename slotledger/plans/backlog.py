@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotledger.functions import all_present
 from slotledger.operators import (
     dedup_first,
+    distinct_days,
     fill_missing,
     filter_date_range,
     missing_keys,
@@ -72,5 +73,5 @@ def backlog_extracts(inputs: Inputs, pushes: Pushes, options: RunOptions, keep:
     added = missed.join(fills, ["dt", "holder"]).select(*push_key)
 
     reported = dedup_first(feed.where(all_present(KEY)), push_key).drop("seq")
-    completed = fill_missing(union_by_name(reported, added), feed_metrics(feed))
-    return daily_extract(keep(completed), inputs.schedule(options))
+    completed = keep(fill_missing(union_by_name(reported, added), feed_metrics(feed)))
+    return daily_extract(completed, inputs.schedule(options), distinct_days(completed))

@@ -12,9 +12,11 @@ from slotledger.audits.refresh import change_log
 from slotledger.jobs.daily import adopt_history, run_catch_up
 from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
+from slotledger.plans.backlog import backlog_extracts, push_days
 from slotledger.plans.refresh import Inputs, daily_refresh
 from slotledger.queries.common import REPLACE_DAYS
 from slotledger.schema import HISTORY
+from slotledger.sources.scratch import materialize
 from slotledger.sources.tables import Tables
 from tests.support import assert_rows, march, write_parquet, write_tables
 
@@ -110,6 +112,17 @@ def test_a_day_with_a_single_changed_row_is_found_too(tables):
     assert run.changed_days() == {DAYS[3], DAYS[5], march(4)}
 
 
+def test_a_backlog_leaves_the_bookings_of_other_days_in_place(cluster, tables):
+    inputs, rows = Inputs.from_tables(tables, tables.feed, tables.history), []
+
+    def extract() -> None:
+        extracts = backlog_extracts(inputs, push_days(tables.feed), REPLACE_DAYS, materialize)
+        rows.extend(extracts.select("push_dt", "dt", "slot_id", "planned_cost").collect())
+
+    assert shuffled(cluster, extract) < ROWS / 4
+    assert_rows(rows, [(march(5), march(4), 0, 0)])
+
+
 def test_a_catch_up_shuffles_history_once(cluster, tables, outputs, tmp_path):
     moved = shuffled(cluster, lambda: run_catch_up(tables, outputs))
     assert outputs.history.read(days=DAYS).where("planned_cost = slot_id").count() == ROWS
