@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotledger.functions import all_present, on_days, total
 from slotledger.jobs.outputs import Outputs
-from slotledger.operators import by_key, changed_rows, distinct_days, union_by_name
+from slotledger.operators import Dealer, by_key, changed_rows, distinct_days, union_by_name
 from slotledger.plans.continuity import Continuity
 from slotledger.plans.corrections import reconcile_third_party
 from slotledger.plans.extract import delivered
@@ -43,6 +43,12 @@ def append_push(table: DayTable, push: DataFrame, options: RunOptions = RunOptio
     return continuity
 
 
+def overlaid_by_day(history: DataFrame, third_party: DataFrame) -> DataFrame:
+    """The rows of `reconcile_third_party`, dealt out for a `DayTable`. Both tables move once."""
+    dealer = Dealer.of(history, third_party.where(all_present(KEY)))
+    return reconcile_third_party(history, third_party, dealer)
+
+
 def overlay_changed_days(table: DayTable, third_party: DataFrame) -> DataFrame:
     """Bring the table's third-party counts up to date, and return one row per day that changed.
 
@@ -50,12 +56,12 @@ def overlay_changed_days(table: DayTable, third_party: DataFrame) -> DataFrame:
     """
     base = table.current_number()
     measured = table.read(base, distinct_days(third_party))
-    changed = changed_rows(measured, COUNTS, lambda rows: reconcile_third_party(rows, third_party))
+    changed = changed_rows(measured, COUNTS, lambda rows: overlaid_by_day(rows, third_party))
     movements = [(total(name) - total(f"before.{name}")).alias(f"{name}_change") for name in COUNTS]
     summary = materialize(changed.groupBy("dt").agg(F.count("*").alias("rows_changed"), *movements))
 
     if days := distinct_days(summary):
-        overlaid = reconcile_third_party(table.read(base, days), third_party.where(on_days(days)))
+        overlaid = overlaid_by_day(table.read(base, days), third_party.where(on_days(days)))
         rewrite_days(table, base, overlaid, days)
     return summary
 

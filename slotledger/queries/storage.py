@@ -62,7 +62,7 @@ def overlay_changed_days(
     tables = Tables(spark, data_dir)
     arrival_day = F.col("received_at").cast("date")
     known = tables.third_party.where(arrival_day.isNull() | (arrival_day < day_literal(run_date)))
-    stored = reconcile_third_party(tables.history, known)
+    stored = maintenance.overlaid_by_day(tables.history, known)
     table = write_snapshot(stored, scratch_path(spark, "history"))
     return maintenance.overlay_changed_days(table, tables.third_party)
 

@@ -14,6 +14,7 @@ from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
 from slotledger.plans.backlog import backlog_extracts, push_days
 from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.queries import storage
 from slotledger.queries.common import REPLACE_DAYS
 from slotledger.schema import HISTORY
 from slotledger.sources.scratch import materialize
@@ -131,3 +132,10 @@ def test_a_catch_up_shuffles_history_once(cluster, tables, outputs, tmp_path):
     doubled = Outputs(cluster, str(tmp_path / "doubled"))
     # The further rows move once for their corrections, and once for the report.
     assert shuffled(cluster, lambda: run_catch_up(tables, doubled)) - moved < 2.5 * ROWS
+
+
+def test_an_overlay_is_stored_where_it_was_joined(cluster, tables, tmp_path):
+    measured = [{"dt": DAYS[0], "project_id": 7, "slot_id": 1, "agency_clicks": 5}]
+    write_parquet(tmp_path / "in" / "third_party.parquet", tables.third_party.schema, measured)
+    moved = shuffled(cluster, lambda: storage.overlay_changed_days(cluster, tables.folder))
+    assert moved < 1.5 * ROWS
