@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions import all_present
-from slotledger.operators import by_key, union_by_name
+from slotledger.operators import Dealer, by_key, task_of, union_by_name
 from slotledger.plans.refresh import Inputs
 from slotledger.rules import RunOptions
 from slotledger.schema import COUNTS, KEY, PLACEMENT, PRICING
@@ -27,10 +27,12 @@ def _digest(source: str, *columns: str) -> Column:
     return F.xxhash64(F.lit(source), *PLACEMENT, *columns, *map(F.isnull, columns))
 
 
-def _first_row_hashes(rows: DataFrame, source: str) -> DataFrame:
+def _first_row_hashes(rows: DataFrame, source: str, dealer: Dealer = Dealer()) -> DataFrame:
     """Only each key's first row counts, and not its ``seq``, which every new export renumbers."""
-    first = F.min_by(_digest(source, *PRICING), "seq").alias("hash")
-    return by_key(rows.where(all_present(KEY)), KEY).agg(first).select("dt", "hash")
+    digest = _digest(source, *PRICING).alias("hash")
+    hashes = dealer.deal(rows.where(all_present(KEY)).select(*KEY, "seq", digest))
+    first = F.min_by("hash", "seq").alias("hash")
+    return by_key(hashes, [*task_of(hashes), *KEY]).agg(first).select("dt", "hash")
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,10 @@ class DayChecksums:
     def of(cls, inputs: Inputs, options: RunOptions) -> Self:
         """Runs a job, whose result the calendar bounds."""
         measured = inputs.third_party.where(all_present(KEY))
+        booked = inputs.schedule_current.where(all_present(KEY))
         hashes = union_by_name(
             _first_row_hashes(inputs.adjustments, "adjustments"),
-            _first_row_hashes(inputs.schedule_current, "bookings"),
+            _first_row_hashes(booked, "bookings", Dealer.of(booked)),
             measured.select("dt", _digest("measurements", *COUNTS).alias("hash")),
         )
         sums = hashes.groupBy("dt").agg(F.sum(F.col("hash").cast("decimal(20,0)"))).collect()

@@ -14,6 +14,7 @@ from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
 from slotledger.plans.backlog import backlog_extracts, push_days
 from slotledger.plans.refresh import Inputs, daily_refresh
+from slotledger.plans.settled import DayChecksums
 from slotledger.queries import storage
 from slotledger.queries.common import REPLACE_DAYS
 from slotledger.schema import HISTORY
@@ -139,3 +140,9 @@ def test_an_overlay_is_stored_where_it_was_joined(cluster, tables, tmp_path):
     write_parquet(tmp_path / "in" / "third_party.parquet", tables.third_party.schema, measured)
     moved = shuffled(cluster, lambda: storage.overlay_changed_days(cluster, tables.folder))
     assert moved < 1.5 * ROWS
+
+
+def test_checksums_keep_a_placements_bookings_together_in_the_shuffle(cluster, tables):
+    cluster.conf.set("spark.sql.shuffle.partitions", "200")
+    inputs = Inputs.from_tables(tables, None, tables.history)
+    assert shuffled(cluster, lambda: DayChecksums.of(inputs, REPLACE_DAYS), "Bytes") < 18 * ROWS
