@@ -53,7 +53,7 @@ def _joined(spans: DataFrame) -> DataFrame:
     """
     values = [name for name in spans.columns if name not in _SPAN]
     keys = [name for name in PLACEMENT if name in values] or values
-    spans = Dealer.of(spans, keys=keys, days=1).deal(spans)
+    spans = Dealer.of(spans, keys=keys, days=1, weight=2).deal(spans)
     cells = [quoted(name) for name in spans.columns if name not in _SPAN]
     steps = F.expr(
         "stack(2, first_version, copies, last_version + 1, -copies) AS (first_version, copies)"

@@ -1,8 +1,11 @@
-"""How many rows the jobs over a stored history shuffle, by Spark's own count."""
+"""How many rows the jobs over a stored history shuffle, by Spark's event log."""
 
+import json
 from collections.abc import Callable
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,15 +15,16 @@ from slotledger.audits.refresh import change_log
 from slotledger.jobs.daily import adopt_history, run_catch_up
 from slotledger.jobs.outputs import Outputs
 from slotledger.jobs.timeline import extend_timeline, history_as_of
+from slotledger.operators import Dealer, dealing, skew
 from slotledger.plans.backlog import backlog_extracts, push_days
 from slotledger.plans.refresh import Inputs, daily_refresh
 from slotledger.plans.settled import DayChecksums
-from slotledger.queries import storage
+from slotledger.queries import refresh, refresh_sql, storage
 from slotledger.queries.common import REPLACE_DAYS
 from slotledger.schema import HISTORY
 from slotledger.sources.scratch import materialize
 from slotledger.sources.tables import Tables
-from tests.support import assert_rows, march, write_parquet, write_tables
+from tests.support import assert_matches_sql, assert_rows, march, write_parquet, write_tables
 
 DAYS = [date(2017, 12, 1) + timedelta(n) for n in range(14)]
 SLOTS = 1_000
@@ -56,14 +60,43 @@ def outputs(cluster, tmp_path):
 
 def shuffled(spark: SparkSession, action: Callable[[], object], unit: str = "Records") -> int:
     """The ``Records`` or ``Bytes`` that the stages of ``action`` write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextJobId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
-    return sum(getattr(stage, f"shuffleWrite{unit}")() for stage in stages)
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+def test_a_busy_day_is_dealt_to_more_tasks_the_more_its_rows_weigh(tables, monkeypatch):
+    monkeypatch.setattr(dealing, "_MOST_ROWS", 600)
+    for weight in (1, 2):
+        dealt = Dealer.of(tables.history, days=1, weight=weight).deal(tables.history)
+        sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == ROWS and max(sizes) <= 600 / weight
+
+
+@pytest.mark.parametrize("most_rows", [0, 60], ids=["hot keys", "split weeks"])
+def test_a_daily_run_is_the_same_however_it_is_dealt(cluster, awkward_dir, monkeypatch, most_rows):
+    monkeypatch.setattr(dealing, "_MOST_ROWS", most_rows)
+    monkeypatch.setattr(skew, "_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "_PROBED_SHARE", 1.0)
+    history = refresh.daily_refresh(cluster, awkward_dir)
+    assert_matches_sql(history, refresh_sql.DAILY_REFRESH, awkward_dir)
 
 
 def test_a_timeline_shuffles_each_version_once(cluster, tables, outputs):
